@@ -50,3 +50,14 @@ def exact_mean(value: Column | str, scale: int = 4) -> Column:
     """Mean of already-rounded values: summed exactly as decimals, divided once in double precision."""
     x = col(value)
     return F.try_divide(F.sum(x.cast(f"decimal(30,{scale})")).cast("double"), F.count(x).cast("double"))
+
+
+def sql_round(expr: str, digits: int) -> str:
+    """SQL text of the half-away-from-zero rounding used by :func:`round_half_up`, for reference queries."""
+    scale = f"{10 ** digits}.0"
+    return f"(sign({expr}) * floor(abs({expr}) * {scale} + 0.5) / {scale} + 0.0)"
+
+
+def sql_div(numerator: str, denominator: str) -> str:
+    """SQL text of a double division that is null for a zero denominator."""
+    return f"(CAST({numerator} AS DOUBLE) / NULLIF(CAST({denominator} AS DOUBLE), 0))"

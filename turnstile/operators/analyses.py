@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnstile import config as C
-from turnstile.functions.numeric import div, exact_mean, pct, round_half_up, round_money
+from turnstile.functions.numeric import div, exact_mean, pct, round_half_up, round_money, sql_div, sql_round
 from turnstile.functions.ranking import global_rank, ntile_from_rank
 
 
@@ -260,3 +260,162 @@ def plan_upsell_candidates(segments: DataFrame, fans: DataFrame, deciles: int =
         "engagement_score", "spend_decile", "__r",
     )
     return out.orderBy("__r").drop("__r")
+
+
+def _r(expr: str, k: int) -> str:
+    return sql_round(expr, k)
+
+
+_GAME_SUMMARY = f"""
+    SELECT g.game_id, g.game_date, g.opponent, g.opponent_tier, g.weekday, g.day_type, g.game_type, g.capacity,
+           CAST(s.sold AS BIGINT) AS tickets_sold, CAST(a.scanned AS BIGINT) AS tickets_scanned,
+           CAST(round(s.rev, 2) AS DOUBLE) AS ticket_revenue,
+           {_r(sql_div('s.rev', 's.sold'), 2)} AS avg_ticket_price,
+           {_r(sql_div('s.sold', 'g.capacity'), 4)} AS sell_through,
+           {_r(sql_div('a.scanned', 's.sold'), 4)} AS attendance_rate,
+           {_r('1.0 - ' + sql_div('a.scanned', 's.sold'), 4)} AS no_show_rate,
+           CAST(g.capacity - s.sold AS BIGINT) AS unsold_seats
+    FROM clean_games g
+    JOIN (SELECT game_id, sum(quantity) AS sold, sum(ticket_revenue) AS rev FROM clean_sales GROUP BY game_id) s
+      USING (game_id)
+    JOIN (SELECT game_id, sum(tickets_scanned) AS scanned FROM clean_attendance GROUP BY game_id) a USING (game_id)
+"""
+
+# Reference SQL of the season analyses over the raw tables (see turnstile.operators.reference_tables).
+REFERENCE_SQL = {
+    "game_summary": _GAME_SUMMARY,
+    "season_kpis": f"""
+        WITH k AS (
+            SELECT (SELECT count(*) FROM clean_games) AS home_games,
+                   (SELECT sum(capacity) FROM clean_games) AS capacity,
+                   (SELECT sum(quantity) FROM clean_sales) AS sold,
+                   (SELECT sum(ticket_revenue) FROM clean_sales) AS revenue,
+                   (SELECT count(DISTINCT fan_id) FROM clean_sales) AS buyers,
+                   (SELECT sum(tickets_scanned) FROM clean_attendance) AS scanned,
+                   (SELECT sum(conversions) FROM campaigns) AS conversions,
+                   (SELECT sum(impressions) FROM campaigns) AS impressions,
+                   (SELECT sum(revenue_generated) FROM campaigns) AS campaign_revenue,
+                   (SELECT sum(engagements) FROM sponsorship) AS engagements,
+                   (SELECT sum(estimated_value) FROM sponsorship) AS partner_value
+        )
+        SELECT CAST(home_games AS BIGINT) AS home_games, CAST(sold AS BIGINT) AS tickets_sold,
+               CAST(scanned AS BIGINT) AS tickets_scanned, CAST(round(revenue, 0) AS DOUBLE) AS ticket_revenue,
+               {_r(sql_div('revenue', 'home_games'), 0)} AS revenue_per_game,
+               {_r(sql_div('revenue', 'sold'), 2)} AS avg_ticket_price,
+               {_r('100.0 * ' + sql_div('sold', 'capacity'), 1)} AS sell_through_pct,
+               {_r('100.0 * ' + sql_div('scanned', 'sold'), 1)} AS attendance_rate_pct,
+               {_r('100.0 * (1.0 - ' + sql_div('scanned', 'sold') + ')', 1)} AS no_show_pct,
+               CAST(buyers AS BIGINT) AS unique_buyers,
+               {_r(sql_div('revenue', 'buyers'), 0)} AS avg_spend_per_fan,
+               {_r('100.0 * ' + sql_div('conversions', 'impressions'), 2)} AS campaign_conversion_pct,
+               CAST(round(campaign_revenue, 0) AS DOUBLE) AS campaign_revenue,
+               CAST(engagements AS BIGINT) AS sponsor_engagements,
+               CAST(round(partner_value, 0) AS DOUBLE) AS partner_value
+        FROM k
+    """,
+    "game_performance": f"""
+, gs AS ({_GAME_SUMMARY})
+        SELECT game_id, game_date, opponent, opponent_tier, weekday, game_type, tickets_sold, tickets_scanned,
+               unsold_seats, {_r('100.0 * sell_through', 1)} AS sell_through_pct,
+               {_r('100.0 * no_show_rate', 1)} AS no_show_pct, avg_ticket_price, ticket_revenue,
+               CAST(rank() OVER (ORDER BY ticket_revenue DESC) AS BIGINT) AS revenue_rank,
+               {_r('100.0 * CAST(CAST(sell_through AS DECIMAL(24, 4)) - avg(CAST(sell_through AS DECIMAL(24, 4))) OVER () AS DOUBLE)', 1)}
+                   AS sell_through_vs_avg_pts
+        FROM gs ORDER BY game_date, game_id
+    """,
+    "opponent_and_weekday": f"""
+, gs AS ({_GAME_SUMMARY})
+        SELECT opponent_tier, day_type, CAST(count(*) AS BIGINT) AS games,
+               {_r('100.0 * CAST(sum(CAST(sell_through AS DECIMAL(30, 4))) AS DOUBLE) / count(*)', 1)} AS avg_sell_through_pct,
+               {_r('100.0 * CAST(sum(CAST(no_show_rate AS DECIMAL(30, 4))) AS DOUBLE) / count(*)', 1)} AS avg_no_show_pct,
+               {_r('CAST(sum(CAST(avg_ticket_price AS DECIMAL(30, 2))) AS DOUBLE) / count(*)', 2)} AS avg_ticket_price,
+               {_r('CAST(sum(CAST(ticket_revenue AS DECIMAL(30, 2))) AS DOUBLE) / count(*)', 0)} AS avg_ticket_revenue,
+               {_r('avg(unsold_seats)', 0)} AS avg_unsold_seats
+        FROM gs GROUP BY opponent_tier, day_type
+        ORDER BY CASE opponent_tier WHEN 'Marquee' THEN 1 WHEN 'Standard' THEN 2 ELSE 3 END, opponent_tier, day_type
+    """,
+    "campaign_performance": f"""
+        SELECT campaign_id, campaign_name, campaign_type, channel, target_segment, CAST(cost AS DOUBLE) AS cost,
+               impressions, clicks, conversions,
+               {_r('100.0 * ' + sql_div('clicks', 'impressions'), 1)} AS response_rate_pct,
+               {_r('100.0 * ' + sql_div('conversions', 'impressions'), 2)} AS conversion_rate_pct,
+               CAST(round(revenue_generated, 0) AS DOUBLE) AS revenue_generated,
+               {_r(sql_div('cost', 'conversions'), 2)} AS cost_per_conversion,
+               {_r(sql_div('revenue_generated - cost', 'cost'), 2)} AS roi,
+               CAST(rank() OVER (ORDER BY {sql_div('revenue_generated - cost', 'cost')} DESC NULLS LAST) AS BIGINT)
+                   AS roi_rank
+        FROM campaigns
+        ORDER BY roi DESC NULLS LAST, campaign_id
+    """,
+    "campaign_type_performance": f"""
+        SELECT campaign_type, CAST(count(*) AS BIGINT) AS campaigns, CAST(sum(impressions) AS BIGINT) AS impressions,
+               CAST(sum(conversions) AS BIGINT) AS conversions,
+               {_r('100.0 * ' + sql_div('sum(conversions)', 'sum(impressions)'), 2)} AS conversion_rate_pct,
+               CAST(round(sum(cost), 0) AS DOUBLE) AS cost,
+               CAST(round(sum(revenue_generated), 0) AS DOUBLE) AS revenue_generated,
+               {_r(sql_div('sum(revenue_generated) - sum(cost)', 'sum(cost)'), 2)} AS roi
+        FROM campaigns GROUP BY campaign_type ORDER BY roi DESC NULLS LAST, campaign_type
+    """,
+    "sponsor_performance": f"""
+        SELECT sponsor_id, sponsor_name, CAST(count(DISTINCT activation_name) AS BIGINT) AS activations,
+               CAST(sum(impressions) AS BIGINT) AS impressions, CAST(sum(engagements) AS BIGINT) AS engagements,
+               {_r('100.0 * ' + sql_div('sum(engagements)', 'sum(impressions)'), 3)} AS engagement_rate_pct,
+               CAST(round(sum(estimated_value), 0) AS DOUBLE) AS estimated_value,
+               CAST(rank() OVER (ORDER BY sum(engagements) DESC) AS BIGINT) AS engagement_rank
+        FROM sponsorship GROUP BY sponsor_id, sponsor_name ORDER BY engagements DESC, sponsor_id
+    """,
+    "activation_performance": f"""
+        SELECT activation_name, CAST(count(DISTINCT sponsor_id) AS BIGINT) AS sponsors_using,
+               CAST(sum(impressions) AS BIGINT) AS impressions, CAST(sum(engagements) AS BIGINT) AS engagements,
+               {_r('100.0 * ' + sql_div('sum(engagements)', 'sum(impressions)'), 3)} AS engagement_rate_pct,
+               CAST(round(sum(estimated_value), 0) AS DOUBLE) AS estimated_value,
+               {_r(sql_div('sum(engagements)', 'count(DISTINCT sponsor_id)'), 0)} AS engagements_per_sponsor
+        FROM sponsorship GROUP BY activation_name ORDER BY engagement_rate_pct DESC NULLS LAST, activation_name
+    """,
+}
+
+# Analyses over the segment table: they follow the clean tables prefix and the segment CTEs.
+SEGMENT_REFERENCE_SQL = {
+    "segment_value": f"""
+        SELECT segment, CAST(count(*) AS BIGINT) AS fans,
+               CAST(round(sum(CAST(total_spend AS DECIMAL(20, 2))), 0) AS DOUBLE) AS total_revenue,
+               {_r('100.0 * CAST(sum(CAST(total_spend AS DECIMAL(20, 2))) AS DOUBLE) / sum(CAST(sum(CAST(total_spend AS DECIMAL(20, 2))) AS DOUBLE)) OVER ()', 1)} AS pct_of_revenue,
+               {_r('CAST(avg(CAST(total_spend AS DECIMAL(20, 2))) AS DOUBLE)', 0)} AS avg_spend_per_fan,
+               {_r('avg(games_purchased)', 1)} AS avg_games,
+               {_r('100.0 * ' + sql_div('sum(tickets_scanned)', 'sum(tickets_purchased)'), 1)} AS attendance_rate_pct,
+               {_r('avg(engagement_score)', 0)} AS avg_engagement_score,
+               {_r('avg(rfm_score)', 1)} AS avg_rfm_score
+        FROM segments GROUP BY segment ORDER BY sum(CAST(total_spend AS DECIMAL(20, 2))) DESC, segment
+    """,
+    "repeat_and_retention": f"""
+        SELECT CAST(count(*) AS BIGINT) AS non_member_buyers,
+               CAST(count(*) FILTER (WHERE games_purchased >= 2) AS BIGINT) AS repeat_buyers,
+               {_r('100.0 * ' + sql_div('count(*) FILTER (WHERE games_purchased >= 2)', 'count(*)'), 1)} AS repeat_purchase_rate_pct,
+               CAST(coalesce(sum(bought_first_half), 0) AS BIGINT) AS first_half_buyers,
+               CAST(count(*) FILTER (WHERE bought_first_half = 1 AND bought_second_half = 1) AS BIGINT) AS retained,
+               {_r('100.0 * ' + sql_div('count(*) FILTER (WHERE bought_first_half = 1 AND bought_second_half = 1)', 'sum(bought_first_half)'), 1)} AS retention_rate_pct
+        FROM segments WHERE games_purchased > 0 AND segment <> 'Season Ticket Member'
+    """,
+    "conversion_by_segment": f"""
+        SELECT s.segment, CAST(count(*) AS BIGINT) AS messages,
+               {_r('100.0 * ' + sql_div('sum(r.clicked)', 'count(*)'), 1)} AS response_rate_pct,
+               CAST(sum(r.converted) AS BIGINT) AS conversions,
+               {_r('100.0 * ' + sql_div('sum(r.converted)', 'count(*)'), 2)} AS conversion_rate_pct
+        FROM campaign_responses r JOIN segments s USING (fan_id)
+        GROUP BY s.segment ORDER BY conversion_rate_pct DESC NULLS LAST, s.segment
+    """,
+    "at_risk_fans": f"""
+        SELECT s.fan_id, f.city, f.age_group, s.games_purchased, {_r('s.total_spend', 0)} AS total_spend,
+               s.recency_days, s.engagement_score, s.rfm_score
+        FROM segments s JOIN clean_fans f USING (fan_id)
+        WHERE s.segment = 'At-Risk Fan' ORDER BY s.total_spend DESC, s.fan_id
+    """,
+    "plan_upsell_candidates": f"""
+        SELECT s.fan_id, f.city, f.age_group, s.segment, s.games_purchased, s.tickets_purchased,
+               {_r('s.total_spend', 0)} AS total_spend,
+               {_r(sql_div('s.total_spend', 's.tickets_purchased'), 2)} AS avg_price_paid, s.engagement_score,
+               CAST(ntile(10) OVER (ORDER BY s.total_spend DESC, s.fan_id) AS BIGINT) AS spend_decile
+        FROM segments s JOIN clean_fans f USING (fan_id)
+        WHERE s.plan_candidate = 1 ORDER BY s.total_spend DESC, s.fan_id
+    """,
+}

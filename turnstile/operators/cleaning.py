@@ -260,3 +260,48 @@ def cleaning_log(raw: Tables, clean: CleanTables | None = None) -> DataFrame:
         )
     )
     return counts.select(stacked.alias("r")).select("r.*")
+
+
+# Reference SQL of the cleaning queries over the raw tables (see turnstile.operators.reference_tables).
+REFERENCE_SQL = {
+    "dedupe_fans": """
+        SELECT fan_id, age_group, city, acquisition_channel, membership_status, join_date, updated_at
+        FROM (SELECT *, row_number() OVER (PARTITION BY fan_id ORDER BY updated_at) AS rn FROM fans) WHERE rn = 1
+    """,
+    "dedupe_sales": "SELECT * FROM dedup_sales",
+    "add_day_type": "SELECT * FROM clean_games",
+    "drop_invalid_quantity": """
+        SELECT transaction_id, quantity, 'Zero or negative quantity' AS reason FROM dedup_sales WHERE quantity <= 0
+    """,
+    "canonicalize_channel": """
+        SELECT purchase_channel AS raw_channel, {channel} AS channel, count(*) AS sales
+        FROM ticket_sales GROUP BY purchase_channel
+    """,
+    "impute_revenue": "SELECT transaction_id, ticket_revenue FROM imputed",
+    "drop_orphan_attendance": """
+        SELECT * FROM attendance WHERE transaction_id NOT IN (SELECT transaction_id FROM valid_sales)
+    """,
+    "standardize_city": "SELECT fan_id, city AS city_raw, {city} AS city FROM fans",
+    "row_count_audit": """
+        SELECT 'fans' AS table_name, (SELECT count(*) FROM fans) AS raw_rows, (SELECT count(*) FROM clean_fans) AS clean_rows
+        UNION ALL SELECT 'games', (SELECT count(*) FROM games), (SELECT count(*) FROM games)
+        UNION ALL SELECT 'ticket_sales', (SELECT count(*) FROM ticket_sales), (SELECT count(*) FROM valid_sales)
+        UNION ALL SELECT 'attendance', (SELECT count(*) FROM attendance), (SELECT count(*) FROM clean_attendance)
+        UNION ALL SELECT 'campaigns', (SELECT count(*) FROM campaigns), (SELECT count(*) FROM campaigns)
+        UNION ALL SELECT 'campaign_responses', (SELECT count(*) FROM campaign_responses),
+                         (SELECT count(*) FROM campaign_responses)
+        UNION ALL SELECT 'sponsorship', (SELECT count(*) FROM sponsorship), (SELECT count(*) FROM sponsorship)
+    """,
+}
+
+
+def _fill_reference_sql() -> None:
+    from turnstile.operators.reference_tables import sql_channel, sql_title_city
+
+    REFERENCE_SQL["canonicalize_channel"] = REFERENCE_SQL["canonicalize_channel"].replace(
+        "{channel}", sql_channel("purchase_channel")
+    )
+    REFERENCE_SQL["standardize_city"] = REFERENCE_SQL["standardize_city"].replace("{city}", sql_title_city("city"))
+
+
+_fill_reference_sql()

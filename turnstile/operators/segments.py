@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from turnstile import config as C
 from turnstile.config import DEFAULT_RULES, Rules
 from turnstile.functions.numeric import round_half_up
+from turnstile.functions.numeric import sql_round
 from turnstile.functions.ranking import band_score, global_rank, ranked_quantile
 from turnstile.session import checkpoint_dir
 from turnstile.operators.summaries import add_engagement, add_recency, fan_summary
@@ -144,3 +145,107 @@ def fan_segments(clean, rules: Rules = DEFAULT_RULES) -> DataFrame:
         "bought_first_half", "bought_second_half",
     )
 
+
+
+def _band(rank: str) -> str:
+    return f"CASE WHEN n <= 1 THEN 1 ELSE greatest(1, (5 * ({rank} - 1) + n - 2) // (n - 1)) END"
+
+
+# Reference SQL: CTEs continuing the clean tables prefix, ending in `segments` (one row per clean fan).
+SEGMENTS_CTES = f"""
+, fan_game AS (
+    SELECT fan_id, game_id, sum(quantity) AS t, sum(ticket_revenue) AS sp,
+           max(CASE WHEN ticket_type <> 'Season Ticket' THEN 1 ELSE 0 END) AS ns
+    FROM clean_sales GROUP BY fan_id, game_id
+),
+numbered AS (
+    SELECT game_id, game_date, row_number() OVER (ORDER BY game_date, game_id) AS num, count(*) OVER () AS n
+    FROM clean_games
+),
+halves AS (SELECT game_id, game_date, CASE WHEN num <= n // 2 THEN 1 ELSE 2 END AS half FROM numbered),
+bought AS (
+    SELECT fg.fan_id, count(*) AS games, sum(t) AS tickets, sum(sp) AS spend, max(h.game_date) AS last_date,
+           max(CASE WHEN ns = 1 AND half = 1 THEN 1 ELSE 0 END) AS h1,
+           max(CASE WHEN ns = 1 AND half = 2 THEN 1 ELSE 0 END) AS h2
+    FROM fan_game fg LEFT JOIN halves h USING (game_id) GROUP BY fg.fan_id
+),
+scans AS (SELECT fan_id, sum(scanned_flag) AS att, sum(tickets_scanned) AS sc FROM clean_attendance GROUP BY fan_id),
+msgs AS (
+    SELECT fan_id, count(*) AS rec, sum(opened) AS op, sum(converted) AS conv FROM campaign_responses GROUP BY fan_id
+),
+profile AS (
+    SELECT f.fan_id, f.membership_status,
+           CAST(coalesce(b.games, 0) AS BIGINT) AS games_purchased,
+           CAST(coalesce(b.tickets, 0) AS BIGINT) AS tickets_purchased,
+           CAST(coalesce(b.spend, 0) AS DOUBLE) AS total_spend, b.last_date AS last_game_date,
+           CAST(coalesce(s.att, 0) AS BIGINT) AS games_attended, CAST(coalesce(s.sc, 0) AS BIGINT) AS tickets_scanned,
+           CAST(coalesce(m.rec, 0) AS BIGINT) AS messages_received,
+           CAST(coalesce(m.op, 0) AS BIGINT) AS messages_opened,
+           CAST(coalesce(m.conv, 0) AS BIGINT) AS campaign_conversions,
+           CAST(coalesce(b.h1, 0) AS BIGINT) AS bought_first_half,
+           CAST(coalesce(b.h2, 0) AS BIGINT) AS bought_second_half,
+           CAST(date_diff('day', b.last_date, (SELECT max(game_date) FROM clean_games)) AS BIGINT) AS recency_days
+    FROM clean_fans f LEFT JOIN bought b USING (fan_id) LEFT JOIN scans s USING (fan_id)
+    LEFT JOIN msgs m USING (fan_id)
+),
+scored AS (
+    SELECT *,
+           CASE WHEN games_purchased > 0 THEN CAST(round_even(100.0 * (0.6 * coalesce(att_rate, 0.0) + 0.4 * open_rate), 0)
+                AS BIGINT) ELSE 0 END AS engagement_score
+    FROM (SELECT *, CASE WHEN games_purchased > 0 THEN tickets_scanned / NULLIF(tickets_purchased, 0) END AS att_rate,
+                 coalesce(messages_opened / NULLIF(messages_received, 0), 0.0) AS open_rate
+          FROM profile)
+),
+ranks AS (
+    SELECT fan_id,
+           row_number() OVER (ORDER BY recency_days DESC NULLS LAST, fan_id) AS rr,
+           row_number() OVER (ORDER BY games_purchased, fan_id) AS fr,
+           row_number() OVER (ORDER BY total_spend, fan_id) AS mr,
+           count(*) OVER () AS n
+    FROM scored WHERE games_purchased > 0
+),
+rfm AS (
+    SELECT fan_id, CAST({_band('rr')} AS BIGINT) AS r_score, CAST({_band('fr')} AS BIGINT) AS f_score,
+           CAST({_band('mr')} AS BIGINT) AS m_score
+    FROM ranks
+),
+threshold AS (
+    SELECT quantile_cont(total_spend, 0.8) AS thr, count(*) AS buyers FROM scored
+    WHERE membership_status <> 'Season Ticket Member' AND games_purchased > 0
+),
+segments AS (
+    SELECT s.fan_id,
+           CASE WHEN s.membership_status = 'Season Ticket Member' THEN 'Season Ticket Member'
+                WHEN s.games_purchased = 0 THEN 'Prospect'
+                WHEN s.games_purchased >= 2 AND coalesce(s.recency_days > 60, false) THEN 'At-Risk Fan'
+                WHEN s.membership_status <> 'Season Ticket Member' AND s.games_purchased >= 4
+                     AND s.total_spend >= (SELECT thr FROM threshold) THEN 'High-Value Fan'
+                WHEN s.games_purchased >= 2 THEN 'Repeat Attendee'
+                WHEN s.games_purchased = 1 AND NOT coalesce(s.recency_days > 60, false) THEN 'First-Time Buyer'
+                ELSE 'Lapsed One-Time Buyer' END AS segment,
+           CAST(CASE WHEN s.membership_status <> 'Season Ticket Member' AND s.games_purchased >= 5 THEN 1 ELSE 0 END
+                AS BIGINT) AS plan_candidate,
+           s.games_purchased, s.games_attended, s.tickets_purchased, s.tickets_scanned,
+           {sql_round('s.att_rate', 4)} AS attendance_rate, s.total_spend, s.recency_days,
+           coalesce(r.r_score, 0) AS r_score, coalesce(r.f_score, 0) AS f_score, coalesce(r.m_score, 0) AS m_score,
+           coalesce(r.r_score, 0) + coalesce(r.f_score, 0) + coalesce(r.m_score, 0) AS rfm_score,
+           s.messages_received, s.messages_opened, s.campaign_conversions, s.engagement_score,
+           s.bought_first_half, s.bought_second_half
+    FROM scored s LEFT JOIN rfm r USING (fan_id)
+)
+"""
+
+REFERENCE_SQL = {
+    "build_fan_segments": "SELECT * FROM segments",
+    "high_value_threshold": "SELECT CAST(buyers AS BIGINT) AS buyers, CAST(thr AS DOUBLE) AS threshold FROM threshold",
+    "rfm_scores": """
+        SELECT fan_id, r_score, f_score, m_score, rfm_score FROM segments
+    """,
+    "fan_summary": """
+        SELECT fan_id, membership_status, games_purchased, tickets_purchased, total_spend, last_game_date,
+               games_attended, tickets_scanned, messages_received, messages_opened, campaign_conversions
+        FROM profile
+    """,
+    "fan_recency": "SELECT fan_id, recency_days FROM profile",
+    "engagement_scores": "SELECT fan_id, att_rate AS attendance_rate, open_rate, engagement_score FROM scored",
+}
