@@ -18,7 +18,10 @@ from turnstile.operators import measures as M
 from turnstile.operators import quality as Q
 from turnstile.operators import segments as SG
 from turnstile.operators import summaries as SU
+from turnstile.plans.workspace import run_folder
 from turnstile.sources import readers as R
+from turnstile.streaming import feeds as ST
+from turnstile.operators import feed_reports as FE
 
 
 def clean_tables(spark: SparkSession, source_dir: str) -> CL.CleanTables:
@@ -465,3 +468,40 @@ def engagement_vs_attendance(spark: SparkSession, source_dir: str) -> DataFrame:
 def slicer_values(spark: SparkSession, source_dir: str) -> DataFrame:
     c = clean_tables(spark, source_dir)
     return D.slicer_values(c.games, c.fans, c.campaigns, c.sponsorship)
+
+
+# ---- feeds --------------------------------------------------------------------------------------------------
+
+
+def _feed(source_dir: str, name: str) -> str:
+    """The table as a stream source: a single file or a folder of files named after the table."""
+    return f"{source_dir.rstrip('/')}/{name}{{.parquet,}}"
+
+
+def sales_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    out = run_folder(spark, "sales_stream_ingest")
+    ST.ingest_sales(spark, _feed(source_dir, "ticket_sales"), f"{out}/sales", f"{out}/checkpoints/sales")
+    return ST.clean_sales_table(spark, f"{out}/sales")
+
+
+def attendance_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    out = run_folder(spark, "attendance_stream_ingest")
+    ST.ingest_sales(spark, _feed(source_dir, "ticket_sales"), f"{out}/sales", f"{out}/checkpoints/sales")
+    ST.ingest_scans(spark, _feed(source_dir, "attendance"), f"{out}/sales", f"{out}/scans", f"{out}/checkpoints/scans")
+    return ST.scans_by_game(spark, f"{out}/scans")
+
+
+def daily_sales_by_game(spark: SparkSession, source_dir: str) -> DataFrame:
+    out = run_folder(spark, "daily_sales_by_game")
+    ST.daily_sales(spark, _feed(source_dir, "ticket_sales"), f"{out}/result", f"{out}/checkpoint")
+    return spark.read.parquet(f"{out}/result")
+
+
+def hourly_gate_scans(spark: SparkSession, source_dir: str) -> DataFrame:
+    out = run_folder(spark, "hourly_gate_scans")
+    ST.hourly_scans(spark, _feed(source_dir, "attendance"), f"{out}/result", f"{out}/checkpoint")
+    return spark.read.parquet(f"{out}/result")
+
+
+def late_arrivals_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return FE.late_arrivals(R.read_table(spark, source_dir, "ticket_sales"))
