@@ -18,6 +18,10 @@ from turnstile.operators import measures as M
 from turnstile.operators import quality as Q
 from turnstile.operators import segments as SG
 from turnstile.operators import summaries as SU
+from turnstile.operators import approximate as AP
+from turnstile.operators import profiles as PF
+from turnstile.operators import propensity as PR
+from turnstile.plans import pipeline as PL
 from turnstile.plans.workspace import run_folder
 from turnstile.sources import readers as R
 from turnstile.streaming import feeds as ST
@@ -505,3 +509,58 @@ def hourly_gate_scans(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def late_arrivals_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return FE.late_arrivals(R.read_table(spark, source_dir, "ticket_sales"))
+
+
+# ---- end-to-end jobs ----------------------------------------------------------------------------------------
+
+
+def clean_and_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    return PL.clean_and_load(spark, source_dir, run_folder(spark, "clean_and_load"))
+
+
+def _loaded(spark: SparkSession, source_dir: str) -> tuple[CL.CleanTables, DataFrame]:
+    """Clean tables and the segment table, each materialised once for the many outputs built from them."""
+    return PL.materialised_clean(spark, R.read_raw(spark, source_dir))
+
+
+def run_analyses(spark: SparkSession, source_dir: str) -> DataFrame:
+    clean, segments = _loaded(spark, source_dir)
+    return PL.run_analyses(spark, clean, segments, run_folder(spark, "run_analyses"))
+
+
+def key_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = clean_tables(spark, source_dir)
+    seg = _segments(c)
+    return PL.key_numbers(PL.season_analyses(c, seg), seg, c.campaigns)
+
+
+def recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return PL.recommendations(key_numbers(spark, source_dir).checkpoint(eager=True))
+
+
+def dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    clean, segments = _loaded(spark, source_dir)
+    return PL.dashboard_refresh(spark, clean, segments, run_folder(spark, "dashboard_refresh"))
+
+
+def fan_profile_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All fan records merged into an empty table, then replayed once: the replay changes nothing."""
+    table = run_folder(spark, "fan_profile_upsert")
+    records = R.read_table(spark, source_dir, "fans")
+    PF.upsert_fans(spark, records, table, 0)
+    return PF.upsert_fans(spark, records, table, 1)
+
+
+def approx_unique_buyers_by_game(spark: SparkSession, source_dir: str) -> DataFrame:
+    return AP.approx_unique_buyers(clean_tables(spark, source_dir).sales_unimputed)
+
+
+def approx_high_value_threshold(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = clean_tables(spark, source_dir)
+    summary = SU.fan_summary(c.fans, c.games, c.ticket_sales, c.attendance, c.campaign_responses)
+    return AP.approx_high_value_threshold(summary)
+
+
+def conversion_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = clean_tables(spark, source_dir)
+    return PR.conversion_propensity(SG.fan_profile(c), c.campaign_responses)
