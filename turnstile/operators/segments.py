@@ -124,15 +124,20 @@ def fan_profile(clean) -> DataFrame:
 def fan_segments(clean, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The twenty-column segment table, one row per clean fan.
 
-    The per-fan profile feeds three rankings, the threshold and the final projection, so it is materialised once
-    with a reliable checkpoint instead of being recomputed from the facts five times.
+    The per-fan profile feeds the rankings, the threshold and the final projection, so it is materialised once
+    with a reliable checkpoint instead of being recomputed from the facts several times.
     """
     checkpoint_dir(clean.fans.sparkSession)
-    profile = fan_profile(clean).checkpoint(eager=True)
+    return segments_from_profile(fan_profile(clean).checkpoint(eager=True), rules)
+
+
+def segments_from_profile(profile: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Score and segment a materialised per-fan profile (the output of :func:`fan_profile`)."""
     ranks = _stacked_ranks(profile)
     scores = rfm_scores(profile, rules.score_bands, ranks)
     threshold = high_value_threshold(profile, rules.high_value_quantile, ranks).select("threshold")
     member = F.col("membership_status") == F.lit(C.MEMBER)
+    # One row (the threshold), so the broadcast is bounded.
     out = profile.join(scores, "fan_id", "left").crossJoin(F.broadcast(threshold))
     return out.select(
         "fan_id",
@@ -146,7 +151,6 @@ def fan_segments(clean, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
-
 def _band(rank: str) -> str:
     return f"CASE WHEN n <= 1 THEN 1 ELSE greatest(1, (5 * ({rank} - 1) + n - 2) // (n - 1)) END"
 
