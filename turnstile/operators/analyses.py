@@ -285,7 +285,7 @@ _GAME_SUMMARY = f"""
 REFERENCE_SQL = {
     "game_summary": _GAME_SUMMARY,
     "season_kpis": f"""
-        WITH k AS (
+        , k AS (
             SELECT (SELECT count(*) FROM clean_games) AS home_games,
                    (SELECT sum(capacity) FROM clean_games) AS capacity,
                    (SELECT sum(quantity) FROM clean_sales) AS sold,
