@@ -396,16 +396,17 @@ def check_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    c = clean_tables(spark, source_dir)
-    return Q.quality_report(c, _segments(c))
+    clean, segments = _loaded(spark, source_dir)
+    return Q.quality_report(clean, segments)
 
 
 # ---- dashboard ----------------------------------------------------------------------------------------------
 
 
 def season_model(spark: SparkSession, source_dir: str) -> M.SeasonModel:
-    c = clean_tables(spark, source_dir)
-    return M.SeasonModel(c, _segments(c))
+    """The dashboard model over clean tables and segments materialised once (every visual reads them often)."""
+    clean, segments = _loaded(spark, source_dir)
+    return M.SeasonModel(clean, segments)
 
 
 def measure_table(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -529,8 +530,7 @@ def run_analyses(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def key_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
-    c = clean_tables(spark, source_dir)
-    seg = _segments(c)
+    c, seg = _loaded(spark, source_dir)
     return PL.key_numbers(PL.season_analyses(c, seg), seg, c.campaigns)
 
 
