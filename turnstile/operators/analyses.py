@@ -281,6 +281,17 @@ _GAME_SUMMARY = f"""
     JOIN (SELECT game_id, sum(tickets_scanned) AS scanned FROM clean_attendance GROUP BY game_id) a USING (game_id)
 """
 
+# CTEs continuing the clean tables prefix: gs (game summary) and gp (game performance, unordered).
+GAME_PERFORMANCE_CTES = f"""
+, gs AS ({_GAME_SUMMARY}),
+gp AS (
+    SELECT game_id, game_date, opponent, opponent_tier, weekday, day_type, game_type, tickets_sold, tickets_scanned,
+           unsold_seats, {_r('100.0 * sell_through', 1)} AS sell_through_pct,
+           {_r('100.0 * no_show_rate', 1)} AS no_show_pct, avg_ticket_price, ticket_revenue
+    FROM gs
+)
+"""
+
 # Reference SQL of the season analyses over the raw tables (see turnstile.operators.reference_tables).
 REFERENCE_SQL = {
     "game_summary": _GAME_SUMMARY,

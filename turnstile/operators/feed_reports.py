@@ -23,3 +23,16 @@ def late_arrivals(sales: DataFrame, late_days: int = 2) -> DataFrame:
         F.count_if(delay >= late_days).cast("long").alias("late_rows"),
         F.max(delay).cast("long").alias("max_delay_days"),
     )
+
+
+# Reference SQL of the arrival report over the raw sales table.
+REFERENCE_SQL = {
+    "late_arrivals_report": """
+        SELECT purchase_date, CAST(count(*) AS BIGINT) AS rows,
+               CAST(count(*) FILTER (WHERE CAST(floor(epoch(ingested_at) / 86400) AS BIGINT)
+                                          - (purchase_date - DATE '1970-01-01') >= 2) AS BIGINT) AS late_rows,
+               CAST(max(CAST(floor(epoch(ingested_at) / 86400) AS BIGINT) - (purchase_date - DATE '1970-01-01'))
+                    AS BIGINT) AS max_delay_days
+        FROM ticket_sales GROUP BY purchase_date
+    """,
+}

@@ -224,3 +224,130 @@ def active_segments(segment_val: DataFrame, segment_conv: DataFrame) -> DataFram
     ).select(F.lit("conversions").alias("list"), "segment", F.col("conversions").cast("double").alias("value"),
              F.col("__pos").cast("long").alias("position"))
     return rev.unionByName(conv)
+
+
+# Reference SQL of findings over game performance (after the clean tables prefix and the game CTEs).
+GAME_REFERENCE_SQL = {
+    "soft_games": """
+        SELECT game_id, game_date, opponent, opponent_tier, day_type, sell_through_pct, unsold_seats, tickets_sold,
+               ticket_revenue
+        FROM gp
+        WHERE CAST(sell_through_pct AS DECIMAL(20, 1))
+              < (SELECT CAST(sum(CAST(sell_through_pct AS DECIMAL(20, 1))) AS DOUBLE) / count(*) FROM gp) - 5
+        ORDER BY sell_through_pct, game_date, game_id
+    """,
+    "lowest_games": """
+        SELECT game_id, game_date, opponent, sell_through_pct, unsold_seats, no_show_pct
+        FROM gp ORDER BY sell_through_pct, game_date, game_id LIMIT 5
+    """,
+    "no_show_by_day_type": """
+        SELECT day_type, CAST(count(*) AS BIGINT) AS games,
+               CAST(sum(CAST(no_show_pct AS DECIMAL(20, 1))) AS DOUBLE) / count(*) AS avg_no_show_pct
+        FROM gp GROUP BY day_type ORDER BY day_type
+    """,
+    "tier_day_matrix": """
+        SELECT opponent_tier,
+               CAST(sum(CAST(sell_through_pct AS DECIMAL(20, 1))) FILTER (WHERE day_type = 'Weekday') AS DOUBLE)
+                   / NULLIF(count(*) FILTER (WHERE day_type = 'Weekday'), 0) AS weekday_sell_through,
+               CAST(sum(CAST(sell_through_pct AS DECIMAL(20, 1))) FILTER (WHERE day_type = 'Weekend') AS DOUBLE)
+                   / NULLIF(count(*) FILTER (WHERE day_type = 'Weekend'), 0) AS weekend_sell_through,
+               CAST(sum(CAST(no_show_pct AS DECIMAL(20, 1))) FILTER (WHERE day_type = 'Weekday') AS DOUBLE)
+                   / NULLIF(count(*) FILTER (WHERE day_type = 'Weekday'), 0) AS weekday_no_show,
+               CAST(sum(CAST(no_show_pct AS DECIMAL(20, 1))) FILTER (WHERE day_type = 'Weekend') AS DOUBLE)
+                   / NULLIF(count(*) FILTER (WHERE day_type = 'Weekend'), 0) AS weekend_no_show
+        FROM gp GROUP BY opponent_tier
+    """,
+    "soft_game_opportunity": """
+        , soft AS (
+            SELECT * FROM gp WHERE CAST(sell_through_pct AS DECIMAL(20, 1))
+                < (SELECT CAST(sum(CAST(sell_through_pct AS DECIMAL(20, 1))) AS DOUBLE) / count(*) FROM gp) - 5
+        ),
+        agg AS (
+            SELECT (SELECT count(*) FROM soft) AS n, (SELECT coalesce(sum(unsold_seats), 0) FROM soft) AS su,
+                   (SELECT sum(unsold_seats) FROM gp) AS au,
+                   (SELECT count(*) FROM soft WHERE day_type = 'Weekday') AS wd,
+                   (SELECT CAST(sum(CAST(ticket_revenue AS DECIMAL(20, 2))) AS DOUBLE) FROM soft) AS rev,
+                   (SELECT sum(tickets_sold) FROM soft) AS sold
+        )
+        SELECT CAST(n AS BIGINT) AS soft_games, CAST(su AS BIGINT) AS soft_unsold,
+               CASE WHEN n > 0 THEN CAST(su AS DOUBLE) / NULLIF(au, 0) END AS unsold_share,
+               CAST(wd AS DOUBLE) / NULLIF(n, 0) AS weekday_share, rev / NULLIF(sold, 0) AS soft_price,
+               0.25 * su * (rev / NULLIF(sold, 0)) * (1 - 0.2) AS gain
+        FROM agg
+    """,
+}
+
+# Reference SQL of findings over campaigns and sponsorship (after the clean tables prefix).
+REFERENCE_SQL = {
+    "owned_vs_paid_roi": """
+        SELECT CASE WHEN channel IN ('Email', 'SMS', 'Push') THEN 'owned' ELSE 'paid' END AS group_name,
+               CAST(count(*) AS BIGINT) AS campaigns, CAST(sum(cost) AS DOUBLE) AS cost,
+               CAST(sum(revenue_generated) AS DOUBLE) AS revenue,
+               CAST(sum(revenue_generated) - sum(cost) AS DOUBLE) / NULLIF(CAST(sum(cost) AS DOUBLE), 0) AS roi
+        FROM campaigns GROUP BY 1 ORDER BY 1
+    """,
+    "weak_sponsors": """
+        SELECT sponsor_id, sponsor_name, CAST(sum(engagements) AS BIGINT) AS engagements
+        FROM sponsorship GROUP BY sponsor_id, sponsor_name ORDER BY engagements, sponsor_id LIMIT 2
+    """,
+    "sponsor_outliers": """
+        , sp AS (SELECT sponsor_id, sponsor_name, CAST(sum(engagements) AS BIGINT) AS engagements
+                 FROM sponsorship GROUP BY sponsor_id, sponsor_name)
+        SELECT sponsor_id, sponsor_name, engagements,
+               engagements < (SELECT median(engagements) FROM sp) / 5 AS outlier
+        FROM sp
+    """,
+}
+
+# Reference SQL of findings over the segment table (after the clean tables prefix and the segment CTEs).
+SEGMENT_REFERENCE_SQL = {
+    "winback_opportunity": """
+        SELECT CAST(count(*) FILTER (WHERE segment = 'At-Risk Fan') AS BIGINT) AS at_risk_fans,
+               CAST(coalesce(sum(CAST(total_spend AS DECIMAL(20, 2))) FILTER (WHERE segment = 'At-Risk Fan'), 0)
+                    AS DOUBLE) AS at_risk_spend,
+               CAST(sum(CAST(total_spend AS DECIMAL(20, 2))) FILTER (WHERE segment = 'At-Risk Fan') AS DOUBLE)
+                   / NULLIF(count(*) FILTER (WHERE segment = 'At-Risk Fan'), 0) AS at_risk_avg_spend,
+               0.15 * CAST(coalesce(sum(CAST(total_spend AS DECIMAL(20, 2))) FILTER (WHERE segment = 'At-Risk Fan'), 0)
+                    AS DOUBLE) AS recovery,
+               CAST(count(*) FILTER (WHERE segment = 'First-Time Buyer') AS BIGINT) AS first_time_buyers,
+               CAST(sum(CAST(total_spend AS DECIMAL(20, 2))) FILTER (WHERE segment = 'Repeat Attendee') AS DOUBLE)
+                   / NULLIF(count(*) FILTER (WHERE segment = 'Repeat Attendee'), 0) AS repeat_avg_spend,
+               CAST(sum(CAST(total_spend AS DECIMAL(20, 2))) FILTER (WHERE segment = 'First-Time Buyer') AS DOUBLE)
+                   / NULLIF(count(*) FILTER (WHERE segment = 'First-Time Buyer'), 0) AS first_time_avg_spend
+        FROM segments
+    """,
+    "upsell_opportunity": """
+        , agg AS (SELECT count(*) AS n, sum(tickets_purchased) AS t, sum(games_purchased) AS g,
+                         CAST(sum(CAST(total_spend AS DECIMAL(20, 2))) AS DOUBLE) AS s
+                  FROM segments WHERE plan_candidate = 1)
+        SELECT CAST(n AS BIGINT) AS candidates, CAST(t AS DOUBLE) / NULLIF(g, 0) AS seats,
+               s / NULLIF(t, 0) AS price,
+               CASE WHEN n > 0 THEN 0.1 * n * 3 * (CAST(t AS DOUBLE) / NULLIF(g, 0)) * (s / NULLIF(t, 0)) END AS gain
+        FROM agg
+    """,
+    "low_usage_members": """
+        SELECT fan_id, attendance_rate, tickets_purchased, tickets_scanned, total_spend FROM segments
+        WHERE segment = 'Season Ticket Member' AND attendance_rate < 0.75
+    """,
+    "segment_profile": """
+        SELECT segment, CAST(count(*) FILTER (WHERE games_purchased > 0) AS BIGINT) AS buyers,
+               CASE WHEN sum(CAST(total_spend AS DECIMAL(20, 2))) > 0
+                    THEN CAST(sum(CAST(total_spend AS DECIMAL(20, 2))) AS DOUBLE) END AS revenue,
+               CASE WHEN sum(CAST(total_spend AS DECIMAL(20, 2))) > 0
+                    THEN CAST(sum(CAST(total_spend AS DECIMAL(20, 2))) AS DOUBLE) END
+                   / NULLIF(count(*) FILTER (WHERE games_purchased > 0), 0) AS avg_spend_per_buyer,
+               avg(games_purchased) FILTER (WHERE games_purchased > 0) AS avg_games,
+               avg(engagement_score) FILTER (WHERE games_purchased > 0) AS avg_engagement
+        FROM segments GROUP BY segment ORDER BY revenue DESC NULLS LAST, segment
+    """,
+    "rfm_grid": """
+        SELECT r_score, f_score, CAST(count(*) AS BIGINT) AS buyers FROM segments WHERE games_purchased > 0
+        GROUP BY r_score, f_score ORDER BY r_score, f_score
+    """,
+    "season_half_flags": """
+        SELECT s.fan_id, CAST(max(CASE WHEN h.half = 1 THEN 1 ELSE 0 END) AS BIGINT) AS bought_first_half,
+               CAST(max(CASE WHEN h.half = 2 THEN 1 ELSE 0 END) AS BIGINT) AS bought_second_half
+        FROM clean_sales s LEFT JOIN halves h USING (game_id)
+        WHERE s.ticket_type <> 'Season Ticket' GROUP BY s.fan_id
+    """,
+}

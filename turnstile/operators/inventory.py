@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from turnstile import config as C
 from turnstile.config import AGE_BANDS, DEFAULT_RULES, WEEKEND_DAYS, Rules
-from turnstile.functions.numeric import round_half_up
+from turnstile.functions.numeric import round_half_up, sql_round
 from turnstile.functions.ranking import global_rank
 
 
@@ -120,3 +120,77 @@ def sequence_ids(sales: DataFrame, order: tuple[str, ...] = ("purchase_date", "g
     return ranked.select(
         "transaction_id", "seq", F.concat(F.lit(prefix), F.lpad(F.col("seq").cast("string"), width, "0")).alias("seq_id")
     )
+
+
+# Reference SQL of the schedule, inventory and pricing queries (after the clean tables prefix).
+REFERENCE_SQL = {
+    "first_seen": """
+        SELECT f.fan_id, m.fp AS first_purchase, f.join_date,
+               CASE WHEN m.fp IS NULL THEN f.join_date WHEN f.join_date IS NULL THEN m.fp
+                    ELSE least(m.fp, f.join_date) END AS first_seen
+        FROM clean_fans f LEFT JOIN (SELECT fan_id, min(purchase_date) AS fp FROM clean_sales GROUP BY fan_id) m
+        USING (fan_id)
+    """,
+    "open_inventory": """
+        SELECT g.game_id, g.capacity, CAST(coalesce(s.q, 0) AS BIGINT) AS season_seats,
+               CAST(g.capacity - coalesce(s.q, 0) AS BIGINT) AS open_seats
+        FROM clean_games g LEFT JOIN (SELECT game_id, sum(quantity) AS q FROM clean_sales
+                                      WHERE ticket_type = 'Season Ticket' GROUP BY game_id) s USING (game_id)
+    """,
+    "fill_to_capacity": """
+        , req AS (
+            SELECT transaction_id, game_id,
+                   sum(quantity) OVER (PARTITION BY game_id ORDER BY purchase_date, transaction_id
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_quantity
+            FROM clean_sales WHERE ticket_type <> 'Season Ticket' AND quantity IS NOT NULL
+        ),
+        lim AS (SELECT g.game_id, g.capacity - coalesce(sum(s.quantity), 0) AS open_seats
+                FROM clean_games g LEFT JOIN clean_sales s ON s.game_id = g.game_id AND s.ticket_type = 'Season Ticket'
+                GROUP BY g.game_id, g.capacity)
+        SELECT r.transaction_id, r.game_id, CAST(r.running_quantity AS BIGINT) AS running_quantity
+        FROM req r JOIN lim l USING (game_id) WHERE r.running_quantity <= l.open_seats
+    """,
+    "scan_totals": """
+        SELECT g.game_id, CAST(coalesce(a.t, 0) AS BIGINT) AS tickets_scanned,
+               CAST(coalesce(a.s, 0) AS BIGINT) AS scanned_transactions
+        FROM clean_games g LEFT JOIN (SELECT game_id, sum(tickets_scanned) AS t,
+                                             count(*) FILTER (WHERE tickets_scanned > 0) AS s
+                                      FROM clean_attendance GROUP BY game_id) a USING (game_id)
+    """,
+    "sequence_ids": """
+        SELECT transaction_id, seq, 'S' || lpad(CAST(seq AS VARCHAR), 10, '0') AS seq_id FROM (
+            SELECT transaction_id,
+                   CAST(row_number() OVER (ORDER BY purchase_date, game_id, fan_id, transaction_id) AS BIGINT) AS seq
+            FROM valid_sales)
+    """,
+    "enrich_schedule": """
+        SELECT g.game_id, dayname(g.game_date) AS weekday, CAST(isodow(g.game_date) - 1 AS BIGINT) AS weekday_number,
+               o.opponent_tier,
+               coalesce(dayname(g.game_date) = g.weekday AND o.opponent_tier = g.opponent_tier, false) AS consistent
+        FROM games g LEFT JOIN opponents o USING (opponent)
+    """,
+    "game_calendar": """
+        SELECT game_id, strftime(game_date, '%b %d') || ' ' || opponent AS game_label,
+               strftime(game_date, '%b %Y') AS month_label,
+               CAST(year(game_date) * 100 + month(game_date) AS BIGINT) AS month_sort,
+               CAST(isodow(game_date) AS BIGINT) AS weekday_sort
+        FROM games
+    """,
+    "price_tickets": f"""
+        , priced_sales AS (
+            SELECT s.transaction_id, s.quantity, CAST(s.ticket_revenue AS DOUBLE) AS ticket_revenue,
+                   CASE WHEN p.base_price IS NULL OR g.game_id IS NULL THEN NULL
+                        WHEN s.ticket_type = 'Season Ticket' THEN CAST(p.base_price AS DOUBLE) * 0.8
+                        ELSE CAST(p.base_price AS DOUBLE)
+                             * CASE g.opponent_tier WHEN 'Marquee' THEN 1.45 WHEN 'Standard' THEN 1.0
+                                                    WHEN 'Value' THEN 0.8 ELSE 1.0 END
+                             * CASE WHEN g.weekday IN ('Friday', 'Saturday', 'Sunday') THEN 1.08 ELSE 0.96 END
+                             * CASE WHEN s.ticket_type = 'Group' THEN 0.85 ELSE 1.0 END END AS unit_price
+            FROM clean_sales s LEFT JOIN clean_games g USING (game_id)
+            LEFT JOIN section_prices p USING (seat_section)
+        )
+        SELECT transaction_id, unit_price, {sql_round('quantity * unit_price', 2)} AS expected_revenue,
+               ticket_revenue
+        FROM priced_sales
+    """,
+}

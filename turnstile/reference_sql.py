@@ -6,14 +6,19 @@ SQL can state with an independent evaluation.
 
 from __future__ import annotations
 
-from turnstile.operators import analyses, cleaning, segments
+from turnstile.operators import analyses, campaigns, cleaning, feed_reports, findings, inventory, segments
 from turnstile.operators.reference_tables import CLEAN_TABLES_SQL
 
 
 def reference_queries() -> dict[str, str]:
     out: dict[str, str] = {}
-    for name, body in {**cleaning.REFERENCE_SQL, **analyses.REFERENCE_SQL}.items():
+    plain = {**cleaning.REFERENCE_SQL, **analyses.REFERENCE_SQL, **campaigns.REFERENCE_SQL,
+             **inventory.REFERENCE_SQL, **findings.REFERENCE_SQL, **feed_reports.REFERENCE_SQL}
+    for name, body in plain.items():
         out[name] = CLEAN_TABLES_SQL + body
-    for name, body in {**segments.REFERENCE_SQL, **analyses.SEGMENT_REFERENCE_SQL}.items():
+    for name, body in findings.GAME_REFERENCE_SQL.items():
+        out[name] = CLEAN_TABLES_SQL + analyses.GAME_PERFORMANCE_CTES + body
+    on_segments = {**segments.REFERENCE_SQL, **analyses.SEGMENT_REFERENCE_SQL, **findings.SEGMENT_REFERENCE_SQL}
+    for name, body in on_segments.items():
         out[name] = CLEAN_TABLES_SQL + segments.SEGMENTS_CTES + body
     return out
