@@ -74,7 +74,8 @@ def games_needing_support(model: SeasonModel) -> DataFrame:
 
 def fan_cards(model: SeasonModel, cities: Sequence[str] | None = None,
               age_groups: Sequence[str] | None = None) -> DataFrame:
-    where = _where(city=cities, age_group=age_groups)
+    # Buyers are counted among clean fans only, so the fan dimension is always applied.
+    where = {"membership_status": None, **_where(city=cities, age_group=age_groups)}
     out = measure_table(model, ["unique_buyers", "avg_spend_per_fan", "high_value_fans", "at_risk_fans",
                                 "first_time_buyers"], where=where)
     return out.select("unique_buyers", F.col("avg_spend_per_fan").alias("avg_spend_per_buyer"), "high_value_fans",
@@ -175,3 +176,140 @@ def slicer_values(games: DataFrame, fans: DataFrame, campaigns: DataFrame, spons
     from pyspark.sql import Window
     w = Window.partitionBy("slicer").orderBy("__key", "value")
     return out.select("slicer", "value", F.row_number().over(w).cast("long").alias("sort_order"))
+
+
+# Reference SQL of dashboard datasets over clean tables (after the clean tables prefix).
+REFERENCE_SQL = {
+    "revenue_by_ticket_type": """
+        SELECT ticket_type, CAST(sum(ticket_revenue) AS DOUBLE) AS revenue,
+               CAST(sum(ticket_revenue) AS DOUBLE) / CAST(sum(sum(ticket_revenue)) OVER () AS DOUBLE) AS share
+        FROM clean_sales GROUP BY ticket_type ORDER BY revenue DESC NULLS LAST, ticket_type
+    """,
+    "sell_through_matrix": """
+        , cell AS (
+            SELECT g.opponent_tier, g.weekday, sum(g.capacity) AS cap,
+                   sum(coalesce(s.q, 0)) AS sold
+            FROM clean_games g LEFT JOIN (SELECT game_id, sum(quantity) AS q FROM clean_sales GROUP BY game_id) s
+            USING (game_id) GROUP BY g.opponent_tier, g.weekday
+        )
+        SELECT opponent_tier,
+               max(CASE WHEN weekday = 'Monday' THEN CAST(sold AS DOUBLE) / NULLIF(cap, 0) END) AS monday,
+               max(CASE WHEN weekday = 'Tuesday' THEN CAST(sold AS DOUBLE) / NULLIF(cap, 0) END) AS tuesday,
+               max(CASE WHEN weekday = 'Wednesday' THEN CAST(sold AS DOUBLE) / NULLIF(cap, 0) END) AS wednesday,
+               max(CASE WHEN weekday = 'Thursday' THEN CAST(sold AS DOUBLE) / NULLIF(cap, 0) END) AS thursday,
+               max(CASE WHEN weekday = 'Friday' THEN CAST(sold AS DOUBLE) / NULLIF(cap, 0) END) AS friday,
+               max(CASE WHEN weekday = 'Saturday' THEN CAST(sold AS DOUBLE) / NULLIF(cap, 0) END) AS saturday,
+               max(CASE WHEN weekday = 'Sunday' THEN CAST(sold AS DOUBLE) / NULLIF(cap, 0) END) AS sunday
+        FROM cell GROUP BY opponent_tier ORDER BY opponent_tier
+    """,
+    "no_show_by_tier": """
+        SELECT g.opponent_tier, g.day_type, CAST(sum(coalesce(s.q, 0)) AS BIGINT) AS tickets_sold,
+               CAST(sum(coalesce(a.t, 0)) AS BIGINT) AS tickets_scanned,
+               1.0 - CAST(sum(coalesce(a.t, 0)) AS DOUBLE) / NULLIF(sum(coalesce(s.q, 0)), 0) AS no_show_rate
+        FROM clean_games g
+        LEFT JOIN (SELECT game_id, sum(quantity) AS q FROM clean_sales GROUP BY game_id) s USING (game_id)
+        LEFT JOIN (SELECT game_id, sum(tickets_scanned) AS t FROM clean_attendance GROUP BY game_id) a USING (game_id)
+        GROUP BY g.opponent_tier, g.day_type ORDER BY g.opponent_tier, g.day_type
+    """,
+    "games_needing_support": """
+        SELECT g.game_id, strftime(g.game_date, '%b %d') || ' ' || g.opponent AS game_label, g.opponent_tier, g.weekday,
+               CAST(coalesce(s.q, 0) AS BIGINT) AS tickets_sold, CAST(g.capacity - coalesce(s.q, 0) AS BIGINT) AS unsold_seats,
+               CAST(coalesce(s.q, 0) AS DOUBLE) / NULLIF(g.capacity, 0) AS sell_through,
+               CASE WHEN s.q > 0 THEN 1.0 - CAST(coalesce(a.t, 0) AS DOUBLE) / s.q END AS no_show_rate,
+               CAST(s.r AS DOUBLE) / NULLIF(s.q, 0) AS avg_ticket_price
+        FROM clean_games g
+        LEFT JOIN (SELECT game_id, sum(quantity) AS q, sum(ticket_revenue) AS r FROM clean_sales GROUP BY game_id) s
+          USING (game_id)
+        LEFT JOIN (SELECT game_id, sum(tickets_scanned) AS t FROM clean_attendance GROUP BY game_id) a USING (game_id)
+        ORDER BY sell_through, g.game_id
+    """,
+    "ticketing_cards": """
+        , sel AS (SELECT * FROM clean_games),
+        k AS (SELECT (SELECT count(*) FROM sel) AS n, (SELECT sum(capacity) FROM sel) AS cap,
+                     (SELECT sum(quantity) FROM clean_sales WHERE game_id IN (SELECT game_id FROM sel)) AS sold,
+                     (SELECT sum(ticket_revenue) FROM clean_sales WHERE game_id IN (SELECT game_id FROM sel)) AS rev,
+                     (SELECT sum(tickets_scanned) FROM clean_attendance WHERE game_id IN (SELECT game_id FROM sel)) AS sc)
+        SELECT CAST(coalesce(sold, 0) AS BIGINT) AS tickets_sold, CAST(rev AS DOUBLE) / NULLIF(n, 0) AS revenue_per_game,
+               CAST(coalesce(sold, 0) AS DOUBLE) / NULLIF(cap, 0) AS sell_through,
+               1.0 - CAST(coalesce(sc, 0) AS DOUBLE) / NULLIF(sold, 0) AS no_show_rate,
+               CAST(cap - coalesce(sold, 0) AS BIGINT) AS unsold_seats
+        FROM k
+    """,
+    "campaign_detail": """
+        SELECT c.campaign_name, c.campaign_type, c.channel, c.target_segment, CAST(sum(c.cost) AS DOUBLE) AS cost,
+               CAST(coalesce(sum(r.n), 0) AS BIGINT) AS messages,
+               CAST(sum(r.cl) AS DOUBLE) / NULLIF(sum(r.n), 0) AS response_rate,
+               CAST(sum(r.cv) AS DOUBLE) / NULLIF(sum(r.n), 0) AS conversion_rate,
+               CAST(sum(c.revenue_generated) AS DOUBLE) AS revenue,
+               CAST(sum(c.cost) AS DOUBLE) / NULLIF(sum(c.conversions), 0) AS cost_per_conversion,
+               CAST(sum(c.revenue_generated) - sum(c.cost) AS DOUBLE) / NULLIF(CAST(sum(c.cost) AS DOUBLE), 0) AS roi
+        FROM campaigns c LEFT JOIN (SELECT campaign_id, count(*) AS n, sum(clicked) AS cl, sum(converted) AS cv
+                                    FROM campaign_responses GROUP BY campaign_id) r USING (campaign_id)
+        GROUP BY c.campaign_name, c.campaign_type, c.channel, c.target_segment
+        ORDER BY roi DESC NULLS LAST, c.campaign_name, c.campaign_type, c.channel, c.target_segment
+    """,
+    "sponsor_cards": """
+        SELECT CAST(count(DISTINCT sponsor_id) AS BIGINT) AS active_partners,
+               CAST(sum(impressions) AS BIGINT) AS impressions, CAST(sum(engagements) AS BIGINT) AS engagements,
+               CAST(sum(engagements) AS DOUBLE) / NULLIF(sum(impressions), 0) AS engagement_rate,
+               CAST(sum(estimated_value) AS DOUBLE) AS estimated_value
+        FROM sponsorship
+    """,
+    "partner_activation_matrix": """
+        SELECT sponsor_name, activation_name, CAST(sum(impressions) AS BIGINT) AS impressions,
+               CAST(sum(engagements) AS BIGINT) AS engagements,
+               CAST(sum(engagements) AS DOUBLE) / NULLIF(sum(impressions), 0) AS engagement_rate,
+               CAST(sum(estimated_value) AS DOUBLE) AS estimated_value
+        FROM sponsorship GROUP BY sponsor_name, activation_name
+        ORDER BY engagements DESC, sponsor_name, activation_name
+    """,
+    "engagement_vs_attendance": """
+        SELECT g.game_id, strftime(g.game_date, '%b %d') || ' ' || g.opponent AS game_label, g.opponent_tier,
+               CAST(coalesce(a.t, 0) AS BIGINT) AS tickets_scanned, CAST(coalesce(p.e, 0) AS BIGINT) AS engagements
+        FROM clean_games g
+        LEFT JOIN (SELECT game_id, sum(tickets_scanned) AS t FROM clean_attendance GROUP BY game_id) a USING (game_id)
+        LEFT JOIN (SELECT game_id, sum(engagements) AS e FROM sponsorship GROUP BY game_id) p USING (game_id)
+        ORDER BY g.game_id
+    """,
+}
+
+# Reference SQL of dashboard datasets that read the segment table (after the segment CTEs).
+SEGMENT_REFERENCE_SQL = {
+    "executive_cards": """
+        SELECT CAST((SELECT sum(ticket_revenue) FROM clean_sales) AS DOUBLE) AS ticket_revenue,
+               CAST((SELECT sum(tickets_scanned) FROM clean_attendance) AS DOUBLE)
+                   / NULLIF((SELECT sum(quantity) FROM clean_sales), 0) AS attendance_rate,
+               CAST((SELECT sum(ticket_revenue) FROM clean_sales) AS DOUBLE)
+                   / NULLIF((SELECT sum(quantity) FROM clean_sales), 0) AS avg_ticket_price,
+               CAST((SELECT sum(quantity) FROM clean_sales) AS DOUBLE)
+                   / NULLIF((SELECT sum(capacity) FROM clean_games), 0) AS sell_through,
+               CAST((SELECT count(*) FROM segments WHERE games_purchased >= 2 AND segment <> 'Season Ticket Member')
+                    AS DOUBLE) / NULLIF((SELECT count(*) FROM segments
+                                         WHERE games_purchased > 0 AND segment <> 'Season Ticket Member'), 0)
+                   AS repeat_purchase_rate,
+               CAST((SELECT count(*) FROM segments WHERE bought_first_half = 1 AND bought_second_half = 1) AS DOUBLE)
+                   / NULLIF((SELECT count(*) FROM segments WHERE bought_first_half = 1), 0) AS retention_rate,
+               CAST((SELECT sum(converted) FROM campaign_responses) AS DOUBLE)
+                   / NULLIF((SELECT count(*) FROM campaign_responses), 0) AS conversion_rate,
+               CAST((SELECT sum(engagements) FROM sponsorship) AS BIGINT) AS sponsor_engagements
+    """,
+    "fan_cards": """
+        SELECT CAST((SELECT count(DISTINCT s.fan_id) FROM clean_sales s JOIN clean_fans f USING (fan_id)) AS BIGINT)
+                   AS unique_buyers,
+               CAST((SELECT sum(CAST(total_spend AS DECIMAL(20, 2))) FROM segments WHERE games_purchased > 0) AS DOUBLE)
+                   / NULLIF((SELECT count(*) FROM segments WHERE games_purchased > 0), 0) AS avg_spend_per_buyer,
+               CAST((SELECT count(*) FROM segments WHERE segment = 'High-Value Fan') AS BIGINT) AS high_value_fans,
+               CAST((SELECT count(*) FROM segments WHERE segment = 'At-Risk Fan') AS BIGINT) AS at_risk_fans,
+               CAST((SELECT count(*) FROM segments WHERE segment = 'First-Time Buyer') AS BIGINT) AS first_time_buyers
+    """,
+    "marketing_cards": """
+        SELECT CAST((SELECT count(*) FROM campaign_responses) AS BIGINT) AS messages,
+               CAST((SELECT sum(clicked) FROM campaign_responses) AS DOUBLE)
+                   / NULLIF((SELECT count(*) FROM campaign_responses), 0) AS response_rate,
+               CAST((SELECT sum(converted) FROM campaign_responses) AS DOUBLE)
+                   / NULLIF((SELECT count(*) FROM campaign_responses), 0) AS conversion_rate,
+               CAST((SELECT sum(revenue_generated) FROM campaigns) AS DOUBLE) AS campaign_revenue,
+               CAST((SELECT sum(revenue_generated) - sum(cost) FROM campaigns) AS DOUBLE)
+                   / NULLIF(CAST((SELECT sum(cost) FROM campaigns) AS DOUBLE), 0) AS roi
+    """,
+}

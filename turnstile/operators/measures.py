@@ -242,8 +242,11 @@ class SeasonModel:
 
 def measure_table(model: SeasonModel, measures: Sequence[str], by: Sequence[str] = (),
                   where: Mapping[str, Sequence] | None = None) -> DataFrame:
-    """Evaluate ``measures`` grouped by ``by`` under the selections ``where`` (column -> allowed values)."""
-    where = dict(where or {})
+    """Evaluate ``measures`` grouped by ``by`` under the selections ``where`` (column -> allowed values).
+
+    A selection of ``None`` keeps every member of that column's dimension but drops fact rows that match none.
+    """
+    where = {c: (None if v is None else list(v)) for c, v in (where or {}).items()}
     bases = base_measures()
     needed: dict[str, list[str]] = {}
     for m in measures:
@@ -257,7 +260,8 @@ def measure_table(model: SeasonModel, measures: Sequence[str], by: Sequence[str]
         filters = {c: v for c, v in where.items() if _reaches(table, c)}
         rows = model.rows(table, list(group) + list(filters))
         for c, values in filters.items():
-            rows = rows.where(F.col(c).isin(list(values)))
+            # None selects every member of the dimension: rows whose key matches no member drop out.
+            rows = rows.where(F.col(c).isNotNull() if values is None else F.col(c).isin(list(values)))
         agg = rows.groupBy(*group).agg(*[bases[p].expr.alias(p) for p in parts])
         frames.append((group, agg))
 
