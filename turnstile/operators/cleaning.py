@@ -17,6 +17,7 @@ from turnstile.functions.numeric import MONEY, round_half_up
 from turnstile.functions.ranking import exact_quantile
 from turnstile.functions.text import blank_to_null, canonical_channel, standardize_city
 from turnstile.config import WEEKEND_DAYS
+from turnstile.session import checkpoint_dir
 from turnstile.sources.readers import Tables
 
 INVALID_QUANTITY_REASON = "Zero or negative quantity"
@@ -150,16 +151,25 @@ def drop_orphan_attendance(attendance: DataFrame, clean_sales: DataFrame) -> Dat
 class CleanTables:
     """The clean season tables, derived lazily from the raw ones.
 
-    Each table is built on first use, so a job that never needs imputed revenue never ranks unit prices.
+    Each table is built on first use, so a job that never needs imputed revenue never computes medians. Fans and
+    sales feed many branches of one query, each pruned to different columns (so Spark cannot share their shuffles);
+    with ``materialise`` they are computed once and frozen with a reliable checkpoint in the shared checkpoint folder.
     """
 
-    def __init__(self, raw: Tables):
+    def __init__(self, raw: Tables, materialise: bool = True):
         self.raw = raw
+        self.materialise = materialise
+
+    def _freeze(self, df: DataFrame) -> DataFrame:
+        if not self.materialise:
+            return df
+        checkpoint_dir(df.sparkSession)
+        return df.checkpoint(eager=True)
 
     @cached_property
     def fans(self) -> DataFrame:
         fans = dedupe_fans(self.raw.fans)
-        return fans.withColumn("city", standardize_city(F.col("city")))
+        return self._freeze(fans.withColumn("city", standardize_city(F.col("city"))))
 
     @cached_property
     def games(self) -> DataFrame:
@@ -172,11 +182,11 @@ class CleanTables:
     @cached_property
     def sales_unimputed(self) -> DataFrame:
         """Deduplicated, valid-quantity sales with standard labels; revenue as given (nulls kept)."""
-        return normalise_sales_labels(drop_invalid_quantity(self.sales_deduped))
+        return self._freeze(normalise_sales_labels(drop_invalid_quantity(self.sales_deduped)))
 
     @cached_property
     def ticket_sales(self) -> DataFrame:
-        return impute_revenue(self.sales_unimputed)
+        return self._freeze(impute_revenue(self.sales_unimputed))
 
     @cached_property
     def attendance(self) -> DataFrame:

@@ -70,11 +70,11 @@ def clean_and_load(spark: SparkSession, raw_dir: str, out_dir: str, fmt: str = "
 def materialised_clean(spark: SparkSession, raw: Tables) -> tuple[CleanTables, DataFrame]:
     """Clean tables with fans, sales and attendance checkpointed, and the checkpointed segment table."""
     checkpoint_dir(spark)
-    clean = CleanTables(raw)
+    clean = CleanTables(raw, materialise=True)
     frozen = {
-        "fans": clean.fans.checkpoint(eager=True),
+        "fans": clean.fans,
         "games": clean.games,
-        "ticket_sales": clean.ticket_sales.checkpoint(eager=True),
+        "ticket_sales": clean.ticket_sales,
         "attendance": clean.attendance.checkpoint(eager=True),
         "campaigns": clean.campaigns,
         "campaign_responses": clean.campaign_responses,
