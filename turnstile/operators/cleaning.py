@@ -315,3 +315,27 @@ def _fill_reference_sql() -> None:
 
 
 _fill_reference_sql()
+
+REFERENCE_SQL["cleaning_log"] = """
+    , dedup_fans AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY fan_id ORDER BY updated_at) AS rn
+                                    FROM fans) WHERE rn = 1)
+    SELECT 'fans' AS table_name, 'Duplicate fan_id rows' AS issue,
+           CAST((SELECT count(*) - count(DISTINCT fan_id) FROM fans) AS BIGINT) AS rows,
+           'Kept the first received profile per fan_id' AS action
+    UNION ALL SELECT 'fans', 'City labels in inconsistent case',
+           (SELECT count(*) FROM dedup_fans d JOIN clean_fans c USING (fan_id) WHERE d.city IS NOT NULL AND c.city <> d.city),
+           'Trimmed and converted city to title case'
+    UNION ALL SELECT 'ticket_sales', 'Duplicate transaction_id rows',
+           (SELECT count(*) - count(DISTINCT transaction_id) FROM ticket_sales),
+           'Kept the first ingested row per transaction'
+    UNION ALL SELECT 'ticket_sales', 'Zero or negative quantity', (SELECT count(*) FROM dedup_sales WHERE quantity <= 0),
+           'Removed the sale'
+    UNION ALL SELECT 'ticket_sales', 'Inconsistent purchase_channel labels',
+           (SELECT count(*) FROM valid_sales v JOIN dedup_sales d USING (transaction_id)
+            WHERE v.purchase_channel <> d.purchase_channel), 'Mapped spellings to standard labels'
+    UNION ALL SELECT 'ticket_sales', 'Missing ticket_revenue', (SELECT count(*) FROM valid_sales WHERE ticket_revenue IS NULL),
+           'Imputed from median unit price of comparable sales'
+    UNION ALL SELECT 'attendance', 'Attendance row with no matching sale',
+           (SELECT count(*) FROM attendance WHERE transaction_id NOT IN (SELECT transaction_id FROM valid_sales)),
+           'Removed the scan'
+"""

@@ -351,3 +351,27 @@ SEGMENT_REFERENCE_SQL = {
         WHERE s.ticket_type <> 'Season Ticket' GROUP BY s.fan_id
     """,
 }
+
+GAME_REFERENCE_SQL["demand_extremes"] = """
+    , tiers AS (
+        SELECT opponent_tier, day_type, {mean} AS avg_sell_through_pct,
+               row_number() OVER (ORDER BY CASE opponent_tier WHEN 'Marquee' THEN 1 WHEN 'Standard' THEN 2 ELSE 3 END,
+                                  opponent_tier, day_type) AS pos
+        FROM gs GROUP BY opponent_tier, day_type
+    )
+    SELECT * FROM (SELECT 'best' AS extreme, opponent_tier, day_type, avg_sell_through_pct FROM tiers
+                   ORDER BY avg_sell_through_pct DESC, pos LIMIT 1)
+    UNION ALL
+    SELECT * FROM (SELECT 'worst', opponent_tier, day_type, avg_sell_through_pct FROM tiers
+                   ORDER BY avg_sell_through_pct, pos LIMIT 1)
+"""
+
+
+def _fill_extremes_sql() -> None:
+    from turnstile.functions.numeric import sql_round
+
+    mean = "100.0 * CAST(sum(CAST(sell_through AS DECIMAL(30, 4))) AS DOUBLE) / count(*)"
+    GAME_REFERENCE_SQL["demand_extremes"] = GAME_REFERENCE_SQL["demand_extremes"].replace("{mean}", sql_round(mean, 1))
+
+
+_fill_extremes_sql()
