@@ -61,3 +61,22 @@ def sql_round(expr: str, digits: int) -> str:
 def sql_div(numerator: str, denominator: str) -> str:
     """SQL text of a double division that is null for a zero denominator."""
     return f"(CAST({numerator} AS DOUBLE) / NULLIF(CAST({denominator} AS DOUBLE), 0))"
+
+
+def scaled_units(value: Column | str, scale: int) -> Column:
+    """A value with at most ``scale`` decimals as an exact integer count of 10^-scale units."""
+    return F.round(col(value).cast("double") * F.lit(float(10**scale))).cast("long")
+
+
+def round_ratio(num: Column, den: Column, digits: int) -> Column:
+    """num / den (integers) rounded half away from zero to ``digits`` places, exactly, as double."""
+    k = 10**digits
+    scaled = F.abs(num) * F.lit(2 * k) + den
+    q = F.floor(scaled / (den * F.lit(2))).cast("long")
+    return (F.signum(num) * q / F.lit(float(k))) + F.lit(0.0)
+
+
+def sql_round_ratio(num: str, den: str, digits: int) -> str:
+    """SQL text of :func:`round_ratio` with integer arithmetic."""
+    k = 10**digits
+    return f"(sign({num}) * ((abs({num}) * {2 * k} + ({den})) // (2 * ({den}))) / {k}.0 + 0.0)"

@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnstile import config as C
-from turnstile.functions.numeric import div, exact_mean, pct, round_half_up, round_money, sql_div, sql_round
+from turnstile.functions.numeric import (
+    div, exact_mean, pct, round_half_up, round_money, round_ratio, scaled_units, sql_div, sql_round, sql_round_ratio,
+)
 from turnstile.functions.ranking import global_rank, ntile_from_rank
 
 
@@ -64,7 +66,9 @@ def game_performance(summary: DataFrame) -> DataFrame:
     ``summary`` is the game summary (one row per game), a dimension-sized table, so whole-table windows are fine.
     """
     everyone = Window.partitionBy()
-    mean_st = F.avg(F.col("sell_through").cast("decimal(24,4)")).over(everyone).cast("decimal(30,12)")
+    # 100 x (st - mean st) = (n * st4 - sum st4) / (100 n) in units of 10^-4 of sell-through: exact integers.
+    st4 = scaled_units("sell_through", 4)
+    gap = F.count(F.lit(1)).over(everyone) * st4 - F.sum(st4).over(everyone)
     out = summary.select(
         "game_id", "game_date", "opponent", "opponent_tier", "weekday", "game_type", "tickets_sold",
         "tickets_scanned", "unsold_seats",
@@ -72,9 +76,7 @@ def game_performance(summary: DataFrame) -> DataFrame:
         round_half_up(F.lit(100.0) * F.col("no_show_rate"), 1).alias("no_show_pct"),
         "avg_ticket_price", "ticket_revenue",
         F.rank().over(Window.orderBy(F.col("ticket_revenue").desc())).cast("long").alias("revenue_rank"),
-        round_half_up(
-            F.lit(100.0) * (F.col("sell_through").cast("decimal(24,4)") - mean_st).cast("double"), 1
-        ).alias("sell_through_vs_avg_pts"),
+        round_ratio(gap, F.count(F.lit(1)).over(everyone) * F.lit(100), 1).alias("sell_through_vs_avg_pts"),
     )
     return out.orderBy("game_date", "game_id")
 
@@ -84,14 +86,19 @@ def tier_order(tier: Column) -> Column:
 
 
 def opponent_and_weekday(summary: DataFrame) -> DataFrame:
-    """Unweighted means of per-game demand by opponent tier and day type."""
+    """Unweighted means of per-game demand by opponent tier and day type.
+
+    Means of already-rounded values are taken exactly: the values are summed as integer units and divided once,
+    with half-away rounding of the exact quotient.
+    """
+    games = F.count(F.lit(1))
     out = summary.groupBy("opponent_tier", "day_type").agg(
-        F.count(F.lit(1)).cast("long").alias("games"),
-        round_half_up(F.lit(100.0) * _avg_exact("sell_through"), 1).alias("avg_sell_through_pct"),
-        round_half_up(F.lit(100.0) * _avg_exact("no_show_rate"), 1).alias("avg_no_show_pct"),
-        round_half_up(_avg_exact("avg_ticket_price", 2), 2).alias("avg_ticket_price"),
-        round_half_up(_avg_exact("ticket_revenue", 2), 0).alias("avg_ticket_revenue"),
-        round_half_up(F.avg("unsold_seats"), 0).alias("avg_unsold_seats"),
+        games.cast("long").alias("games"),
+        round_ratio(F.sum(scaled_units("sell_through", 4)), games * F.lit(100), 1).alias("avg_sell_through_pct"),
+        round_ratio(F.sum(scaled_units("no_show_rate", 4)), games * F.lit(100), 1).alias("avg_no_show_pct"),
+        round_ratio(F.sum(scaled_units("avg_ticket_price", 2)), games * F.lit(100), 2).alias("avg_ticket_price"),
+        round_ratio(F.sum(scaled_units("ticket_revenue", 2)), games * F.lit(100), 0).alias("avg_ticket_revenue"),
+        round_ratio(F.sum("unsold_seats"), games, 0).alias("avg_unsold_seats"),
     )
     return out.orderBy(tier_order(F.col("opponent_tier")), "opponent_tier", "day_type")
 
@@ -330,18 +337,18 @@ REFERENCE_SQL = {
                unsold_seats, {_r('100.0 * sell_through', 1)} AS sell_through_pct,
                {_r('100.0 * no_show_rate', 1)} AS no_show_pct, avg_ticket_price, ticket_revenue,
                CAST(rank() OVER (ORDER BY ticket_revenue DESC) AS BIGINT) AS revenue_rank,
-               {_r('100.0 * CAST(CAST(sell_through AS DECIMAL(24, 4)) - avg(CAST(sell_through AS DECIMAL(24, 4))) OVER () AS DOUBLE)', 1)}
+               {sql_round_ratio('(count(*) OVER () * CAST(round(sell_through * 10000) AS BIGINT) - sum(CAST(round(sell_through * 10000) AS BIGINT)) OVER ())', '(count(*) OVER () * 100)', 1)}
                    AS sell_through_vs_avg_pts
         FROM gs ORDER BY game_date, game_id
     """,
     "opponent_and_weekday": f"""
 , gs AS ({_GAME_SUMMARY})
         SELECT opponent_tier, day_type, CAST(count(*) AS BIGINT) AS games,
-               {_r('100.0 * CAST(sum(CAST(sell_through AS DECIMAL(30, 4))) AS DOUBLE) / count(*)', 1)} AS avg_sell_through_pct,
-               {_r('100.0 * CAST(sum(CAST(no_show_rate AS DECIMAL(30, 4))) AS DOUBLE) / count(*)', 1)} AS avg_no_show_pct,
-               {_r('CAST(sum(CAST(avg_ticket_price AS DECIMAL(30, 2))) AS DOUBLE) / count(*)', 2)} AS avg_ticket_price,
-               {_r('CAST(sum(CAST(ticket_revenue AS DECIMAL(30, 2))) AS DOUBLE) / count(*)', 0)} AS avg_ticket_revenue,
-               {_r('avg(unsold_seats)', 0)} AS avg_unsold_seats
+               {sql_round_ratio('sum(CAST(round(sell_through * 10000) AS BIGINT))', 'count(*) * 100', 1)} AS avg_sell_through_pct,
+               {sql_round_ratio('sum(CAST(round(no_show_rate * 10000) AS BIGINT))', 'count(*) * 100', 1)} AS avg_no_show_pct,
+               {sql_round_ratio('sum(CAST(round(avg_ticket_price * 100) AS BIGINT))', 'count(*) * 100', 2)} AS avg_ticket_price,
+               {sql_round_ratio('sum(CAST(round(ticket_revenue * 100) AS BIGINT))', 'count(*) * 100', 0)} AS avg_ticket_revenue,
+               {sql_round_ratio('sum(unsold_seats)', 'count(*)', 0)} AS avg_unsold_seats
         FROM gs GROUP BY opponent_tier, day_type
         ORDER BY CASE opponent_tier WHEN 'Marquee' THEN 1 WHEN 'Standard' THEN 2 ELSE 3 END, opponent_tier, day_type
     """,
