@@ -156,12 +156,16 @@ class CleanTables:
     with ``materialise`` they are computed once and frozen with a reliable checkpoint in the shared checkpoint folder.
     """
 
-    def __init__(self, raw: Tables, materialise: bool = True):
+    def __init__(self, raw: Tables, materialise: bool | None = None):
         self.raw = raw
         self.materialise = materialise
 
     def _freeze(self, df: DataFrame) -> DataFrame:
-        if not self.materialise:
+        materialise = self.materialise
+        if materialise is None:
+            setting = df.sparkSession.conf.get("turnstile.materialise.clean", "true")
+            materialise = setting.lower() == "true"
+        if not materialise:
             return df
         checkpoint_dir(df.sparkSession)
         return df.checkpoint(eager=True)

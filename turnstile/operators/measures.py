@@ -264,6 +264,16 @@ def measure_table(model: SeasonModel, measures: Sequence[str], by: Sequence[str]
             rows = rows.where(F.col(c).isNotNull() if values is None else F.col(c).isin(list(values)))
         agg = rows.groupBy(*group).agg(*[bases[p].expr.alias(p) for p in parts])
         frames.append((group, agg))
+    # Every member of a grouped dimension gets a row, even where a fact has none (a tier without sales). The member
+    # lists come first so that measures of tables the grouping does not reach repeat across all of them.
+    for dim in ("game", "fan", "campaign"):
+        cols = [c for c in by if _dimension_of(c) == dim]
+        if cols:
+            members = model.dims[dim]
+            for c, values in where.items():
+                if _dimension_of(c) == dim:
+                    members = members.where(F.col(c).isNotNull() if values is None else F.col(c).isin(values))
+            frames.insert(0, (cols, members.select(*cols).distinct()))
 
     def combine(acc: tuple[list[str], DataFrame], nxt: tuple[list[str], DataFrame]) -> tuple[list[str], DataFrame]:
         cols, df = acc
