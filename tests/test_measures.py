@@ -64,3 +64,10 @@ def test_tier_grouping_repeats_fan_measures(spark):
         "opponent_tier").collect()
     assert [(r["opponent_tier"], r["tickets_sold"], r["buyers_in_segment"]) for r in rows] == [
         ("Marquee", 5, 1), ("Value", 0, 1)]
+
+
+def test_fan_slices_aggregate_per_fan_first(spark):
+    rows = measure_table(_model(spark), ["tickets_sold", "unique_buyers", "ticket_revenue", "tickets_scanned"],
+                         by=["segment"]).collect()
+    assert [(r["segment"], r["tickets_sold"], r["unique_buyers"], r["ticket_revenue"], r["tickets_scanned"])
+            for r in rows] == [("Repeat Attendee", 5, 1, 210.0, 1)]

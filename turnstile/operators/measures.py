@@ -240,6 +240,51 @@ class SeasonModel:
         return df
 
 
+def _filtered(rows: DataFrame, filters: Mapping[str, Sequence | None]) -> DataFrame:
+    for c, values in filters.items():
+        # None selects every member of the dimension: rows whose key matches no member drop out.
+        rows = rows.where(F.col(c).isNotNull() if values is None else F.col(c).isin(list(values)))
+    return rows
+
+
+# Facts linked to fans, as (partial aggregate over fact rows, merge of the partials) per base part. Fan-sliced
+# measures first aggregate the fact per fan (and the other keys), so the join with the large fan dimension sees one
+# row per fan and key instead of every transaction, and the guest checkout account collapses map-side.
+_FAN_LINKED = ("sales", "attendance", "responses")
+
+
+def _partials() -> dict:
+    return {
+        "sales": {
+            "ticket_revenue": (F.sum("ticket_revenue"), lambda c: F.sum(c).cast("double")),
+            "tickets_sold": (F.sum("quantity"), F.sum),
+            "unique_buyers": (None, lambda c: F.count_distinct("fan_id")),
+        },
+        "attendance": {"tickets_scanned": (F.sum("tickets_scanned"), F.sum)},
+        "responses": {
+            "messages_sent": (F.count(F.lit(1)), F.sum),
+            "clicks": (F.sum("clicked"), F.sum),
+            "conversions": (F.sum("converted"), F.sum),
+        },
+    }
+
+
+def _fan_sliced(model: SeasonModel, table: str, parts: Sequence[str], group: Sequence[str],
+                filters: Mapping[str, Sequence | None], fan_cols: Sequence[str]) -> DataFrame:
+    """Aggregate a fan-linked fact per fan first, then join the fan dimension and merge the partials."""
+    other_group = [c for c in group if c not in fan_cols]
+    other_filters = {c: v for c, v in filters.items() if c not in fan_cols}
+    rows = _filtered(model.rows(table, list(other_group) + list(other_filters)), other_filters)
+    spec = _partials()[table]
+    partials = [spec[p][0].alias(f"__p_{p}") for p in parts if spec[p][0] is not None]
+    per_fan = rows.groupBy("fan_id", *other_group).agg(*partials) if partials else \
+        rows.select("fan_id", *other_group).distinct()
+    fans = model.dims["fan"].select("fan_id", *[c for c in fan_cols if c != "fan_id"])
+    joined = _filtered(per_fan.join(fans, "fan_id", "left"), {c: filters[c] for c in fan_cols if c in filters})
+    merges = [spec[p][1](F.col(f"__p_{p}")).alias(p) for p in parts]
+    return joined.groupBy(*group).agg(*merges)
+
+
 def measure_table(model: SeasonModel, measures: Sequence[str], by: Sequence[str] = (),
                   where: Mapping[str, Sequence] | None = None) -> DataFrame:
     """Evaluate ``measures`` grouped by ``by`` under the selections ``where`` (column -> allowed values).
@@ -258,11 +303,13 @@ def measure_table(model: SeasonModel, measures: Sequence[str], by: Sequence[str]
     for table, parts in needed.items():
         group = [c for c in by if _reaches(table, c)]
         filters = {c: v for c, v in where.items() if _reaches(table, c)}
-        rows = model.rows(table, list(group) + list(filters))
-        for c, values in filters.items():
-            # None selects every member of the dimension: rows whose key matches no member drop out.
-            rows = rows.where(F.col(c).isNotNull() if values is None else F.col(c).isin(list(values)))
-        agg = rows.groupBy(*group).agg(*[bases[p].expr.alias(p) for p in parts])
+        fan_cols = [c for c in list(group) + list(filters)
+                    if _dimension_of(c) == "fan" and c not in model.sources[table].columns]
+        if fan_cols and table in _FAN_LINKED:
+            agg = _fan_sliced(model, table, parts, group, filters, fan_cols)
+        else:
+            rows = _filtered(model.rows(table, list(group) + list(filters)), filters)
+            agg = rows.groupBy(*group).agg(*[bases[p].expr.alias(p) for p in parts])
         frames.append((group, agg))
     # Every member of a grouped dimension gets a row, even where a fact has none (a tier without sales). The member
     # lists come first so that measures of tables the grouping does not reach repeat across all of them.
