@@ -564,3 +564,59 @@ def approx_high_value_threshold(spark: SparkSession, source_dir: str) -> DataFra
 def conversion_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
     c = clean_tables(spark, source_dir)
     return PR.conversion_propensity(SG.fan_profile(c), c.campaign_responses)
+
+
+# ---- further dashboard visuals ------------------------------------------------------------------------------
+
+
+def revenue_by_game(spark: SparkSession, source_dir: str) -> DataFrame:
+    return D.revenue_by_game(season_model(spark, source_dir))
+
+
+def revenue_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    return D.revenue_by_segment(season_model(spark, source_dir))
+
+
+def sold_vs_scanned(spark: SparkSession, source_dir: str) -> DataFrame:
+    return D.sold_vs_scanned(season_model(spark, source_dir))
+
+
+def segment_size(spark: SparkSession, source_dir: str) -> DataFrame:
+    return D.segment_size(season_model(spark, source_dir))
+
+
+def spend_vs_engagement(spark: SparkSession, source_dir: str) -> DataFrame:
+    return D.spend_vs_engagement(season_model(spark, source_dir))
+
+
+def retention_targets(spark: SparkSession, source_dir: str) -> DataFrame:
+    clean, segments = _loaded(spark, source_dir)
+    return D.retention_targets(segments, clean.fans)
+
+
+def conversion_by_campaign(spark: SparkSession, source_dir: str) -> DataFrame:
+    return D.conversion_by_campaign(season_model(spark, source_dir))
+
+
+def segment_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
+    return D.segment_conversion(season_model(spark, source_dir))
+
+
+def roi_by_campaign_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    return D.roi_by_campaign_type(season_model(spark, source_dir))
+
+
+def revenue_by_campaign(spark: SparkSession, source_dir: str) -> DataFrame:
+    return D.revenue_by_campaign(season_model(spark, source_dir))
+
+
+def engagements_by_partner(spark: SparkSession, source_dir: str) -> DataFrame:
+    return D.engagements_by_partner(season_model(spark, source_dir))
+
+
+def rate_by_activation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return D.rate_by_activation(season_model(spark, source_dir))
+
+
+def activation_detail(spark: SparkSession, source_dir: str) -> DataFrame:
+    return D.activation_detail(season_model(spark, source_dir))

@@ -313,3 +313,85 @@ SEGMENT_REFERENCE_SQL = {
                    / NULLIF(CAST((SELECT sum(cost) FROM campaigns) AS DOUBLE), 0) AS roi
     """,
 }
+
+
+def _by(model: SeasonModel, measures: list[str], by: list[str], order, keep=None) -> DataFrame:
+    out = measure_table(model, measures, by=by)
+    if keep is not None:
+        out = out.where(keep)
+    return out.orderBy(*order)
+
+
+def revenue_by_game(model: SeasonModel) -> DataFrame:
+    """Ticket revenue per game label, in date order."""
+    return _by(model, ["ticket_revenue"], ["game_date", "game_id", "game_label"], ["game_date", "game_id"])
+
+
+def revenue_by_segment(model: SeasonModel) -> DataFrame:
+    """Segment revenue (blank unless above zero), highest first."""
+    return _by(model, ["segment_revenue"], ["segment"], [F.col("segment_revenue").desc_nulls_last(), "segment"])
+
+
+def sold_vs_scanned(model: SeasonModel) -> DataFrame:
+    """Tickets scanned, no-show tickets and capacity per game label, in date order."""
+    return _by(model, ["tickets_scanned", "no_show_tickets", "capacity"], ["game_date", "game_id", "game_label"],
+               ["game_date", "game_id"])
+
+
+def segment_size(model: SeasonModel) -> DataFrame:
+    """Buyers per segment, largest first."""
+    return _by(model, ["buyers_in_segment"], ["segment"], [F.col("buyers_in_segment").desc(), "segment"])
+
+
+def spend_vs_engagement(model: SeasonModel) -> DataFrame:
+    """Average engagement, spend per buyer and buyers per segment."""
+    return _by(model, ["avg_engagement_score", "avg_spend_per_fan", "buyers_in_segment"], ["segment"], ["segment"])
+
+
+def retention_targets(segments: DataFrame, fans: DataFrame) -> DataFrame:
+    """At-risk fans with city, games, spend and recency, highest spend first."""
+    risk = segments.where(F.col("segment") == "At-Risk Fan").join(fans.select("fan_id", "city"), "fan_id", "left")
+    return risk.select("fan_id", "city", "games_purchased", "total_spend", "recency_days").orderBy(
+        F.col("total_spend").desc(), "fan_id")
+
+
+def conversion_by_campaign(model: SeasonModel) -> DataFrame:
+    """Message conversion rate per campaign name, highest first."""
+    return _by(model, ["conversion_rate"], ["campaign_name"], [F.col("conversion_rate").desc_nulls_last(),
+                                                                "campaign_name"])
+
+
+def segment_conversion(model: SeasonModel) -> DataFrame:
+    """Message conversion rate per fan segment, highest first."""
+    return _by(model, ["conversion_rate", "messages_sent"], ["segment"],
+               [F.col("conversion_rate").desc_nulls_last(), "segment"], F.col("messages_sent") > 0)
+
+
+def roi_by_campaign_type(model: SeasonModel) -> DataFrame:
+    """Campaign ROI of the pooled stored totals per type, highest first."""
+    return _by(model, ["campaign_roi"], ["campaign_type"], [F.col("campaign_roi").desc_nulls_last(), "campaign_type"])
+
+
+def revenue_by_campaign(model: SeasonModel) -> DataFrame:
+    """Stored campaign revenue per campaign name, highest first."""
+    return _by(model, ["campaign_revenue"], ["campaign_name"], [F.col("campaign_revenue").desc_nulls_last(),
+                                                                 "campaign_name"])
+
+
+def engagements_by_partner(model: SeasonModel) -> DataFrame:
+    """Sponsor engagements per sponsor name, highest first."""
+    return _by(model, ["sponsor_engagements"], ["sponsor_name"], [F.col("sponsor_engagements").desc(),
+                                                                  "sponsor_name"])
+
+
+def rate_by_activation(model: SeasonModel) -> DataFrame:
+    """Engagement rate per activation kind, highest first."""
+    return _by(model, ["engagement_rate"], ["activation_name"], [F.col("engagement_rate").desc_nulls_last(),
+                                                                 "activation_name"])
+
+
+def activation_detail(model: SeasonModel) -> DataFrame:
+    """Impressions, engagements, rate and value per sponsor name and activation, most engagements first."""
+    return _by(model, ["sponsor_impressions", "sponsor_engagements", "engagement_rate", "estimated_partner_value"],
+               ["sponsor_name", "activation_name"],
+               [F.col("sponsor_engagements").desc(), "sponsor_name", "activation_name"])

@@ -233,13 +233,18 @@ def run_analyses(spark: SparkSession, clean: CleanTables, segments: DataFrame, o
 
 
 DASHBOARD = {
-    "executive": {"executive_cards": D.executive_cards},
-    "ticketing": {"ticketing_cards": D.ticketing_cards, "sell_through_matrix": D.sell_through_matrix,
-                  "no_show_by_tier": D.no_show_by_tier, "games_needing_support": D.games_needing_support},
-    "fans": {"fan_cards": D.fan_cards},
-    "marketing": {"marketing_cards": D.marketing_cards, "campaign_detail": D.campaign_detail},
-    "sponsors": {"sponsor_cards": D.sponsor_cards, "partner_activation_matrix": D.partner_activation_matrix,
-                 "engagement_vs_attendance": D.engagement_vs_attendance},
+    "executive": {"executive_cards": D.executive_cards, "revenue_by_game": D.revenue_by_game,
+                  "revenue_by_segment": D.revenue_by_segment},
+    "ticketing": {"ticketing_cards": D.ticketing_cards, "sold_vs_scanned": D.sold_vs_scanned,
+                  "sell_through_matrix": D.sell_through_matrix, "no_show_by_tier": D.no_show_by_tier,
+                  "games_needing_support": D.games_needing_support},
+    "fans": {"fan_cards": D.fan_cards, "segment_size": D.segment_size, "spend_vs_engagement": D.spend_vs_engagement},
+    "marketing": {"marketing_cards": D.marketing_cards, "conversion_by_campaign": D.conversion_by_campaign,
+                  "segment_conversion": D.segment_conversion, "roi_by_campaign_type": D.roi_by_campaign_type,
+                  "revenue_by_campaign": D.revenue_by_campaign, "campaign_detail": D.campaign_detail},
+    "sponsors": {"sponsor_cards": D.sponsor_cards, "engagements_by_partner": D.engagements_by_partner,
+                 "rate_by_activation": D.rate_by_activation, "partner_activation_matrix": D.partner_activation_matrix,
+                 "engagement_vs_attendance": D.engagement_vs_attendance, "activation_detail": D.activation_detail},
 }
 
 
@@ -254,6 +259,7 @@ def dashboard_refresh(spark: SparkSession, clean: CleanTables, segments: DataFra
         ("ticketing", "revenue_by_ticket_type", D.revenue_by_ticket_type(clean.ticket_sales)),
         ("fans", "segment_profile", D.segment_profile(segments)),
         ("fans", "rfm_grid", D.rfm_grid(segments)),
+        ("fans", "retention_targets", D.retention_targets(segments, clean.fans)),
         ("model", "measures_by_tier_and_day", measure_table(model, list(MEASURES), by=["opponent_tier", "day_type"])),
         ("model", "slicer_values", D.slicer_values(clean.games, clean.fans, clean.campaigns, clean.sponsorship)),
     ]
