@@ -44,7 +44,8 @@ def read_typed(spark: SparkSession, path: str, schema: StructType, fmt: str = "p
         text_schema = StructType([StructField(f.name, StringType(), True) for f in schema.fields])
         reader = spark.read.schema(text_schema)
         if fmt == "csv":
-            df = reader.option("header", True).option("encoding", "UTF-8").csv(path)
+            df = reader.options(header=True, encoding="UTF-8", ignoreLeadingWhiteSpace=False,
+                                ignoreTrailingWhiteSpace=False).csv(path)
         else:
             df = reader.format(fmt).load(path)
     present = set(df.columns)

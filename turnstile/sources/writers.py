@@ -15,7 +15,9 @@ def write_tables(tables: Mapping[str, DataFrame], out_dir: str, fmt: str = "parq
     for name, df in tables.items():
         writer = df.write.mode("overwrite").format(fmt)
         if fmt == "csv":
-            writer = writer.option("header", True)
+            # Keep text exactly (padding included) and timestamps to the microsecond.
+            writer = writer.options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+                                    timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         writer.save(os.path.join(out_dir, name))
 
 
