@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.llm import lines, simhash
+from turnstile.llm import language, lines, packing, simhash
 from turnstile.llm.shared import table
 
 
@@ -22,5 +24,28 @@ def near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document its predicted language; a quarter of the documents is held out from learning."""
+    docs = table(spark, source_dir, "documents").select("doc_id", "text", "lang", held_out("doc_id").alias("held_out"))
+    model = language.fit(docs.where(~F.col("held_out")), vocabulary_file("piece_bpe_32k.model"))
+    found = language.with_language(docs.select("doc_id", "text", "held_out"), model)
+    return found.select("doc_id", "held_out", F.col("predicted.lang").alias("lang_pred"), "predicted.score")
+
+
+def packed_windows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every piece of every document in training windows of 2048 tokens, with the sources in steady proportions."""
+    return packing.pack(table(spark, source_dir, "documents"), vocabulary_file("word_bpe_49k.json"), window=2048, end_id=1)
+
+
+def vocabulary_file(name: str) -> str:
+    """Path of a public vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def held_out(doc_id: str):
+    """True for the quarter of documents that no model may learn from, chosen by the checksum of the id."""
+    return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % 4 == 2
+
+
 def text_hash(text: str):
     return F.sha2(F.coalesce(F.col(text), F.lit("")), 256)
