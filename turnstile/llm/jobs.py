@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.llm import language, lines, packing, simhash
+from turnstile.llm import fertility, language, lines, packing, simhash, surrogates, toxicity
 from turnstile.llm.shared import table
 
 
@@ -37,6 +37,34 @@ def packed_windows(spark: SparkSession, source_dir: str) -> DataFrame:
     return packing.pack(table(spark, source_dir, "documents"), vocabulary_file("word_bpe_49k.json"), window=2048, end_id=1)
 
 
+def quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document its counts and whether it reads like ordinary prose of its language."""
+    return fertility.judged(table(spark, source_dir, "documents"), vocabulary_file("piece_bpe_32k.model"))
+
+
+#: Key of the surrogates unless the session sets ``turnstile.surrogate.key``; set a secret one for data that leaves the house.
+SURROGATE_KEY = "turnstile"
+
+
+def surrogate_key(spark: SparkSession) -> str:
+    return spark.conf.get("turnstile.surrogate.key", SURROGATE_KEY)
+
+
+def private_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with personal data and secrets replaced by surrogates, and the kinds of what was replaced."""
+    docs = table(spark, source_dir, "documents").select("doc_id", "text")
+    return surrogates.with_surrogates(docs, surrogate_key(spark), kinds_as="replaced_kinds")
+
+
+def toxic_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document the probability that it is toxic; a quarter of the documents is held out from learning."""
+    docs = table(spark, source_dir, "documents").select("doc_id", "text", held_out("doc_id").alias("held_out"))
+    labels = table(spark, source_dir, "labels").select(F.col("doc_id").alias("labelled"), "toxic").where("toxic IS NOT NULL")
+    model = toxicity.fit(docs.where(~F.col("held_out")).join(labels, F.col("doc_id") == F.col("labelled")))
+    scored = docs.select("doc_id", "held_out", toxicity.toxicity(model)("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
 def vocabulary_file(name: str) -> str:
     """Path of a public vocabulary in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)

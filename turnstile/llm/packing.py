@@ -11,6 +11,7 @@ the shares of the remaining tokens, until less than one window is left.
 from __future__ import annotations
 
 import functools
+import os
 import zlib
 from bisect import bisect_right
 from collections import defaultdict
@@ -26,7 +27,9 @@ from pyspark.sql import functions as F
 from turnstile.llm.shared import frozen
 
 #: Distinct words whose ids a Python worker remembers.
-REMEMBERED = 300_000
+REMEMBERED = 1_000_000
+#: Signs that the tokenizer always parts from a word before them.
+SIGNS = ".,;:!?|%$&*#)\""
 #: Windows after which a plan repeats, at most.
 PERIOD = 64
 #: Rows of queue offsets that are broadcast at most; beyond, they are joined by a shuffle.
@@ -35,6 +38,7 @@ BROADCAST_ROWS = 1_000_000
 
 @functools.cache
 def tokenizer(path: str):
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a worker for each core
     from tokenizers import Tokenizer
 
     loaded = Tokenizer.from_file(path)
@@ -44,16 +48,22 @@ def tokenizer(path: str):
 def token_ids(texts: list[str | None], path: str, end_id: int) -> list[bytes]:
     """Ids of each text and the end id, as little-endian numbers.
 
-    The tokenizer treats what lies between spaces or line ends separately, so each distinct word is encoded once.
+    The tokenizer treats what lies between spaces or line ends separately, as it does a word and the signs after it,
+    and ignores case, so each distinct word is encoded once.
     """
     encoder, kind, known = tokenizer(path)
     if len(known) > REMEMBERED:
         known.clear()
         known[""] = b""
     split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-    new = list({word for words in split for word in words if word not in known})
-    for word, found in zip(new, encoder.encode_batch(new, add_special_tokens=False)):
-        known[word] = np.array(found.ids, kind).tobytes()
+    parts = {}
+    for word in {word for words in split for word in words if word not in known}:
+        stem = word.rstrip(SIGNS) if "<|" not in word else word
+        parts[word] = stem.lower() if stem.isascii() and "<|" not in stem else stem, word[len(stem):]
+    new = list({part for pair in parts.values() for part in pair if part not in known})
+    for part, found in zip(new, encoder.encode_batch(new, add_special_tokens=False)):
+        known[part] = np.array(found.ids, kind).tobytes()
+    known.update({word: known[stem] + known[signs] for word, (stem, signs) in parts.items()})
     end = np.array([end_id], kind).tobytes()
     return [b"".join([known[word] for word in words]) + end for words in split]
 
