@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.llm import fertility, language, lines, packing, simhash, surrogates, toxicity
+from turnstile.llm import bytepairs, fertility, language, lines, neighbours, packing, simhash, surrogates, toxicity
 from turnstile.llm.shared import table
 
 
@@ -65,6 +65,18 @@ def toxic_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 
 
+def byte_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document the number and hash of its byte-level BPE ids, and the hash of the text decoded from them."""
+    ranks = vocabulary_file("byte_bpe_50k.tiktoken")
+    ids = bytepairs.encode(table(spark, source_dir, "documents"), ranks)
+    return ids.select("doc_id", bytepairs.digests(ranks)("ids").alias("d")).select("doc_id", "d.*")
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector."""
+    return neighbours.nearest(table(spark, source_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
 def vocabulary_file(name: str) -> str:
     """Path of a public vocabulary in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)

@@ -14,10 +14,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from turnstile.llm.shared import bounded_sample
+
 LETTERS = re.compile(r"[^\W\d_]+")
 #: Longest piece used, and longest run of letters scored as one word; longer runs are scored in several parts.
 PIECE, RUN = 10, 40
@@ -175,8 +177,7 @@ def fit(docs: DataFrame, vocabulary_file: str, per_language: int = 400, steps: i
 
     Rows without text or language are passed over. The driver receives counts of the words in that bounded sample.
     """
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text"))
-    sample = docs.where("text IS NOT NULL AND lang IS NOT NULL").select("lang", "text").withColumn("rank", rank).where(F.col("rank") <= per_language)
+    sample = bounded_sample(docs.where("text IS NOT NULL AND lang IS NOT NULL"), "lang", per_language)
     split = F.udf(words_of, "array<string>")
     counted = sample.select("lang", F.explode(split("text")).alias("word")).groupBy("lang", "word").count().toPandas()
     if not len(counted):

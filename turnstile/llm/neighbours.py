@@ -117,16 +117,12 @@ def search(depth: int):
             order = np.argsort(-scores, axis=1, kind="stable")[:, :depth]
             rows, ranks = np.nonzero(np.take_along_axis(scores, order, 1) > -np.inf)
             nodes = np.take_along_axis(found, order, 1)[rows, ranks]
-            out.append(pd.DataFrame({"key": queries.key.to_numpy()[at + rows], "node": shard.node.to_numpy()[nodes], "score": scores[rows, nodes_at(order, rows, ranks)]}))
+            out.append(pd.DataFrame({"key": queries.key.to_numpy()[at + rows], "node": shard.node.to_numpy()[nodes], "score": scores[rows, order[rows, ranks]]}))
         return pd.concat(out)
 
     return run
 
 
-def nodes_at(order: np.ndarray, rows: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-    return order[rows, ranks]
-
-
 def nearest(vectors: DataFrame, queries: Column, k: int = 20) -> DataFrame:
     """(query_id, rank, vec_id, score): for each row that ``queries`` selects, its ``k`` nearest other rows found.
 

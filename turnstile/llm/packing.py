@@ -42,7 +42,26 @@ def tokenizer(path: str):
     from tokenizers import Tokenizer
 
     loaded = Tokenizer.from_file(path)
-    return loaded, np.uint16 if loaded.get_vocab_size() <= 1 << 16 else np.uint32, {"": b""}
+    last = np.zeros(loaded.get_vocab_size(), bool)
+    last[[i for token, i in loaded.get_vocab().items() if token.endswith("</w>")]] = True
+    return loaded, np.uint16 if len(last) <= 1 << 16 else np.uint32, {"": b""}, last
+
+
+def encoded(parts: list[str], path: str) -> Iterator[tuple[str, bytes]]:
+    """Each part with its ids; plain words are encoded many at a time and cut after each token that ends a word."""
+    encoder, kind, _, last = tokenizer(path)
+    plain, rest = [p for p in parts if p.isalpha()], [p for p in parts if not p.isalpha()]
+    for at in range(0, len(plain), 500):
+        block = plain[at:at + 500]
+        ids = np.array(encoder.encode(" ".join(block), add_special_tokens=False).ids, kind)
+        ends = ((np.flatnonzero(last[ids]) + 1) * ids.itemsize).tolist()
+        if len(ends) != len(block):
+            rest += block
+            continue
+        data = ids.tobytes()
+        yield from zip(block, (data[a:b] for a, b in zip([0, *ends], ends)))
+    for part, found in zip(rest, encoder.encode_batch(rest, add_special_tokens=False)):
+        yield part, np.array(found.ids, kind).tobytes()
 
 
 def token_ids(texts: list[str | None], path: str, end_id: int) -> list[bytes]:
@@ -51,7 +70,7 @@ def token_ids(texts: list[str | None], path: str, end_id: int) -> list[bytes]:
     The tokenizer treats what lies between spaces or line ends separately, as it does a word and the signs after it,
     and ignores case, so each distinct word is encoded once.
     """
-    encoder, kind, known = tokenizer(path)
+    _, kind, known, _ = tokenizer(path)
     if len(known) > REMEMBERED:
         known.clear()
         known[""] = b""
@@ -61,8 +80,7 @@ def token_ids(texts: list[str | None], path: str, end_id: int) -> list[bytes]:
         stem = word.rstrip(SIGNS) if "<|" not in word else word
         parts[word] = stem.lower() if stem.isascii() and "<|" not in stem else stem, word[len(stem):]
     new = list({part for pair in parts.values() for part in pair if part not in known})
-    for part, found in zip(new, encoder.encode_batch(new, add_special_tokens=False)):
-        known[part] = np.array(found.ids, kind).tobytes()
+    known.update(encoded(new, path))
     known.update({word: known[stem] + known[signs] for word, (stem, signs) in parts.items()})
     end = np.array([end_id], kind).tobytes()
     return [b"".join([known[word] for word in words]) + end for words in split]

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from turnstile.session import checkpoint_dir
@@ -35,6 +35,16 @@ def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
+def bounded_sample(docs: DataFrame, label: str, most: int) -> DataFrame:
+    """Distinct (text, label) rows: of each label, the ``most`` texts with the smallest hash. Only hashes are sorted."""
+    hashed = docs.select("text", label, F.xxhash64("text").alias("__hash"))
+    rank = F.row_number().over(Window.partitionBy(label).orderBy("__hash"))
+    last = (hashed.select(label, "__hash").distinct().withColumn("__rank", rank).where(F.col("__rank") <= most)
+            .groupBy(label).agg(F.max("__hash").alias("__last")))
+    # One row for each label.
+    return hashed.join(F.broadcast(last), label).where(F.col("__hash") <= F.col("__last")).select("text", label).distinct()
+
+
 def whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
     """Regroup batches of rows sorted by ``keys`` so that no group of equal keys is cut between two of them."""
     held: list[pd.DataFrame] = []

@@ -15,10 +15,10 @@ from dataclasses import dataclass
 import ahocorasick
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnstile.llm.shared import frozen
+from turnstile.llm.shared import bounded_sample, frozen
 
 #: Words that open a context, in English, German, French and Spanish.
 TARGETS = frozenset("you your you're u du dich dir ihr euch sie tu te toi vous tú ti usted ustedes vosotros".split())
@@ -121,12 +121,11 @@ def fit(docs: DataFrame, per_label: int = 5000, least: float = 0.01, times: floa
     An insult is a word, or a beginning, that a share of at least ``least`` of the toxic texts holds (and five of
     them), ``times`` as often as the others. Rows without text or label are passed over.
     """
-    rank = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("text"), "text"))
     known = docs.where("text IS NOT NULL AND toxic IN (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"))
     shares = dict(known.groupBy("toxic").count().collect())
     if len(shares) < 2:
         return Model({}, np.zeros(len(CONTEXTS)), 6.0 if shares.get(1) else -6.0)
-    sample = frozen(known.withColumn("rank", rank).where(F.col("rank") <= per_label).select("text", "toxic").distinct())
+    sample = frozen(bounded_sample(known, "toxic", per_label))
     sizes = dict(sample.groupBy("toxic").count().collect())
 
     @F.pandas_udf("array<string>")
