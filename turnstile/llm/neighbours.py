@@ -8,6 +8,8 @@ One more coordinate turns the largest inner product into the smallest distance.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -16,10 +18,10 @@ from pyspark.sql import functions as F
 from turnstile.llm.shared import frozen
 
 #: Vectors of a shard, and queries that walk it in one task.
-SHARD, BLOCK = 4096, 32_768
+SHARD, BLOCK = 2048, 32_768
 #: Edges of a vector, beam of the searches, and how much nearer a kept neighbour must be to rule out another.
 DEGREE, BEAM, RELAXED = 28, 64, 1.2
-STEP = 256
+STEP, PASSES = 256, 2
 
 
 def usable(vector: Column) -> Column:
@@ -30,17 +32,21 @@ def usable(vector: Column) -> Column:
 
 def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Squared distance of each row of ``a`` (n, d) to its own rows of ``b`` (n, m, d)."""
-    return np.einsum("nmd,nmd->nm", b - a[:, None], b - a[:, None])
+    apart = b - a[:, None]
+    return np.einsum("nmd,nmd->nm", apart, apart)
+
 
+def walk(edges: np.ndarray, entry: int, n: int, beam: int, distance: Callable) -> tuple[np.ndarray, np.ndarray]:
+    """Beam search for ``n`` queries at once: the nearest points found (-1 pads), nearest first, and their distances.
 
-def walk(points: np.ndarray, edges: np.ndarray, entry: int, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-    """Beam search for many queries at once: the nearest points found (-1 pads), nearest first, and their distances."""
-    n, rows = len(queries), np.arange(len(queries))
+    ``distance(queries, points)`` measures each of the numbered queries to its own row of points.
+    """
+    rows = np.arange(n)
     found = np.full((n, beam), -1)
     far = np.full((n, beam), np.inf)
-    found[:, 0], far[:, 0] = entry, ((queries - points[entry]) ** 2).sum(axis=1)
+    found[:, 0], far[:, 0] = entry, distance(rows, np.full((n, 1), entry))[:, 0]
     opened = far == np.inf
-    seen = np.zeros((n, len(points)), bool)
+    seen = np.zeros((n, len(edges)), bool)
     seen[:, entry] = True
     while not opened.all():
         live = rows[~opened.all(axis=1)]
@@ -49,7 +55,7 @@ def walk(points: np.ndarray, edges: np.ndarray, entry: int, queries: np.ndarray,
         near = edges[found[live, best]]
         fresh = (near >= 0) & ~seen[live[:, None], near]
         seen[live[:, None], np.where(near >= 0, near, entry)] = True
-        own = np.where(fresh, distances(queries[live], points[near]), np.inf)
+        own = np.where(fresh, distance(live, near), np.inf)
         all_far = np.concatenate([far[live], own], axis=1)
         order = np.argsort(all_far, axis=1, kind="stable")[:, :beam]
         far[live] = np.take_along_axis(all_far, order, 1)
@@ -58,11 +64,11 @@ def walk(points: np.ndarray, edges: np.ndarray, entry: int, queries: np.ndarray,
     return found, far
 
 
-def pruned(points: np.ndarray, nodes: np.ndarray, offers: np.ndarray) -> np.ndarray:
+def pruned(between: np.ndarray, nodes: np.ndarray, offers: np.ndarray) -> np.ndarray:
     """Diverse edges for each node out of the offered neighbours (-1 pads)."""
     offers = np.sort(offers, axis=1)
     valid = (offers >= 0) & (offers != nodes[:, None]) & np.c_[np.ones(len(offers), bool), offers[:, 1:] != offers[:, :-1]]
-    far = np.where(valid, distances(points[nodes], points[offers]), np.inf)
+    far = np.where(valid, between[nodes[:, None], offers], np.inf)
     kept = np.full((len(nodes), DEGREE), -1)
     rows = np.arange(len(nodes))
     for slot in range(DEGREE):
@@ -71,7 +77,7 @@ def pruned(points: np.ndarray, nodes: np.ndarray, offers: np.ndarray) -> np.ndar
         if not alive.any():
             break
         kept[alive, slot] = offers[rows, best][alive]
-        ruled = RELAXED * distances(points[offers[rows, best]], points[offers]) <= far
+        ruled = RELAXED * between[offers[rows, best][:, None], offers] <= far
         far[ruled] = np.inf
         far[rows, best] = np.inf
     return kept
@@ -82,19 +88,20 @@ def graph(points: np.ndarray) -> tuple[np.ndarray, int]:
     rng, n = np.random.default_rng(len(points)), len(points)
     entry = int(((points - points.mean(axis=0)) ** 2).sum(axis=1).argmin())
     edges = rng.integers(0, n, (n, DEGREE))
-    for _ in range(2):
-        for block in np.array_split(rng.permutation(n), max(1, n // STEP)):
-            found, _ = walk(points, edges, entry, points[block], BEAM)
-            edges[block] = pruned(points, block, np.concatenate([found, edges[block]], axis=1))
-            ends, starts = edges[block].ravel(), np.repeat(block, DEGREE)
-            starts, ends = starts[ends >= 0], ends[ends >= 0]
-            order = np.argsort(ends, kind="stable")
-            targets, first, sizes = np.unique(ends[order], return_index=True, return_counts=True)
-            back = np.full((len(targets), int(sizes.max(initial=1))), -1)
-            back[np.repeat(np.arange(len(targets)), sizes), np.arange(len(order)) - np.repeat(first, sizes)] = starts[order]
-            for at in range(0, len(targets), STEP):
-                own = targets[at:at + STEP]
-                edges[own] = pruned(points, own, np.concatenate([edges[own], back[at:at + STEP]], axis=1))
+    squares = (points ** 2).sum(axis=1)
+    between = np.maximum(squares[:, None] + squares - 2 * points @ points.T, 0)  # a shard is small enough for all pairs
+    for _ in range(PASSES):
+        for block in np.array_split(rng.permutation(n), -(-n // STEP)):
+            found, _ = walk(edges, entry, len(block), BEAM, lambda rows, near, own=block: between[own[rows][:, None], near])
+            edges[block] = pruned(between, block, np.concatenate([found, edges[block]], axis=1))
+        ends, starts = edges.ravel(), np.repeat(np.arange(n), DEGREE)
+        starts, ends = starts[ends >= 0], ends[ends >= 0]
+        order = np.argsort(ends, kind="stable")
+        place = np.arange(len(order)) - np.searchsorted(ends[order], ends[order])
+        back = np.full((n, 2 * DEGREE), -1)
+        back[ends[order], place % (2 * DEGREE)] = starts[order]
+        for block in np.array_split(np.arange(n), -(-n // STEP)):
+            edges[block] = pruned(between, block, np.concatenate([edges[block], back[block]], axis=1))
     return edges, entry
 
 
@@ -112,7 +119,8 @@ def search(depth: int):
             own = wanted[at:at + STEP]
             # any scale of a query has the same order of inner products; this one lies among the points
             scaled = own * (np.sqrt(squares.max()) / np.linalg.norm(own, axis=1))[:, None]
-            found, _ = walk(points, edges, entry, np.c_[scaled, np.zeros(len(own))], max(BEAM, 2 * depth))
+            asked = np.c_[scaled, np.zeros(len(own))]
+            found, _ = walk(edges, entry, len(own), max(BEAM, 2 * depth), lambda rows, near, a=asked: distances(a[rows], points[near]))
             scores = np.where(found >= 0, np.einsum("nd,nmd->nm", own, vectors[found]), -np.inf)
             order = np.argsort(-scores, axis=1, kind="stable")[:, :depth]
             rows, ranks = np.nonzero(np.take_along_axis(scores, order, 1) > -np.inf)
