@@ -7,10 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.llm import bytepairs, fertility, language, lines, neighbours, packing, simhash, surrogates, toxicity
+from turnstile.llm import bytepairs, fertility, language, lines, neighbours, packing, simhash, suffixes, surrogates, toxicity
 from turnstile.llm.shared import table
 
 
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document how many bytes lie in 200-byte strings that occur elsewhere too, and the hash of the rest."""
+    kept = suffixes.without_repeats(table(spark, source_dir, "documents"), length=200)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document its number of lines, how many an earlier document already holds, and the hash of the rest."""
     docs = table(spark, source_dir, "documents").select("doc_id", "text", lines.line_count("text").alias("n_lines"))

@@ -131,7 +131,7 @@ def forward(model: Model, found: dict[tuple[int, int], np.ndarray], count: int,
     return sums
 
 
-def by_length(words: list[str], most: int = 20_000) -> Iterator[np.ndarray]:
+def by_length(words: list[str], most: int = 5_000) -> Iterator[np.ndarray]:
     """Positions of words that share a length, in blocks."""
     sizes = np.array([len(w) for w in words])
     for size in np.unique(sizes):

@@ -16,6 +16,10 @@ from turnstile.session import checkpoint_dir
 ASCII_SPACE = " \t\n\x0b\x0c\r"
 
 
+#: Rows that Spark hands to a Python worker at once: texts are long, and a worker holds several copies of a batch.
+BATCH_ROWS = 1000
+
+
 def frozen(df: DataFrame) -> DataFrame:
     """Write rows to the shared checkpoint folder and go on from there, so a lost executor costs no recomputation."""
     checkpoint_dir(df.sparkSession)
@@ -23,7 +27,7 @@ def frozen(df: DataFrame) -> DataFrame:
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """A table of the source folder, in a session whose Python workers can import this package.
+    """A table of the source folder, in a session set up for texts, whose Python workers can import this package.
 
     Workers on other machines need the package installed or shipped with the job; those on this machine find it
     where the session's own process did.
@@ -32,6 +36,7 @@ def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     paths = spark.sparkContext.environment.get("PYTHONPATH", "").split(os.pathsep)
     if root not in paths:
         spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join([root, *filter(None, paths)])
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
