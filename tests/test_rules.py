@@ -4,13 +4,20 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from turnstile.functions.ranking import band_score, exact_quantile, global_rank, ntile_from_rank
 from turnstile.functions.text import canonical_channel, standardize_city
 from turnstile.operators.cleaning import impute_revenue
-from turnstile.operators.inventory import fill_to_capacity
+from turnstile.operators.analyses import game_performance
+from turnstile.operators.inventory import fill_to_capacity, sequence_ids
+from turnstile.operators.profiles import upsert_fans
 from turnstile.operators.summaries import add_engagement
+from turnstile.plans.incremental import refresh_segments
+from turnstile.sources.readers import Tables
+from turnstile.sources.schemas import FANS
 
 
 def test_band_scores_seven_buyers(spark):
@@ -79,3 +86,36 @@ def test_fill_to_capacity_keeps_prefix(spark):
         [("T1", "G1", "Single Game", 4, day), ("T2", "G1", "Single Game", 5, day), ("T3", "G1", "Group", 1, day)],
         "transaction_id string, game_id string, ticket_type string, quantity long, purchase_date date")
     assert [r["transaction_id"] for r in fill_to_capacity(games, sales).collect()] == ["T1"]
+
+
+def test_imputed_half_cents_round_up(spark):
+    # The middle price is 44.675, so three tickets cost 134.025.
+    rows = [("T1", "G1", "Single Game", "Lower", 1, "44.67"), ("T2", "G1", "Single Game", "Lower", 1, "44.68"),
+            ("T3", "G1", "Single Game", "Lower", 3, None)]
+    df = spark.createDataFrame(rows, "transaction_id string, game_id string, ticket_type string, seat_section string, "
+                                     "quantity long, ticket_revenue string")
+    df = df.withColumn("ticket_revenue", F.col("ticket_revenue").cast("decimal(18,2)"))
+    got = {r["transaction_id"]: str(r["ticket_revenue"]) for r in impute_revenue(df).collect()}
+    assert got["T3"] == "134.03"
+
+
+def test_game_percentages_round_half_up(spark):
+    row = ("G1", dt.date(2031, 10, 1), "Opponent", "Value", "Monday", "Regular Season", 7565, 5000, 2435, 0.7565, 0.2345, 10.0, 75650.0)
+    summary = spark.createDataFrame([row], "game_id string, game_date date, opponent string, opponent_tier string, weekday string, "
+                                           "game_type string, tickets_sold long, tickets_scanned long, unsold_seats long, "
+                                           "sell_through double, no_show_rate double, avg_ticket_price double, ticket_revenue double")
+    got = game_performance(summary).first()
+    assert (got["sell_through_pct"], got["no_show_pct"]) == (75.7, 23.5)
+
+
+def test_sequence_ids_longer_than_the_width_stay_whole(spark):
+    df = spark.createDataFrame([(f"T{i:02d}",) for i in range(12)], "transaction_id string")
+    ids = [r["seq_id"] for r in sequence_ids(df, order=("transaction_id",), width=1).orderBy("seq").collect()]
+    assert ids == [f"S{i}" for i in range(1, 13)]
+
+
+def test_lost_history_is_an_error(spark, scratch_dir):
+    with pytest.raises(AnalysisException):
+        upsert_fans(spark, spark.createDataFrame([], FANS), scratch_dir, 3)
+    with pytest.raises(AnalysisException):
+        refresh_segments(spark, Tables({"fans": spark.createDataFrame([], FANS)}), scratch_dir, 3)

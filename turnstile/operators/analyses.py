@@ -72,8 +72,8 @@ def game_performance(summary: DataFrame) -> DataFrame:
     out = summary.select(
         "game_id", "game_date", "opponent", "opponent_tier", "weekday", "game_type", "tickets_sold",
         "tickets_scanned", "unsold_seats",
-        round_half_up(F.lit(100.0) * F.col("sell_through"), 1).alias("sell_through_pct"),
-        round_half_up(F.lit(100.0) * F.col("no_show_rate"), 1).alias("no_show_pct"),
+        round_ratio(scaled_units("sell_through", 4), F.lit(100), 1).alias("sell_through_pct"),
+        round_ratio(scaled_units("no_show_rate", 4), F.lit(100), 1).alias("no_show_pct"),
         "avg_ticket_price", "ticket_revenue",
         F.rank().over(Window.orderBy(F.col("ticket_revenue").desc())).cast("long").alias("revenue_rank"),
         round_ratio(gap, F.count(F.lit(1)).over(everyone) * F.lit(100), 1).alias("sell_through_vs_avg_pts"),
@@ -293,8 +293,8 @@ GAME_PERFORMANCE_CTES = f"""
 , gs AS ({_GAME_SUMMARY}),
 gp AS (
     SELECT game_id, game_date, opponent, opponent_tier, weekday, day_type, game_type, tickets_sold, tickets_scanned,
-           unsold_seats, {_r('100.0 * sell_through', 1)} AS sell_through_pct,
-           {_r('100.0 * no_show_rate', 1)} AS no_show_pct, avg_ticket_price, ticket_revenue
+           unsold_seats, {sql_round_ratio('CAST(round(sell_through * 10000) AS BIGINT)', '100', 1)} AS sell_through_pct,
+           {sql_round_ratio('CAST(round(no_show_rate * 10000) AS BIGINT)', '100', 1)} AS no_show_pct, avg_ticket_price, ticket_revenue
     FROM gs
 )
 """
@@ -334,8 +334,8 @@ REFERENCE_SQL = {
     "game_performance": f"""
 , gs AS ({_GAME_SUMMARY})
         SELECT game_id, game_date, opponent, opponent_tier, weekday, game_type, tickets_sold, tickets_scanned,
-               unsold_seats, {_r('100.0 * sell_through', 1)} AS sell_through_pct,
-               {_r('100.0 * no_show_rate', 1)} AS no_show_pct, avg_ticket_price, ticket_revenue,
+               unsold_seats, {sql_round_ratio('CAST(round(sell_through * 10000) AS BIGINT)', '100', 1)} AS sell_through_pct,
+               {sql_round_ratio('CAST(round(no_show_rate * 10000) AS BIGINT)', '100', 1)} AS no_show_pct, avg_ticket_price, ticket_revenue,
                CAST(rank() OVER (ORDER BY ticket_revenue DESC) AS BIGINT) AS revenue_rank,
                {sql_round_ratio('(count(*) OVER () * CAST(round(sell_through * 10000) AS BIGINT) - sum(CAST(round(sell_through * 10000) AS BIGINT)) OVER ())', '(count(*) OVER () * 100)', 1)}
                    AS sell_through_vs_avg_pts

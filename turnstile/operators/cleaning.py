@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from turnstile.functions.numeric import MONEY, round_half_up
+from turnstile.functions.numeric import MONEY, round_ratio, scaled_units
 from turnstile.functions.ranking import exact_quantile
 from turnstile.functions.text import blank_to_null, canonical_channel, standardize_city
 from turnstile.config import WEEKEND_DAYS
@@ -123,9 +123,10 @@ def imputed_revenue(sales: DataFrame) -> DataFrame:
     missing = sales.where(F.col("ticket_revenue").isNull()).select("transaction_id", "quantity", *_LEVEL1)
     filled = missing.join(by_group, list(_LEVEL1), "left").join(by_section, "seat_section", "left")
     unit = F.coalesce(F.col("__m1"), F.col("__m2"))
-    return filled.select(
-        "transaction_id", round_half_up(F.col("quantity").cast("double") * unit, 2).alias("ticket_revenue")
-    )
+    # Prices are quotients of cents and small quantities, so a product within 1e-7 of half a cent is exactly half a
+    # cent; counting in whole 1e-7 units before rounding keeps the error of the doubles out.
+    revenue = scaled_units(F.col("quantity").cast("double") * unit, 7)
+    return filled.select("transaction_id", round_ratio(revenue, F.lit(10**7), 2).alias("ticket_revenue"))
 
 
 def impute_revenue(sales: DataFrame) -> DataFrame:

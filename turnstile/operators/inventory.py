@@ -115,10 +115,10 @@ def scan_totals(games: DataFrame, attendance: DataFrame) -> DataFrame:
 
 def sequence_ids(sales: DataFrame, order: tuple[str, ...] = ("purchase_date", "game_id", "fan_id", "transaction_id"),
                  prefix: str = "S", width: int = 10) -> DataFrame:
-    """Gap-free sequence numbers in the given order, and zero-padded ids, without a single-task sort."""
+    """Gap-free sequence numbers in the given order, and ids padded to ``width`` digits; longer numbers stay whole."""
     ranked = global_rank(sales.select(*order), [F.col(c) for c in order], name="seq")
     return ranked.select(
-        "transaction_id", "seq", F.concat(F.lit(prefix), F.lpad(F.col("seq").cast("string"), width, "0")).alias("seq_id")
+        "transaction_id", "seq", F.format_string(f"{prefix}%0{width}d", "seq").alias("seq_id")
     )
 
 

@@ -6,7 +6,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from turnstile.functions.text import standardize_city
 from turnstile.operators.cleaning import keep_first
@@ -24,13 +23,11 @@ def upsert_fans(spark: SparkSession, updates: DataFrame, table: str, version: in
 
     The merge keeps, per fan, the record with the latest updated_at among the stored row and the updates, so
     replaying the same records (in any order or batching) leaves the table unchanged. Each version is written to
-    its own folder, so readers of the previous version are never disturbed.
+    its own folder, so readers of the previous version are never disturbed. Version 0 starts the table; a later one
+    raises if its predecessor cannot be read.
     """
     previous = os.path.join(table, f"version={version - 1}")
-    try:
-        current = spark.read.schema(FANS).parquet(previous) if version > 0 else spark.createDataFrame([], FANS)
-    except AnalysisException:
-        current = spark.createDataFrame([], FANS)
+    current = spark.read.schema(FANS).parquet(previous) if version > 0 else spark.createDataFrame([], FANS)
     merged = latest_profiles(current.unionByName(updates.select(*FANS.fieldNames())))
     target = os.path.join(table, f"version={version}")
     merged.write.mode("overwrite").parquet(target)

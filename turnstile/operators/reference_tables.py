@@ -7,7 +7,7 @@ tables as CTEs: clean_fans, clean_games, clean_sales and clean_attendance.
 
 from __future__ import annotations
 
-from turnstile.functions.numeric import sql_round
+from turnstile.functions.numeric import sql_round_ratio
 
 # Unicode white space, as matched by the cleaning rules.
 WS = r"[\s\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{000B}]"
@@ -80,7 +80,7 @@ median_group AS (
 ),
 median_section AS (SELECT seat_section, {sql_median('unit')} AS m2 FROM priced GROUP BY ALL),
 imputed AS (
-    SELECT v.transaction_id, {sql_round('v.quantity * coalesce(g.m1, s.m2)', 2)} AS ticket_revenue
+    SELECT v.transaction_id, {sql_round_ratio('CAST(round(v.quantity * coalesce(g.m1, s.m2) * 10000000) AS BIGINT)', '10000000', 2)} AS ticket_revenue
     FROM valid_sales v
     LEFT JOIN median_group g USING (game_id, seat_section, ticket_type)
     LEFT JOIN median_section s USING (seat_section)
