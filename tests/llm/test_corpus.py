@@ -179,7 +179,8 @@ def test_toxicity_held_out(spark):
         if i % 4 == 0:
             own[rng.randrange(30)] = rng.choice(["zorgling", "frumpkin"])
         rows.append((i, " ".join(own), int(i % 4 == 0)))
-    model = toxicity.fit(spark.createDataFrame(rows[:300], "doc_id long, text string, toxic int"))
+    learned = spark.createDataFrame([*rows[:300], (800, None, 1), (801, "zorgling", None)], "doc_id long, text string, toxic int")
+    model = toxicity.fit(learned.drop("toxic"), learned.drop("text"))
     tests = spark.createDataFrame([*rows[300:], (900, None, 0), (901, "", 0)], "doc_id long, text string, toxic int")
     scored = tests.withColumn("score", toxicity.toxicity(model)("text")).collect()
     assert all((r.score >= 0.3) == bool(r.toxic) and 0 <= r.score <= 1 for r in scored)

@@ -65,8 +65,7 @@ def private_data(spark: SparkSession, source_dir: str) -> DataFrame:
 def toxic_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document the probability that it is toxic; a quarter of the documents is held out from learning."""
     docs = table(spark, source_dir, "documents").select("doc_id", "text", held_out("doc_id").alias("held_out"))
-    labels = table(spark, source_dir, "labels").select(F.col("doc_id").alias("labelled"), "toxic").where("toxic IS NOT NULL")
-    model = toxicity.fit(docs.where(~F.col("held_out")).join(labels, F.col("doc_id") == F.col("labelled")))
+    model = toxicity.fit(docs.where(~F.col("held_out")), table(spark, source_dir, "labels"))
     scored = docs.select("doc_id", "held_out", toxicity.toxicity(model)("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 

@@ -15,10 +15,10 @@ from dataclasses import dataclass
 import ahocorasick
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from turnstile.llm.shared import bounded_sample, frozen
+from turnstile.llm.shared import frozen
 
 #: Words that open a context, in English, German, French and Spanish.
 TARGETS = frozenset("you your you're u du dich dir ihr euch sie tu te toi vous tú ti usted ustedes vosotros".split())
@@ -115,17 +115,32 @@ def marks(text: str | None) -> list[str]:
     return sorted(words | {w[:n] + "*" for w in words for n in BEGINNINGS if len(w) > n})
 
 
-def fit(docs: DataFrame, per_label: int = 5000, least: float = 0.01, times: float = 30.0) -> Model:
-    """Learn from (text, toxic) rows; of each label, the ``per_label`` rows with the smallest text hash, copies once.
+def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> tuple[DataFrame, dict[int, int]]:
+    """Distinct (text, toxic) rows and the number of labelled documents of each label.
 
-    An insult is a word, or a beginning, that a share of at least ``least`` of the toxic texts holds (and five of
-    them), ``times`` as often as the others. Rows without text or label are passed over.
+    Only ids and text hashes meet the labels; of each label, the ``per_label`` texts with the smallest hash are read.
     """
-    known = docs.where("text IS NOT NULL AND toxic IN (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"))
-    shares = dict(known.groupBy("toxic").count().collect())
+    hashed = docs.where("text IS NOT NULL").select("doc_id", F.xxhash64("text").alias("hash"))
+    known = labels.where("toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    counted = frozen(hashed.join(known, "doc_id").groupBy("toxic", "hash").count())
+    shares = {r.toxic: r.n for r in counted.groupBy("toxic").agg(F.sum("count").alias("n")).collect()}
+    rank = F.row_number().over(Window.partitionBy("toxic").orderBy("hash"))
+    chosen = counted.select("toxic", "hash", rank.alias("rank")).where(F.col("rank") <= per_label).select("toxic", "hash")
+    # At most ``per_label`` rows for each of the two labels.
+    texts = docs.select("text", F.xxhash64("text").alias("hash")).join(F.broadcast(chosen), "hash")
+    return frozen(texts.groupBy("toxic", "hash").agg(F.first("text").alias("text"))), shares
+
+
+def fit(docs: DataFrame, labels: DataFrame, per_label: int = 5000, least: float = 0.01, times: float = 30.0) -> Model:
+    """Learn from the texts of (doc_id, text) rows whose (doc_id, toxic) row in ``labels`` holds 0 or 1.
+
+    Of each label, the ``per_label`` texts with the smallest hash are learned from, copies once. An insult is a word,
+    or a beginning, that a share of at least ``least`` of the toxic texts holds (and five of them), ``times`` as often
+    as the others. Rows without text or label are passed over.
+    """
+    sample, shares = labelled_sample(docs, labels, per_label)
     if len(shares) < 2:
         return Model({}, np.zeros(len(CONTEXTS)), 6.0 if shares.get(1) else -6.0)
-    sample = frozen(bounded_sample(known, "toxic", per_label))
     sizes = dict(sample.groupBy("toxic").count().collect())
 
     @F.pandas_udf("array<string>")
