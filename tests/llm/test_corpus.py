@@ -115,6 +115,15 @@ def test_byte_pairs_equal_the_plain_encoder(docs, empty):
     assert bytepairs.encode(empty, path).count() == 0
 
 
+def test_words_keep_the_pre_tokens():
+    rng = random.Random(1)
+    pieces = ["a", " ", "\n", "'", "s", "1", "\t", " ", "é", "_", ".", "\x1c", "\x85", "\u3000", "'s", "  ", "x" * 50]
+    for _ in range(20_000):
+        text = "".join(rng.choices(pieces, k=rng.randrange(13)))
+        split = bytepairs.pre_tokens().findall
+        assert [token for word in bytepairs.words_of(text) for token in split(word)] == split(text)
+
+
 def test_neighbours_recall_and_ties(spark):
     from pyspark.sql import functions as F
 

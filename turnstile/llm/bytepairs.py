@@ -1,7 +1,9 @@
 """Byte-level BPE encoding and decoding in which every distinct word is encoded once.
 
-Documents are read in chunks. A chunk numbers its distinct pre-tokens, and sends each of them once, packed with the
-others of the same hash bucket, to the task that encodes that bucket for all chunks. The ids come back to the chunk,
+A word is what stands between two spaces, with the space before it: one or a few whole pre-tokens, as the split
+pattern always parts a text before a space and what follows it. Documents are read in chunks. A chunk numbers its
+distinct words, and sends each of them once, packed with the others of the same hash bucket, to the task that splits
+and encodes that bucket for all chunks. The ids come back to the chunk,
 where the numbers that stand at each position of a text are replaced by ids. Only packed numbers, words and ids
 travel, no texts and no row for each position. Decoding looks ids up in the table of token bytes.
 
@@ -29,6 +31,8 @@ from pyspark.sql import functions as F
 CHUNK_BITS = 13
 #: Distinct words whose ids a task remembers.
 REMEMBERED = 500_000
+#: Longest word that travels whole; longer ones, as in languages without spaces, go as single pre-tokens.
+LONGEST = 48
 #: Unicode white space.
 SPACE = " \t-\r\x85\xa0  -     　"
 
@@ -44,6 +48,20 @@ def pre_tokens() -> re.Pattern:
     return re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?{letter}+| ?{number}+| ?{other}+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 
 
+def words_of(text: str) -> list[str]:
+    """Words that together are the text; the pre-tokens of each are also those of the text."""
+    first, *rest = text.split(" ")
+    words = [first]
+    for part in rest:
+        if part and not part[0].isspace():
+            words.append(" " + part)
+        else:  # the space belongs to a run of white space that the word before it began
+            words[-1] += " " + part
+    if max(map(len, words)) > LONGEST:
+        words = [piece for word in words for piece in ([word] if len(word) <= LONGEST else pre_tokens().findall(word))]
+    return words
+
+
 @functools.cache
 def encoding(path: str):
     """Encoder of single words, the bytes of each token, and the ids of words already seen."""
@@ -78,8 +96,10 @@ def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, dict[str, in
                 rows = batch.slice(at, min(256, end - at))
                 packed = []
                 for text in rows["text"].to_pylist():
-                    found = pre_tokens().findall(text or "")
-                    numbers = np.array([words.setdefault(w, len(words)) for w in found], np.uint32)
+                    found = words_of(text or "")
+                    for word in dict.fromkeys(found):
+                        words.setdefault(word, len(words))
+                    numbers = np.fromiter(map(words.__getitem__, found), np.uint32, len(found))
                     packed.append(zlib.compress(numbers.tobytes(), 1))
                 yield current, None, rows["doc_id"], packed
     if current is not None:
@@ -130,7 +150,8 @@ def encoded(path: str):
                 for end in ends.tolist():
                     word = data[start:end]
                     if word not in known:
-                        known[word] = np.array(encoder.encode_ordinary(word.decode()), np.uint32).tobytes()
+                        parts = pre_tokens().findall(word.decode())
+                        known[word] = np.array([i for part in parts for i in encoder.encode_ordinary(part)], np.uint32).tobytes()
                     ids.append(known[word])
                     start = end
                 sizes = np.array([len(i) // 4 for i in ids], np.uint32).tobytes()
@@ -160,11 +181,13 @@ def packed_documents(buckets: int):
 def id_table(order: np.ndarray, answers: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each word number the start and count of its ids, and all ids."""
     starts, counts, flat, base = np.zeros(len(order), np.int64), np.zeros(len(order), np.int64), [], 0
+    dealt = np.argsort(order, kind="stable")
+    ends = np.cumsum(np.bincount(order, minlength=int(answers.bucket.max()) + 1))
     for bucket, data in zip(answers.bucket, map(zlib.decompress, answers.ids)):
         size = int.from_bytes(data[:4], "little")
         own = np.frombuffer(data, np.uint32, size, 4).astype(np.int64)
         ids = np.frombuffer(data, np.uint32, offset=4 + 4 * size)
-        numbers = np.flatnonzero(order == bucket)
+        numbers = dealt[ends[bucket - 1] if bucket else 0:ends[bucket]]
         if len(numbers) != size:
             raise ValueError("the documents fell into other chunks when they were read again")
         starts[numbers], counts[numbers] = base + np.cumsum(own) - own, own
@@ -204,7 +227,13 @@ def encode(docs: DataFrame, ranks_file: str) -> DataFrame:
 
 def decode(ids: bytes, ranks_file: str) -> bytes:
     """The bytes that token ids stand for, from the table of token bytes."""
-    return b"".join(encoding(ranks_file)[1][np.frombuffer(ids, "<u4")])
+    return b"".join(encoding(ranks_file)[1][np.frombuffer(ids, "<u4")].tolist())
+
+
+@functools.cache
+def decimals(size: int) -> np.ndarray:
+    """The decimal digits of every id below ``size``."""
+    return np.array([b"%d" % i for i in range(size)], object)
 
 
 def digests(ranks_file: str):
@@ -214,7 +243,7 @@ def digests(ranks_file: str):
     def run(column: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([(
             len(ids) // 4,
-            hashlib.sha256(" ".join(map(str, np.frombuffer(ids, "<u4").tolist())).encode()).hexdigest(),
+            hashlib.sha256(b" ".join(decimals(len(encoding(ranks_file)[1]))[np.frombuffer(ids, "<u4")].tolist())).hexdigest(),
             hashlib.sha256(decode(ids, ranks_file)).hexdigest(),
         ) for ids in column], columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
