@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 #: Rows of a chunk, as a power of two.
 CHUNK_BITS = 13
 #: Distinct words whose ids a task remembers.
-REMEMBERED = 500_000
+REMEMBERED = 100_000
 #: Longest word that travels whole; longer ones, as in languages without spaces, go as single pre-tokens.
 LONGEST = 48
 #: Unicode white space.
@@ -64,7 +64,7 @@ def words_of(text: str) -> list[str]:
 
 @functools.cache
 def encoding(path: str):
-    """Encoder of single words, the bytes of each token, and the ids of words already seen."""
+    """Encoder of single pre-tokens, and the bytes of each token."""
     import tiktoken
 
     with open(path, "rb") as lines:
@@ -72,7 +72,7 @@ def encoding(path: str):
     table = np.empty(max(ranks.values()) + 1, object)
     for token, rank in ranks.items():
         table[rank] = token
-    return tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={}), table, {}
+    return tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={}), table
 
 
 def chunked(docs: DataFrame) -> DataFrame:
@@ -138,7 +138,7 @@ def encoded(path: str):
     """Answers each packed list of words with their ids: how many each word has, then all of them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, _, known = encoding(path)
+        encoder, known = encoding(path)[0], {}
         for batch in batches:
             answers = []
             for data in map(zlib.decompress, batch["data"].to_pylist()):
