@@ -121,10 +121,13 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     """(doc_id, spans): per document the maximal byte runs covered by a window that starts anywhere else as well."""
     known = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
     anchors = known.mapInPandas(anchored(length), "doc_id long, anchor long, block long, first long, last long")
-    counted = anchors.groupBy("anchor", "block").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "first")).alias("one"))
-    kinds = frozen(counted.groupBy("anchor").agg(F.sum("copies").alias("all"), F.count(F.lit(1)).alias("kinds")).where(F.col("all") > 1))
-    state = frozen(counted.join(kinds, "anchor").select("anchor", "block", "copies", "kinds", "one"))
-    marked = anchors.join(state, ["anchor", "block"])
+    # Most anchors are unique; only their hashes are counted, and only the blocks of the others are kept.
+    shared = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+    held = frozen(anchors.join(shared, "anchor"))
+    counted = held.groupBy("anchor", "block").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "first")).alias("one"))
+    state = frozen(counted)
+    kinds = state.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"))
+    marked = held.join(state.join(kinds, "anchor"), ["anchor", "block"])
     done = F.col("copies") > 1
     open_ = (F.col("kinds") > 1) & (~done | (F.struct("doc_id", "first") == F.col("one")))
     span = F.struct("first", "last")
