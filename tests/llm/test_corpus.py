@@ -106,7 +106,7 @@ def test_windows_hold_every_token_once(docs, empty):
 
 def test_byte_pairs_equal_the_plain_encoder(docs, empty):
     path = vocabulary("byte_bpe_50k.tiktoken")
-    encoder = bytepairs.encoding(path)[0]
+    encoder = bytepairs.encoding(path)
     found = {r.doc_id: bytes(r.ids) for r in bytepairs.encode(docs, path).collect()}
     for doc_id, text, _, _ in ROWS:
         expected = [i for word in bytepairs.pre_tokens().findall(text or "") for i in encoder.encode_ordinary(word)]

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Rows of a chunk, as a power of two.
-CHUNK_BITS = 13
+CHUNK_BITS = 12
 #: Distinct words whose ids a task remembers.
 REMEMBERED = 100_000
 #: Longest word that travels whole; longer ones, as in languages without spaces, go as single pre-tokens.
@@ -62,17 +62,23 @@ def words_of(text: str) -> list[str]:
     return words
 
 
+@functools.cache
+def token_bytes(path: str) -> np.ndarray:
+    """The bytes of each token id."""
+    with open(path, "rb") as lines:
+        ranks = {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, lines)}
+    table = np.empty(max(ranks) + 1, object)
+    table[list(ranks)] = list(ranks.values())
+    return table
+
+
 @functools.cache
 def encoding(path: str):
-    """Encoder of single pre-tokens, and the bytes of each token."""
+    """Encoder of single pre-tokens."""
     import tiktoken
 
-    with open(path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    table = np.empty(max(ranks.values()) + 1, object)
-    for token, rank in ranks.items():
-        table[rank] = token
-    return tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={}), table
+    ranks = {token: rank for rank, token in enumerate(token_bytes(path)) if token is not None}
+    return tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
 
 
 def chunked(docs: DataFrame) -> DataFrame:
@@ -138,7 +144,7 @@ def encoded(path: str):
     """Answers each packed list of words with their ids: how many each word has, then all of them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, known = encoding(path)[0], {}
+        encoder, known = encoding(path), {}
         for batch in batches:
             answers = []
             for data in map(zlib.decompress, batch["data"].to_pylist()):
@@ -227,7 +233,7 @@ def encode(docs: DataFrame, ranks_file: str) -> DataFrame:
 
 def decode(ids: bytes, ranks_file: str) -> bytes:
     """The bytes that token ids stand for, from the table of token bytes."""
-    return b"".join(encoding(ranks_file)[1][np.frombuffer(ids, "<u4")].tolist())
+    return b"".join(token_bytes(ranks_file)[np.frombuffer(ids, "<u4")].tolist())
 
 
 @functools.cache
@@ -243,7 +249,7 @@ def digests(ranks_file: str):
     def run(column: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([(
             len(ids) // 4,
-            hashlib.sha256(b" ".join(decimals(len(encoding(ranks_file)[1]))[np.frombuffer(ids, "<u4")].tolist())).hexdigest(),
+            hashlib.sha256(b" ".join(decimals(len(token_bytes(ranks_file)))[np.frombuffer(ids, "<u4")].tolist())).hexdigest(),
             hashlib.sha256(decode(ids, ranks_file)).hexdigest(),
         ) for ids in column], columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
