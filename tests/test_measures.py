@@ -7,10 +7,11 @@ from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
+from turnstile.operators.datasets import fan_cards
 from turnstile.operators.measures import SeasonModel, measure_table
 
 
-def _model(spark):
+def _model(spark, spend=80.0):
     day = dt.date(2031, 10, 3)
     games = spark.createDataFrame(
         [("G1", "Opp A", day, "Friday", "Weekend", "Regular Season", "Home", "Marquee", 10),
@@ -29,7 +30,7 @@ def _model(spark):
                                        "tickets_scanned long, scanned_flag long")
     empty = spark.createDataFrame([], "campaign_id string, campaign_name string, campaign_type string, channel string, "
                                       "target_segment string, cost double, conversions long, revenue_generated double")
-    segments = spark.createDataFrame([("F1", "Repeat Attendee", 3, 3, 2, 0, 1, 80.0, 60, 0, 0)],
+    segments = spark.createDataFrame([("F1", "Repeat Attendee", 3, 3, 2, 0, 1, spend, 60, 0, 0)],
                                      "fan_id string, segment string, r_score long, f_score long, m_score long, "
                                      "plan_candidate long, games_purchased long, total_spend double, "
                                      "engagement_score long, bought_first_half long, bought_second_half long")
@@ -71,3 +72,9 @@ def test_fan_slices_aggregate_per_fan_first(spark):
                          by=["segment"]).collect()
     assert [(r["segment"], r["tickets_sold"], r["unique_buyers"], r["ticket_revenue"], r["tickets_scanned"])
             for r in rows] == [("Repeat Attendee", 5, 1, 210.0, 1)]
+
+
+def test_spend_per_buyer_is_zero_without_spending_and_blank_without_buyers(spark):
+    assert fan_cards(_model(spark)).first()["avg_spend_per_buyer"] == 80.0
+    assert fan_cards(_model(spark, spend=0.0)).first()["avg_spend_per_buyer"] == 0.0
+    assert fan_cards(_model(spark), cities=["Nowhere"]).first()["avg_spend_per_buyer"] is None

@@ -77,9 +77,11 @@ def fan_cards(model: SeasonModel, cities: Sequence[str] | None = None,
     # Buyers are counted among clean fans only, so the fan dimension is always applied.
     where = {"membership_status": None, **_where(city=cities, age_group=age_groups)}
     out = measure_table(model, ["unique_buyers", "avg_spend_per_fan", "high_value_fans", "at_risk_fans",
-                                "first_time_buyers"], where=where)
-    return out.select("unique_buyers", F.col("avg_spend_per_fan").alias("avg_spend_per_buyer"), "high_value_fans",
-                      "at_risk_fans", "first_time_buyers")
+                                "first_time_buyers", "avg_games_per_fan"], where=where)
+    # The measure is blank without spending; the card is blank only without buyers, who always have games.
+    spend = F.coalesce("avg_spend_per_fan", F.when(F.col("avg_games_per_fan").isNotNull(), F.lit(0.0)))
+    return out.select("unique_buyers", spend.alias("avg_spend_per_buyer"), "high_value_fans", "at_risk_fans",
+                      "first_time_buyers")
 
 
 def segment_profile(segments: DataFrame) -> DataFrame:
