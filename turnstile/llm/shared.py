@@ -20,10 +20,23 @@ ASCII_SPACE = " \t\n\x0b\x0c\r"
 BATCH_ROWS = 1000
 
 
+#: Spark's setting by which an action removes its shuffle files when it ends.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def frozen(df: DataFrame) -> DataFrame:
-    """Write rows to the shared checkpoint folder and go on from there, so a lost executor costs no recomputation."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write rows to the shared checkpoint folder and go on from there, so a lost executor costs no recomputation.
+
+    The shuffle files that led to the rows go at once; otherwise they would fill disks until the session ends.
+    """
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    before = spark.conf.get(CLEANUP, "false")
+    spark.conf.set(CLEANUP, "true")
+    try:
+        return df.select("*").checkpoint(eager=True)
+    finally:
+        spark.conf.set(CLEANUP, before)
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
