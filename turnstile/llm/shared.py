@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
@@ -24,21 +26,43 @@ BATCH_ROWS = 1000
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def frozen(df: DataFrame) -> DataFrame:
-    """Write rows to the shared checkpoint folder and go on from there, so a lost executor costs no recomputation.
-
-    The shuffle files that led to the rows go at once; otherwise they would fill disks until the session ends.
-    """
-    spark = df.sparkSession
-    checkpoint_dir(spark)
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Frames made in this block drop their shuffle files when their action ends, not when the session does."""
     before = spark.conf.get(CLEANUP, "false")
     spark.conf.set(CLEANUP, "true")
     try:
-        return df.select("*").checkpoint(eager=True)
+        yield
     finally:
         spark.conf.set(CLEANUP, before)
 
 
+def frozen(df: DataFrame) -> DataFrame:
+    """Write rows to the shared checkpoint folder and go on from there, so a lost executor costs no recomputation."""
+    checkpoint_dir(df.sparkSession)
+    with shuffles_removed(df.sparkSession):
+        return df.select("*").checkpoint(eager=True)
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[str]:
+    """A new folder inside the shared checkpoint folder, removed with its files when the block ends."""
+    folder = f"{checkpoint_dir(spark)}/scratch-{uuid.uuid4().hex}"
+    try:
+        yield folder
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Like ``frozen``, but as Parquet in a place of the caller's: smaller, and only the columns read later are loaded."""
+    spark = df.sparkSession
+    with shuffles_removed(spark):
+        df.select("*").write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """A table of the source folder, in a session set up for texts, whose Python workers can import this package.
 

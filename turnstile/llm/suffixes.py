@@ -17,9 +17,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
-from turnstile.llm.shared import frozen
+from turnstile.llm.shared import frozen, scratch, stored
 
 #: Length of anchors in bytes, a power of two.
 GRAM = 64
@@ -40,8 +40,8 @@ def hashed(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
     return grams, state[:count] * FACTORS[1] ^ state[length - size:length - size + count] * FACTORS[2]
 
 
-def blocks(data: bytes, length: int) -> pd.DataFrame | None:
-    """Blocks of windows: hash of the anchor, hash of the whole block, first and last window, place of the anchor."""
+def blocks(data: bytes, length: int) -> np.ndarray | None:
+    """Blocks of windows, one in each column: hash of the anchor, hash of the whole block, first and last window."""
     count, room = len(data) - length + 1, length - GRAM + 1
     if count < 1:
         return None
@@ -56,7 +56,7 @@ def blocks(data: bytes, length: int) -> pd.DataFrame | None:
     first = np.flatnonzero(np.r_[True, anchors[1:] != anchors[:-1]])
     last = np.r_[first[1:], count] - 1
     whole = (windows[first] * FACTORS[1] ^ windows[last] * FACTORS[0]) + (last - first).astype(np.uint64)
-    return pd.DataFrame({"anchor": mixed[anchors[first]].view(np.int64), "block": whole.view(np.int64), "first": first, "last": last, "at": anchors[first]})
+    return np.stack([mixed[anchors[first]].view(np.int64), whole.view(np.int64), first, last])
 
 
 def anchored(length: int):
@@ -64,36 +64,44 @@ def anchored(length: int):
         for batch in batches:
             for at in range(0, len(batch), 500):
                 rows = batch.iloc[at:at + 500]
-                found = [b.assign(doc_id=i) for i, text in zip(rows.doc_id, rows.text) if (b := blocks((text or "").encode(), length)) is not None]
+                found = [(i, b) for i, text in zip(rows.doc_id, rows.text) if (b := blocks(text.encode(), length)) is not None]
                 if found:
-                    yield pd.concat(found)[["doc_id", "anchor", "block", "first", "last"]]
+                    columns = np.concatenate([b for _, b in found], axis=1)
+                    owners = np.repeat([i for i, _ in found], [b.shape[1] for _, b in found])
+                    yield pd.DataFrame(dict(zip(["doc_id", "anchor", "block", "first", "last"], [owners, *columns])))
 
     return run
 
 
-SUFFIX = "doc_id long, start long, stop long, lead long, rest long"
+#: Suffixes that are handed on at once.
+AT_ONCE = 100_000
 
 
 def suffixes(length: int):
-    """For each document with blocks in question its unresolved windows, and as rows with ``stop`` the resolved ones."""
+    """The windows of each document from each ``first`` to its ``last``, with leading bytes and hash."""
+
+    def frame(held: list[np.ndarray]) -> pd.DataFrame:
+        return pd.DataFrame(dict(zip(["doc_id", "start", "lead", "rest"], np.concatenate(held, axis=1))))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, size = [], 0
         for batch in batches:
-            for doc_id, text, open_, done in zip(batch.doc_id, batch.text, batch.open, batch.done):
+            for doc_id, text, first, last in zip(batch.doc_id, batch.text, batch["first"], batch["last"]):
                 data = text.encode()
-                if len(done):
-                    spans = np.asarray([tuple(s.values()) if isinstance(s, dict) else tuple(s) for s in done], np.int64)
-                    yield pd.DataFrame({"doc_id": doc_id, "start": spans[:, 0], "stop": spans[:, 1] + length, "lead": 0, "rest": 0})
-                if len(open_):
-                    spans = [tuple(s.values()) if isinstance(s, dict) else tuple(s) for s in open_]
-                    places = np.concatenate([np.arange(a, b + 1) for a, b in spans])
-                    windows = hashed(data, length)[1][places]
-                    raw = np.frombuffer(data, np.uint8)
-                    lead = np.zeros(len(places), np.uint64)
-                    for i in range(8):
-                        lead = lead << np.uint64(8) | raw[places + i].astype(np.uint64)
-                    # shifted so that signed order is byte order
-                    yield pd.DataFrame({"doc_id": doc_id, "start": places, "stop": -1, "lead": (lead ^ np.uint64(1 << 63)).view(np.int64), "rest": windows.view(np.int64)})
+                places = np.concatenate([np.arange(a, b + 1) for a, b in zip(first, last)])
+                windows = hashed(data, length)[1][places]
+                raw = np.frombuffer(data, np.uint8)
+                lead = np.zeros(len(places), np.uint64)
+                for i in range(8):
+                    lead = lead << np.uint64(8) | raw[places + i].astype(np.uint64)
+                # shifted so that signed order is byte order
+                held.append(np.stack([np.full(len(places), doc_id), places, (lead ^ np.uint64(1 << 63)).view(np.int64), windows.view(np.int64)]))
+                size += len(places)
+                if size >= AT_ONCE:
+                    yield frame(held)
+                    held, size = [], 0
+        if held:
+            yield frame(held)
 
     return run
 
@@ -117,54 +125,59 @@ def sorted_ranges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield held.assign(edge=True)
 
 
-def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
-    """(doc_id, spans): per document the maximal byte runs covered by a window that starts anywhere else as well."""
-    known = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
-    anchors = known.mapInPandas(anchored(length), "doc_id long, anchor long, block long, first long, last long")
-    # Most anchors are unique; only their hashes are counted, and only the blocks of the others are kept.
-    shared = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    held = frozen(anchors.join(shared, "anchor"))
-    counted = held.groupBy("anchor", "block").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "first")).alias("one"))
-    state = frozen(counted)
-    kinds = state.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"))
-    marked = held.join(state.join(kinds, "anchor"), ["anchor", "block"])
-    done = F.col("copies") > 1
-    open_ = (F.col("kinds") > 1) & (~done | (F.struct("doc_id", "first") == F.col("one")))
-    span = F.struct("first", "last")
-    asked = marked.groupBy("doc_id").agg(F.collect_list(F.when(open_, span)).alias("open"), F.collect_list(F.when(done, span)).alias("done"))
-    found = frozen(known.join(asked, "doc_id").mapInPandas(suffixes(length), SUFFIX))
-    order = ["lead", "rest", "doc_id", "start"]
-    marks = frozen(found.where("stop < 0").select(*order).repartitionByRange(*order).sortWithinPartitions(*order)
-                   .mapInPandas(sorted_ranges, "lead long, rest long, doc_id long, start long, twin boolean, edge boolean"))
-    edges = marks.where("edge").groupBy("lead", "rest").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    across = marks.where("edge AND NOT twin").join(edges, ["lead", "rest"])
-    starts = marks.where("twin").select("doc_id", "start").union(across.select("doc_id", "start"))
-    spans = starts.select("doc_id", "start", (F.col("start") + length).alias("stop")).union(found.where("stop >= 0").select("doc_id", "start", "stop"))
-    return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+@F.pandas_udf(ArrayType(LongType()))
+def runs(starts: pd.Series, stops: pd.Series) -> pd.Series:
+    """Start and end of each maximal run of overlapping or touching spans, one after the other."""
+    out = []
+    for start, stop in zip(starts, stops):
+        order = np.argsort(start, kind="stable")
+        start, reach = start[order], np.maximum.accumulate(stop[order])
+        apart = start[1:] > reach[:-1]
+        out.append(np.stack([start[np.r_[True, apart]], reach[np.r_[apart, True]]], axis=1).ravel())
+    return pd.Series(out)
 
 
-RESULT = StructType([StructField("n_bytes", LongType()), StructField("n_removed", LongType()), StructField("n_spans", LongType()), StructField("kept", BinaryType())])
+def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
+    """(doc_id, bounds): start and end of each maximal byte run covered by windows that start anywhere else as well."""
+    known = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
+    with scratch(docs.sparkSession) as folder:
+        anchors = stored(known.mapInPandas(anchored(length), "doc_id long, anchor long, block long, first long, last long"), f"{folder}/anchors")
+        # Most anchors are unique; only their hashes are counted, and only the blocks of the others are kept.
+        shared = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+        held = stored(anchors.join(shared, "anchor"), f"{folder}/held")
+        state = stored(held.groupBy("anchor", "block").agg(
+            F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "first")).alias("one")), f"{folder}/state")
+        kinds = state.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"))
+        done = F.col("copies") > 1
+        open_ = (F.col("kinds") > 1) & (~done | (F.struct("doc_id", "first") == F.col("one")))
+        marked = stored(held.join(state.join(kinds, "anchor"), ["anchor", "block"]).where(done | open_)
+                        .select("doc_id", "first", "last", done.alias("done"), open_.alias("open")), f"{folder}/marked")
+        asked = marked.where("open").groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+        found = stored(known.join(asked, "doc_id").select("doc_id", "text", "spans.first", "spans.last")
+                       .mapInPandas(suffixes(length), "doc_id long, start long, lead long, rest long"), f"{folder}/found")
+        order = ["lead", "rest", "doc_id", "start"]
+        marks = stored(found.select(*order).repartitionByRange(*order).sortWithinPartitions(*order)
+                       .mapInPandas(sorted_ranges, "lead long, rest long, doc_id long, start long, twin boolean, edge boolean"), f"{folder}/marks")
+        edges = marks.where("edge").groupBy("lead", "rest").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+        across = marks.where("edge AND NOT twin").join(edges, ["lead", "rest"])
+        starts = marks.where("twin").select("doc_id", "start").union(across.select("doc_id", "start"))
+        spans = (starts.select("doc_id", "start", (F.col("start") + length).alias("stop"))
+                 .union(marked.where("done").select("doc_id", "first", F.col("last") + length)))
+        listed = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+        return frozen(listed.select("doc_id", runs("spans.start", "spans.stop").alias("bounds")))
 
 
-def merged(spans: list) -> list[tuple[int, int]]:
-    """Maximal runs of overlapping or touching spans."""
-    runs: list[list[int]] = []
-    for start, stop in sorted((s["start"], s["stop"]) for s in spans):
-        if runs and start <= runs[-1][1]:
-            runs[-1][1] = max(runs[-1][1], stop)
-        else:
-            runs.append([start, stop])
-    return [(a, b) for a, b in runs]
+RESULT = StructType([StructField("n_bytes", LongType()), StructField("n_removed", LongType()), StructField("n_spans", LongType()), StructField("kept", BinaryType())])
 
 
 @F.pandas_udf(RESULT)
-def cut_out(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
-    """The bytes of a text outside its spans, with the numbers of bytes and runs removed."""
+def cut_out(texts: pd.Series, bounds: pd.Series) -> pd.DataFrame:
+    """The bytes of a text outside its runs, with the numbers of bytes and runs removed."""
     rows = []
-    for text, own in zip(texts, spans):
-        data, runs = (text or "").encode(), merged(own if own is not None else [])
-        ends, starts = [0, *(b for _, b in runs)], [*(a for a, _ in runs), len(data)]
-        rows.append((len(data), sum(b - a for a, b in runs), len(runs), b"".join(data[a:b] for a, b in zip(ends, starts))))
+    for text, own in zip(texts, bounds):
+        data, own = (text or "").encode(), own.tolist() if own is not None else []
+        kept = b"".join([data[a:b] for a, b in zip([0, *own[1::2]], [*own[::2], len(data)])])
+        rows.append((len(data), len(data) - len(kept), len(own) // 2, kept))
     return pd.DataFrame(rows, columns=RESULT.names)
 
 
@@ -176,4 +189,4 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     """
     spans = repeated_spans(docs, length).withColumnRenamed("doc_id", "__doc")
     joined = docs.select("doc_id", "text").join(spans, F.col("doc_id") == F.col("__doc"), "left")
-    return joined.select("doc_id", cut_out("text", "spans").alias("r")).select("doc_id", "r.*")
+    return joined.select("doc_id", cut_out("text", "bounds").alias("r")).select("doc_id", "r.*")
