@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from types import SimpleNamespace
 
-from turnstile.operators.findings import winback_opportunity
+from turnstile.operators.findings import active_segments, winback_opportunity
 from turnstile.operators.segments import fan_segments
 from turnstile.operators.summaries import season_half_flags
 
@@ -61,3 +61,12 @@ def test_empty_segments_give_zero_counts_and_null_means(spark):
     out = winback_opportunity(fan_segments(_season(spark, rows))).collect()[0]
     assert out["at_risk_fans"] == 0 and out["at_risk_spend"] == 0.0 and out["at_risk_avg_spend"] is None
     assert out["repeat_avg_spend"] is None and out["first_time_buyers"] == 1
+
+
+def test_active_segments_follow_exact_revenue(spark):
+    totals = spark.createDataFrame([("A", 100.0, 99.6), ("B", 100.0, 100.4), ("C", 0.0, 0.0)],
+                                   "segment string, total_revenue double, exact_revenue double")
+    conversions = spark.createDataFrame([("A", 0, 0.0), ("C", 3, 1.5)],
+                                        "segment string, conversions long, conversion_rate_pct double")
+    found = {tuple(r) for r in active_segments(totals, conversions).collect()}
+    assert found == {("revenue", "B", 100.0, 1), ("revenue", "A", 100.0, 2), ("conversions", "C", 3.0, 1)}

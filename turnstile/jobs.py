@@ -262,7 +262,7 @@ def lowest_games(spark: SparkSession, source_dir: str) -> DataFrame:
 def active_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     c = clean_tables(spark, source_dir)
     seg = _segments(c)
-    return FD.active_segments(A.segment_value(seg), A.conversion_by_segment(c.campaign_responses, seg))
+    return FD.active_segments(A.segment_totals(seg), A.conversion_by_segment(c.campaign_responses, seg))
 
 
 # ---- campaigns ----------------------------------------------------------------------------------------------

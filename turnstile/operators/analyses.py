@@ -105,6 +105,11 @@ def opponent_and_weekday(summary: DataFrame) -> DataFrame:
 
 def segment_value(segments: DataFrame) -> DataFrame:
     """Size, revenue share, spend, games, attendance, engagement and RFM per segment, revenue first."""
+    return segment_totals(segments).orderBy(F.col("exact_revenue").desc(), "segment").drop("exact_revenue")
+
+
+def segment_totals(segments: DataFrame) -> DataFrame:
+    """The rows of ``segment_value``, unordered, with the revenue before rounding as ``exact_revenue``."""
     per = segments.groupBy("segment").agg(
         F.count(F.lit(1)).alias("fans"),
         F.sum(_money("total_spend")).alias("__rev"),
@@ -116,7 +121,7 @@ def segment_value(segments: DataFrame) -> DataFrame:
         F.avg("rfm_score").alias("__rfm"),
     )
     total = F.sum("__rev").over(Window.partitionBy())
-    out = per.select(
+    return per.select(
         "segment", F.col("fans").cast("long"),
         round_money("__rev", 0).alias("total_revenue"),
         round_half_up(F.lit(100.0) * div(F.col("__rev"), total), 1).alias("pct_of_revenue"),
@@ -125,9 +130,8 @@ def segment_value(segments: DataFrame) -> DataFrame:
         pct("__scanned", "__purchased", 1).alias("attendance_rate_pct"),
         round_half_up("__eng", 0).alias("avg_engagement_score"),
         round_half_up("__rfm", 1).alias("avg_rfm_score"),
-        F.col("__rev").alias("__order"),
+        F.col("__rev").alias("exact_revenue"),
     )
-    return out.orderBy(F.col("__order").desc(), "segment").drop("__order")
 
 
 def repeat_and_retention(segments: DataFrame) -> DataFrame:

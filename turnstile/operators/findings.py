@@ -211,11 +211,14 @@ def lowest_games(performance: DataFrame, k: int = DEFAULT_RULES.lowest_game_coun
     )
 
 
-def active_segments(segment_val: DataFrame, segment_conv: DataFrame) -> DataFrame:
-    """Segments with revenue above 0 and segments with conversions above 0, in analysis order."""
+def active_segments(segment_totals: DataFrame, segment_conv: DataFrame) -> DataFrame:
+    """Segments with revenue above 0 and segments with conversions above 0, in analysis order.
+
+    Revenue is shown rounded, but segments are ordered by what they earned exactly.
+    """
     rev = _positioned(
-        segment_val.where(F.col("total_revenue") > 0),
-        [F.col("total_revenue").desc(), F.col("segment")],
+        segment_totals.where(F.col("total_revenue") > 0),
+        [F.col("exact_revenue").desc(), F.col("segment")],
     ).select(F.lit("revenue").alias("list"), "segment", F.col("total_revenue").cast("double").alias("value"),
              F.col("__pos").cast("long").alias("position"))
     conv = _positioned(
