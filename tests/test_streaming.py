@@ -57,3 +57,12 @@ def test_scans_wait_for_late_sales(spark, sf001, scratch_dir):
     want = {r["game_id"]: (r["n"], r["t"]) for r in scans.join(known, "transaction_id", "left_semi")
             .groupBy("game_id").agg(F.count(F.lit(1)).alias("n"), F.sum("tickets_scanned").alias("t")).collect()}
     assert got == want
+
+
+def test_daily_sales_count_the_first_arrival(spark, sf001, scratch_dir):
+    sale = read_table(spark, sf001, "ticket_sales").where("quantity > 0").limit(1).withColumn("quantity", F.lit(2).cast("int"))
+    later = sale.withColumn("quantity", F.lit(5).cast("int")).withColumn("ingested_at", F.expr("ingested_at + INTERVAL 1 DAY"))
+    source, table = os.path.join(scratch_dir, "resent"), os.path.join(scratch_dir, "resent_sales")
+    later.union(sale).coalesce(1).write.parquet(source)
+    feeds.ingest_sales(spark, source, table, os.path.join(scratch_dir, "resent_checkpoint"))
+    assert [(r.transactions, r.tickets) for r in feeds.daily_sales(feeds.clean_sales_table(spark, table)).collect()] == [(1, 2)]

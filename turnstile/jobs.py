@@ -498,8 +498,8 @@ def attendance_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def daily_sales_by_game(spark: SparkSession, source_dir: str) -> DataFrame:
     out = run_folder(spark, "daily_sales_by_game")
-    ST.daily_sales(spark, _feed(source_dir, "ticket_sales"), f"{out}/result", f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/result")
+    ST.ingest_sales(spark, _feed(source_dir, "ticket_sales"), f"{out}/sales", f"{out}/checkpoints/sales")
+    return ST.daily_sales(ST.clean_sales_table(spark, f"{out}/sales"))
 
 
 def hourly_gate_scans(spark: SparkSession, source_dir: str) -> DataFrame:

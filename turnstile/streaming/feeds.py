@@ -8,7 +8,7 @@ overwrite, so a batch replayed after a failure replaces its own output instead o
   dropped, zero or negative quantities go to quarantine, labels are normalised.
 * :func:`ingest_scans` admits a scan once its sale is in the clean sales table; scans whose sale is unknown wait in
   a pending set that is re-checked on every batch, so a late sale re-admits them.
-* :func:`daily_sales` and :func:`hourly_scans` are stateful streaming aggregations (complete output mode).
+* :func:`daily_sales` sums the ingested sales; :func:`hourly_scans` is a stateful streaming aggregation.
 """
 
 from __future__ import annotations
@@ -130,29 +130,17 @@ def scans_by_game(spark: SparkSession, table: str) -> DataFrame:
     )
 
 
-def daily_sales(spark: SparkSession, source: str, output: str, checkpoint: str,
-                max_files_per_trigger: int | None = None) -> None:
-    """Running transactions, tickets and revenue per game and purchase day from the raw sales feed.
+def daily_sales(sales: DataFrame) -> DataFrame:
+    """Transactions, tickets and revenue per game and purchase day of the ingested sales.
 
-    The first arrival of each transaction is kept by streaming deduplication state (re-sent copies never count
-    twice); arrivals count in their purchase day however late they land. The full result is rewritten each
-    trigger (complete mode); its size is games x sale days.
+    Ingestion stores the first arrival of each transaction once, so re-sent copies never count, and late arrivals
+    count in their purchase day.
     """
-    firsts = sales_stream(spark, source, max_files_per_trigger).dropDuplicates(["transaction_id"])
-    kept = firsts.where(~is_invalid_quantity(F.col("quantity")))
-    agg = kept.groupBy("game_id", "purchase_date").agg(
-        F.count(F.lit(1)).alias("transactions"), F.sum("quantity").alias("tickets"),
-        F.sum("ticket_revenue").alias("revenue"),
+    return sales.groupBy("game_id", "purchase_date").agg(
+        F.count(F.lit(1)).cast("long").alias("transactions"), F.sum("quantity").cast("long").alias("tickets"),
+        round_money(F.sum("ticket_revenue")).alias("revenue"),
     )
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.select(
-            "game_id", "purchase_date", F.col("transactions").cast("long"),
-            F.col("tickets").cast("long"), round_money("revenue").alias("revenue"),
-        ).write.mode("overwrite").parquet(output)
-
-    _run(agg, checkpoint, publish, output_mode="complete")
-
 
 def hourly_scans(spark: SparkSession, source: str, output: str, checkpoint: str,
                  max_files_per_trigger: int | None = None) -> None:
