@@ -163,6 +163,17 @@ def test_quality_rejects_symbols_and_repeats(spark):
     assert found[101].n_repeat_words == 150 and found[102].n_words == 0
 
 
+@pytest.mark.parametrize("changed", [0, 1])
+def test_quality_bands_ignore_how_often_a_text_is_copied(spark, changed):
+    rng = random.Random(5)
+    words = "the river runs past old houses where people gather every morning to trade bread fruit and news".split()
+    prose = [(i, " ".join(rng.choice(words) for _ in range(120)), "en") for i in range(30)]
+    often = " ".join(rng.choice([*words, "international", "government", "information", "development"]) for _ in range(120))
+    copies = [(100 + i, f"{often} {rng.choice(words)}" if changed else often, "en") for i in range(90)]
+    found = fertility.judged(spark.createDataFrame(prose + copies, "doc_id long, text string, lang string"), vocabulary("piece_bpe_32k.model")).collect()
+    assert all(r.kept for r in found)
+
+
 def test_surrogates_keep_format_and_distinctness():
     # Invented contact data and credentials, made up for this test.
     text = "Write to ann.b7@mail.example.com or ann.c7@mail.example.com, call +1 (212) 555-0147, pay 4111111111111111, password=ab12cd34ef"

@@ -1,8 +1,8 @@
 """Quality rules from how a public tokeniser cuts a text.
 
 Ordinary prose of a language takes a typical number of letters per token, few single bytes and a varied set of
-tokens. Shouted, garbled or listed text does not. Each language gets bands for these measures from all its documents:
-the median, and a multiple of the typical distance from it. Texts outside a band are rejected.
+tokens. Shouted, garbled or listed text does not. Each language gets bands for these measures from all its distinct
+texts: the median, and a multiple of the typical distance from it. Texts outside a band are rejected.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from turnstile.llm.shared import frozen
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\x0b\x0c\r"
 REMEMBERED = 300_000
+#: Least width of a band: a share of the median, and for single bytes a share of the tokens.
+LEAST_SHARE, LEAST_BYTES = 0.1, 0.02
 MEASURES = ["letters_per_token", "byte_share", "token_entropy"]
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 RESULT = StructType([*(StructField(c, LongType()) for c in COUNTS), *(StructField(m, DoubleType()) for m in MEASURES)])
@@ -93,18 +95,21 @@ def judged(docs: DataFrame, vocabulary_file: str, width: float = 5.0, least_word
 
     ``base_failed``: fewer than ``least_words`` words, or over ``most_repeated`` percent of them in repeated windows.
     The other texts are kept if letters per token and token entropy are no lower, and the share of single bytes no
-    higher, than ``width`` typical distances (1.48 times the median distance) from the median of their language.
+    higher, than ``width`` typical distances (1.48 times the median distance) from the median of their language. Copies
+    of a text count once for both, and a band is never narrower than ``LEAST_SHARE`` of the median (``LEAST_BYTES`` for
+    single bytes), so that near-copies of one text cannot shut out the rest of the language.
     Texts without a language form a group of their own. A null text has no words and so fails.
     """
-    rows = frozen(docs.select("doc_id", "lang", measures(vocabulary_file)("text").alias("m")).select("doc_id", "lang", "m.*"))
+    rows = frozen(docs.select("doc_id", "lang", F.xxhash64("text").alias("text_hash"), measures(vocabulary_file)("text").alias("m"))
+                  .select("doc_id", "lang", "text_hash", "m.*"))
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     rows = rows.withColumn("base_failed", failed)
-    fit = rows.where(~F.col("base_failed"))
+    fit = rows.where(~F.col("base_failed")).groupBy("lang", "text_hash").agg(*[F.first(m).alias(m) for m in MEASURES])
     middle = fit.groupBy(F.col("lang").alias("of")).agg(*[F.percentile_approx(m, 0.5, 10_000).alias(f"mid_{m}") for m in MEASURES])
     spread = fit.join(middle, fit["lang"].eqNullSafe(middle["of"])).groupBy("of").agg(
         *[F.first(f"mid_{m}").alias(f"mid_{m}") for m in MEASURES],
         *[(width * 1.4826 * F.percentile_approx(F.abs(F.col(m) - F.col(f"mid_{m}")), 0.5, 10_000)).alias(f"far_{m}") for m in MEASURES])
-    low = [F.col(m) >= F.col(f"mid_{m}") - F.col(f"far_{m}") for m in ("letters_per_token", "token_entropy")]
-    high = F.col("byte_share") <= F.col("mid_byte_share") + F.greatest("far_byte_share", F.lit(0.02))
+    low = [F.col(m) >= F.col(f"mid_{m}") - F.greatest(F.col(f"far_{m}"), LEAST_SHARE * F.col(f"mid_{m}")) for m in ("letters_per_token", "token_entropy")]
+    high = F.col("byte_share") <= F.col("mid_byte_share") + F.greatest("far_byte_share", F.lit(LEAST_BYTES))
     kept = ~F.col("base_failed") & F.coalesce(low[0] & low[1] & high, F.lit(False))
     return rows.join(spread, rows["lang"].eqNullSafe(spread["of"]), "left").select("doc_id", *COUNTS, "base_failed", kept.alias("kept"), *MEASURES)
