@@ -189,6 +189,22 @@ def test_surrogates_keep_format_and_distinctness():
     assert surrogates.replaced(None, b"k" * 32) == (None, []) and surrogates.replaced("plain words", b"k" * 32) == ("plain words", [])
 
 
+def test_secrets_are_replaced_whole():
+    # Invented credentials, made up for this test.
+    long = "".join(random.Random(6).choices("abcdefghijkmnopqrstuvwxyz0123456789-_.", k=6000))
+    for before, value, after in [
+        ("token=", long, " end"), ("password=", "Tr0ub4dor&3", " end"), ("password=", "p@ssword1", "\n"), ('{"password": "', "two words, 1 'quote'", '", "user": 1}'),
+        ("secret_key=", "ab12cd34ef", ""), ("aws_secret_access_key = ", "wJalr/XUtn+FEMI", " end"), ("dbPassword: '", "x1y2", "' end"), ("pwd=", "abc!def@mail.example.com", " end"),
+        ('{\\"api_key\\": \\"', "k3y-v4lue", '\\"}'), ("token: \"", "never-closed1", "\nend"),
+    ]:
+        new, kinds = surrogates.replaced(before + value + after, b"k" * 32)
+        assert kinds == ["secret"] and new.startswith(before) and new.endswith(after) and len(new) == len(before + value + after)
+        changed = new[len(before):len(new) - len(after)]
+        assert all(value[i:i + 6] != changed[i:i + 6] for i in range(max(1, len(value) - 5)))
+    for plain in ('{"token": "", "size": "large"}', "the tokenizer: reads every word", "token by token"):
+        assert surrogates.replaced(plain, b"k" * 32) == (plain, [])
+
+
 def test_toxicity_held_out(spark):
     # Invented words stand for insults.
     rng = random.Random(4)

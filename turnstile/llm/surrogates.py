@@ -32,12 +32,19 @@ TITLES = "Mr Mrs Ms Dr Prof Herr Frau Monsieur Madame Señor Señora".split()
 #: Letters that may stand for each other.
 CLASSES = ["aeiou", "bcdfghjklmnpqrstvwxyz", "0123456789", "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "áéíóú", "äöü", "àèù", "âêîôû"]
 HEX = ["0123456789", "abcdef"]
+#: Signs that may stand for each other in a secret.
+SIGNS = "!@#$%^*?~"
+#: Characters that are permuted as one number; a longer text takes several.
+BLOCK = 256
 
 NAME = "[^\\W\\d_]+"
 GIVEN_NAMES = "|".join(name for names in GIVEN.values() for name in names)
+#: A value in quotes ends at the closing one, any other at white space.
+SECRET = (r"(?i)(?:(?<![A-Za-z0-9])|(?=(?-i:[A-Z])))(?:password|passwd|pwd|secret|token|api[_-]?key)(?:[_-][\w-]*|(?-i:[A-Z][a-z])[\w-]*)?"
+          r"(?:\\?[\"'`])?[ \t]{0,3}[=:][ \t]{0,3}(?P<quote>\\?[\"'`])?(?P<value>(?(quote)(?:(?!(?P=quote))(?:\\.|[^\n]))+(?=(?P=quote))|(?![\"'`]{2})\S{6,}))")
 FINDERS = {
+    "secret": ("=:", re.compile(SECRET)),
     "email": ("@", re.compile(r"(?<![\w.+-])[\w+-][\w.+-]{0,63}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}\b")),
-    "secret": ("=:", re.compile(r"(?i)(?<![A-Za-z0-9])(?:password|passwd|pwd|secret|token|api[_-]?key)[ \t]{0,3}[=:][ \t]{0,3}[\"']?(?P<value>[A-Za-z0-9_\-+/.]{6,512})")),
     "access_key": ("", re.compile(r"\b(?:AKIA|ASIA)(?P<value>[A-Z0-9]{16})\b")),
     "account": ("0123456789", re.compile(r"\b[A-Z]{2}\d{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?\b")),
     "card": ("0123456789", re.compile(r"(?<![\w.+-])[3-6]\d{3}(?:([ -]?)\d{4}\1\d{4}\1\d{4}|([ -]?)\d{6}\2\d{5})(?![\w-])")),
@@ -72,24 +79,26 @@ def shuffled(value: int, size: int, key: bytes, forward: bool = True) -> int:
 def permuted(text: str, key: bytes, classes: list[str] = CLASSES, fixed: frozenset[int] = frozenset(), leading: frozenset[int] = frozenset()) -> str:
     """Another text of the same pattern, never the same one if the pattern allows two.
 
-    ``fixed`` positions stay; a digit at a ``leading`` position changes only within 0 to 1 or 2 to 9.
+    ``fixed`` positions stay; a digit at a ``leading`` position changes only within 0 to 1 or 2 to 9. Each block of a
+    long text has a key of its own, made from the blocks before it, so the whole is a permutation too.
     """
     places = []
     for i, c in enumerate(text):
         group = next((g for g in (["01", "23456789"] if i in leading else classes) if c.lower() in g), None)
         if group and i not in fixed and len(c.lower()) == 1:
             places.append((i, group))
-    size, rank = 1, 0
-    for i, group in places:
-        rank = rank * len(group) + group.index(text[i].lower())
-        size *= len(group)
-    if size < 2:
-        return text
-    rank = shuffled((shuffled(rank, size, key) + 1) % size, size, key, forward=False)
     out = list(text)
-    for i, group in reversed(places):
-        rank, at = divmod(rank, len(group))
-        out[i] = group[at].upper() if text[i].isupper() else group[at]
+    for at in range(0, len(places), BLOCK):
+        block = places[at:at + BLOCK]
+        size, rank = 1, 0
+        for i, group in block:
+            rank = rank * len(group) + group.index(text[i].lower())
+            size *= len(group)
+        rank = shuffled((shuffled(rank, size, key) + 1) % size, size, key, forward=False)
+        for i, group in reversed(block):
+            rank, one = divmod(rank, len(group))
+            out[i] = group[one].upper() if text[i].isupper() else group[one]
+        key = hashlib.blake2b("".join(text[i] for i, _ in block).encode(), key=key).digest()
     return "".join(out)
 
 
@@ -146,7 +155,7 @@ def given_name(value: str, key: bytes) -> str:
 
 
 def secret(value: str, key: bytes) -> str:
-    return permuted(value, key, HEX if re.fullmatch(r"[0-9a-f]+|[0-9A-F]+", value) else CLASSES)
+    return permuted(value, key, HEX if re.fullmatch(r"[0-9a-f]+|[0-9A-F]+", value) else [*CLASSES, SIGNS])
 
 
 MAKERS = {"email": email, "card": card, "phone": phone, "account": account, "address": address, "secret": secret, "access_key": permuted,
