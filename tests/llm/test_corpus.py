@@ -189,6 +189,15 @@ def test_surrogates_keep_format_and_distinctness():
     assert surrogates.replaced(None, b"k" * 32) == (None, []) and surrogates.replaced("plain words", b"k" * 32) == ("plain words", [])
 
 
+def test_people_stay_distinct_when_all_names_are_taken():
+    # Invented people: every listed given name, and more short surnames than their pattern allows.
+    given = [name for names in surrogates.GIVEN.values() for name in names]
+    text = ", ".join(f"{name} Zorgling" for name in given) + ", Mr A, Mr E, Mr I, Mr O, Mr U"
+    new = surrogates.replaced(text, b"k" * 32)[0].split(", ")
+    people = [person.split()[0] for person in new[:len(given)]] + [person.split()[1] for person in new[len(given):]]
+    assert len(set(people)) == len(given) + 5 and not set(people) & {*given, *"AEIOU"}
+
+
 def test_secrets_are_replaced_whole():
     # Invented credentials, made up for this test.
     long = "".join(random.Random(6).choices("abcdefghijkmnopqrstuvwxyz0123456789-_.", k=6000))

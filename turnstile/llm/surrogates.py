@@ -167,6 +167,22 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
     return MAKERS[kind](value, key)
 
 
+def unused(kind: str, value: str, key: bytes, barred: set[str], text: str) -> str:
+    """The first surrogate along the permutation that is not barred; a given name must not stand in the text either.
+
+    When no listed given name is left, one is generated letter by letter, and a longer one when those run out too.
+    """
+    tried, new = set(), surrogate(kind, value, key)
+    while new in barred or kind == "given_name" and new in text:
+        if new in tried:
+            if kind not in ("given_name", "surname"):
+                return new
+            return unused("surname", value if kind == "given_name" else value + value[-1].lower(), key, barred, text)
+        tried.add(new)
+        new = surrogate(kind, new, key)
+    return new
+
+
 def entities(text: str) -> Iterator[tuple[int, int, str]]:
     """(start, end, kind) of all finds; where two overlap, the kind that is listed first wins."""
     taken: list[tuple[int, int]] = []
@@ -201,14 +217,10 @@ def replaced(text: str | None, key: bytes) -> tuple[str | None, list[str]]:
                 found.append((*match.span(), "surname"))
         found.sort()
     originals = {(kind, text[a:b]) for a, b, kind in found}
-    values, chosen = {value for _, value in originals}, {}
+    barred, chosen = {value for _, value in originals}, {}
     for kind, value in sorted(originals):
-        new = surrogate(kind, value, key)
-        for _ in range(100):  # go on along the permutation while the surrogate is someone else's value or surrogate here
-            if new not in values and new not in chosen.values():
-                break
-            new = surrogate(kind, new, key)
-        chosen[kind, value] = new
+        chosen[kind, value] = unused(kind, value, key, barred, text)
+        barred.add(chosen[kind, value])
     parts, at = [], 0
     for start, end, kind in found:
         parts += [text[at:start], chosen[kind, text[start:end]]]
