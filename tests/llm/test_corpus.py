@@ -189,6 +189,18 @@ def test_surrogates_keep_format_and_distinctness():
     assert surrogates.replaced(None, b"k" * 32) == (None, []) and surrogates.replaced("plain words", b"k" * 32) == ("plain words", [])
 
 
+@pytest.mark.parametrize("text, names", [
+    # Invented people, made up for this test.
+    ("ask William Brown today", "William Brown"), ("ask Fatima Khan today", "Fatima Khan"), ("by Anna Maria van der Berg-Jones.", "Anna Maria Berg Jones"),
+    ("by John F. O'Hara", "John Hara"), ("Dr Akua Zorgling came", "Akua Zorgling"), ("my name is Zorg Frumpkin", "Zorg Frumpkin"), ("Dear Zorgwina,\nhello", "Zorgwina"),
+    ("done\nKind regards,\nZorg Frumpkin", "Zorg Frumpkin"), ("ο κύριος Παπαδόπουλος ήρθε", "Παπαδόπουλος"), ("قال السيد الخطيب", "الخطيب"), ("请联系王小明先生", "王小明"),
+])
+def test_people_are_found(text, names):
+    new, kinds = surrogates.replaced(text, b"k" * 32)
+    assert kinds and not any(name in new for name in names.split())
+    assert surrogates.replaced("Hello World!\nDear Sir or Madam,\nthe file name is Null", b"k" * 32)[1] == []
+
+
 def test_people_stay_distinct_when_all_names_are_taken():
     # Invented people: every listed given name, and more short surnames than their pattern allows.
     given = [name for names in surrogates.GIVEN.values() for name in names]

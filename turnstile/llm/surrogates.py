@@ -6,7 +6,8 @@ different people different surrogates and the same person the same one in every
 A last check inside each document makes sure that no surrogate equals a value that was really there.
 
 Found are e-mail addresses, phone numbers, payment cards, IPv4 addresses, bank accounts, social security numbers,
-access keys, assigned passwords and tokens, and full names with a known given name or a title.
+access keys, assigned passwords and tokens, and people: full names with a listed given name, and names after a title, an
+introduction (my name is), a salutation or the closing line of a letter.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 import functools
 import hashlib
 import re
+import unicodedata
 from collections.abc import Iterator
 
 import pandas as pd
@@ -21,14 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-#: Given names by script and gender; a surrogate comes from the list of the original.
-GIVEN = {
-    ("latin", "female"): "Anna Maria Emma Laura Sarah Julia Sophie Claire Carmen Lucia Mary Linda Susan Karen Ingrid Elena".split(),
-    ("latin", "male"): "John James Robert Michael David Thomas Peter Hans Pierre Louis Carlos Pablo Jorge Lukas Martin Daniel".split(),
-    ("cyrillic", "female"): "Анна Мария Елена Ольга Наталья Ирина Татьяна Светлана".split(),
-    ("cyrillic", "male"): "Иван Дмитрий Сергей Алексей Андрей Михаил Николай Павел".split(),
-}
-TITLES = "Mr Mrs Ms Dr Prof Herr Frau Monsieur Madame Señor Señora".split()
+from turnstile.llm.given_names import (CHINESE_SURNAMES, CHINESE_TITLES, GIVEN, INTRODUCTIONS, NOBODY, PARTICLES, SALUTATIONS, SIGNATURES,
+                                       TITLES)
+
 #: Letters that may stand for each other.
 CLASSES = ["aeiou", "bcdfghjklmnpqrstvwxyz", "0123456789", "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "áéíóú", "äöü", "àèù", "âêîôû"]
 HEX = ["0123456789", "abcdef"]
@@ -37,8 +34,15 @@ SIGNS = "!@#$%^*?~"
 #: Characters that are permuted as one number; a longer text takes several.
 BLOCK = 256
 
-NAME = "[^\\W\\d_]+"
-GIVEN_NAMES = "|".join(name for names in GIVEN.values() for name in names)
+#: A word that does not start with a small letter, with its parts after hyphens and apostrophes.
+SMALL = "".join(c for c in map(chr, range(1 << 16)) if c.islower())
+NAME = f"(?![{SMALL}])[^\\W\\d_]+(?:['’-](?!s\\b)[^\\W\\d_]+)*"
+KNOWN = {name for names in GIVEN.values() for name in names}
+INITIALS = {first: sorted(name[1:] for name in KNOWN if name[0] == first) for first in sorted({name[0] for name in KNOWN})}
+GIVEN_NAME = f"(?:{'|'.join(f'{first}(?:{"|".join(rest)})' for first, rest in INITIALS.items())})"
+SMALL_PARTS = f"(?:(?:{'|'.join(PARTICLES)})[ ]|[^\\W\\d_]\\.[ ]){{0,3}}"
+FULL_NAME = f"{GIVEN_NAME}(?:[ ]{GIVEN_NAME})*[ ]{SMALL_PARTS}{NAME}"
+PERSON = f"(?P<person>{FULL_NAME}|{SMALL_PARTS}{NAME}(?:[ ]{SMALL_PARTS}{NAME})?)"
 #: A value in quotes ends at the closing one, any other at white space.
 SECRET = (r"(?i)(?:(?<![A-Za-z0-9])|(?=(?-i:[A-Z])))(?:password|passwd|pwd|secret|token|api[_-]?key)(?:[_-][\w-]*|(?-i:[A-Z][a-z])[\w-]*)?"
           r"(?:\\?[\"'`])?[ \t]{0,3}[=:][ \t]{0,3}(?P<quote>\\?[\"'`])?(?P<value>(?(quote)(?:(?!(?P=quote))(?:\\.|[^\n]))+(?=(?P=quote))|(?![\"'`]{2})\S{6,}))")
@@ -51,8 +55,24 @@ FINDERS = {
     "address": ("0123456789", re.compile(r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)")),
     "phone": ("0123456789", re.compile(r"(?<![\w+.-])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|(?:\(\d{3}\)[ ]?|\d{3}[.-])\d{3}[.-]\d{4})(?![\w-])")),
     "social_security": ("-", re.compile(r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])")),
-    "name": ("", re.compile(rf"\b(?:(?:{'|'.join(TITLES)})\.?[ ](?:(?P<titled>{GIVEN_NAMES})[ ])?(?P<surname>{NAME})|(?P<given>{GIVEN_NAMES})[ ](?P<family>{NAME}))\b")),
+    "titled": ("", re.compile(rf"\b(?:{'|'.join(TITLES)})\.?[ ]{PERSON}")),
+    "introduced": (INTRODUCTIONS, re.compile(rf"(?:{'|'.join(INTRODUCTIONS)})[ ]{PERSON}")),
+    "greeted": ("", re.compile(rf"(?m)^[ \t>]*(?i:{'|'.join(SALUTATIONS)})[ ]{PERSON}(?=[ ]*(?:[,!:]|$))")),
+    "signed": ("", re.compile(rf"(?m)^[ \t>]*(?i:(?:[a-z]+[ ]){{0,2}}(?:{'|'.join(SIGNATURES)}))[,.!]?\s*\n[ \t>]*{PERSON}(?=[ ]*[,.]?[ ]*$)")),
+    "name": ("", re.compile(rf"\b(?P<person>{FULL_NAME})\b")),
+    "chinese": (CHINESE_TITLES, re.compile(rf"(?P<person>[{CHINESE_SURNAMES}][\u4e00-\u9fff]{{0,2}}?)(?:{'|'.join(CHINESE_TITLES)})")),
 }
+WORDS = re.compile(rf"\b{NAME}")
+
+
+@functools.cache
+def alphabets() -> dict[str, str]:
+    """For small letters and letters without case outside ``CLASSES``: those of the same script that may stand for them."""
+    groups: dict[tuple, list[str]] = {}
+    for c in map(chr, range(0xC0, 0xD7A4)):
+        if unicodedata.category(c) in ("Ll", "Lo") and (c.upper() == c or c.upper().lower() == c):
+            groups.setdefault((unicodedata.name(c, "").split(" ")[0], unicodedata.category(c), ord(c) >> 12, c < "\u0180"), []).append(c)
+    return {c: letters for own in groups.values() for letters in ["".join(own)] for c in own}
 
 
 def shuffled(value: int, size: int, key: bytes, forward: bool = True) -> int:
@@ -84,7 +104,7 @@ def permuted(text: str, key: bytes, classes: list[str] = CLASSES, fixed: frozens
     """
     places = []
     for i, c in enumerate(text):
-        group = next((g for g in (["01", "23456789"] if i in leading else classes) if c.lower() in g), None)
+        group = next((g for g in (["01", "23456789"] if i in leading else classes) if c.lower() in g), None) or alphabets().get(c.lower())
         if group and i not in fixed and len(c.lower()) == 1:
             places.append((i, group))
     out = list(text)
@@ -191,10 +211,13 @@ def entities(text: str) -> Iterator[tuple[int, int, str]]:
             continue
         for match in finder.finditer(text):
             groups = {k: v for k, v in match.groupdict().items() if v}
-            if "titled" in finder.groupindex:
-                if not (groups.get("surname") or groups.get("family"))[0].isupper():
+            if "person" in groups:
+                first = match.start("person")
+                words = [(first + w.start(), first + w.end(), w.group()) for w in WORDS.finditer(groups["person"])]
+                if kind == "greeted" and any(w in NOBODY for _, _, w in words):
                     continue
-                spans = [(*match.span(g), "given_name" if g in ("titled", "given") else "surname") for g in groups]
+                family = words[-1] if len(words) > 1 or kind == "titled" else None
+                spans = [(*w[:2], "given_name" if w[2] in KNOWN and w != family else "surname") for w in words]
             else:
                 spans = [(*match.span("value" if "value" in groups else 0), kind)]
             for start, end, what in spans:
@@ -208,13 +231,13 @@ def replaced(text: str | None, key: bytes) -> tuple[str | None, list[str]]:
     found = sorted(entities(text)) if text else []
     if not found:
         return text, []
-    surnames = {text[a:b] for a, b, kind in found if kind == "surname"}
-    if surnames:  # later mentions without the given name
+    people = {text[a:b]: kind for a, b, kind in found if kind in ("given_name", "surname") and b - a > 1}
+    if people:  # later mentions by one name only; Chinese has no spaces around them
         known = {a for a, _, _ in found}
         spans = [(a, b) for a, b, _ in found]
-        for match in re.finditer(rf"\b(?:{'|'.join(map(re.escape, surnames))})\b", text):
+        for match in re.finditer("|".join(re.escape(p) if p > "\u3000" else rf"\b{re.escape(p)}\b" for p in sorted(people, key=len, reverse=True)), text):
             if match.start() not in known and all(match.end() <= a or match.start() >= b for a, b in spans):
-                found.append((*match.span(), "surname"))
+                found.append((*match.span(), people[match.group()]))
         found.sort()
     originals = {(kind, text[a:b]) for a, b, kind in found}
     barred, chosen = {value for _, value in originals}, {}
