@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.llm import bytepairs, fertility, language, lines, neighbours, packing, simhash, suffixes, surrogates, toxicity
+from turnstile.llm import (
+    bytepairs, fertility, language, lines, neighbours, packing, quality_model, simhash, suffixes, surrogates, toxicity)
 from turnstile.llm.shared import table
 
 
@@ -70,6 +71,14 @@ def toxic_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 
 
+def good_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document the probability that it is of good quality; a fifth of the documents is held out from learning."""
+    docs = table(spark, source_dir, "documents").select("doc_id", "text", held_out("doc_id", 5, 0).alias("held_out"))
+    model = quality_model.fit(docs.where(~F.col("held_out")), table(spark, source_dir, "labels"))
+    scored = docs.select("doc_id", "held_out", quality_model.quality(model)("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
 def byte_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document the number and hash of its byte-level BPE ids, and the hash of the text decoded from them."""
     ranks = vocabulary_file("byte_bpe_50k.tiktoken")
@@ -87,9 +96,9 @@ def vocabulary_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def held_out(doc_id: str):
-    """True for the quarter of documents that no model may learn from, chosen by the checksum of the id."""
-    return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % 4 == 2
+def held_out(doc_id: str, parts: int = 4, part: int = 2):
+    """True for the one of ``parts`` parts of the documents that no model may learn from, chosen by the checksum of the id."""
+    return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % parts == part
 
 
 def text_hash(text: str):
