@@ -17,7 +17,7 @@ def every_repair(codes):
     own = {1: "s", 2: "u", 3: "a"}
     for choice in itertools.product(*[[c for c in "DKR" if c == "D" or code // 4 not in (1, 2)] for code in codes]):
         for inserts in itertools.product(range(3), repeat=len(codes) + 1):
-            if sum(inserts) > len(codes):  # dearer than deleting every turn
+            if sum(inserts) > len(codes):  # no turn needs more than one new partner
                 continue
             for roles in itertools.product("ua", repeat=sum(inserts) + choice.count("R")):
                 given, audit, made, cost = iter(roles), "", "", 0

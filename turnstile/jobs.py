@@ -13,16 +13,18 @@ from turnstile.operators import campaigns as CP
 from turnstile.operators import cleaning as CL
 from turnstile.operators import datasets as D
 from turnstile.operators import findings as FD
+from turnstile.operators import history as HI
 from turnstile.operators import inventory as IN
 from turnstile.operators import measures as M
 from turnstile.operators import quality as Q
 from turnstile.operators import segments as SG
+from turnstile.operators import selections as SL
 from turnstile.operators import summaries as SU
 from turnstile.operators import approximate as AP
 from turnstile.operators import profiles as PF
 from turnstile.operators import propensity as PR
 from turnstile.plans import pipeline as PL
-from turnstile.plans.workspace import run_folder
+from turnstile.plans.workspace import publish, run_folder
 from turnstile.sources import readers as R
 from turnstile.streaming import feeds as ST
 from turnstile.operators import feed_reports as FE
@@ -140,6 +142,13 @@ def build_fan_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     return _segments(clean_tables(spark, source_dir))
 
 
+def segment_migration(spark: SparkSession, source_dir: str, days: int = 60) -> DataFrame:
+    """How fans moved between segments in the last ``days`` days of the season."""
+    clean, now = _loaded(spark, source_dir)
+    before = HI.season_until(clean, HI.days_before_end(clean.games, days))
+    return HI.segment_migration(SG.fan_segments(before), now)
+
+
 # ---- the twelve analyses ------------------------------------------------------------------------------------
 
 
@@ -414,6 +423,16 @@ def measure_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.measure_table(season_model(spark, source_dir), list(M.MEASURES), by=["opponent_tier", "day_type"])
 
 
+def measure_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The measures that game slicers reach, by opponent tier and day type, with subtotals and a grand total."""
+    return SL.measure_totals(clean_tables(spark, source_dir))
+
+
+def dashboard_selections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every chart value for every slicer selection, stored as the table ``dashboard_selections``."""
+    return publish(SL.dashboard_selections(*_loaded(spark, source_dir)), "dashboard_selections")
+
+
 def executive_cards(spark: SparkSession, source_dir: str) -> DataFrame:
     return D.executive_cards(season_model(spark, source_dir))
 
