@@ -13,9 +13,11 @@ from turnstile.operators import campaigns as CP
 from turnstile.operators import cleaning as CL
 from turnstile.operators import datasets as D
 from turnstile.operators import findings as FD
+from turnstile.operators import forecasts as FC
 from turnstile.operators import history as HI
 from turnstile.operators import inventory as IN
 from turnstile.operators import measures as M
+from turnstile.operators import outreach as OU
 from turnstile.operators import quality as Q
 from turnstile.operators import segments as SG
 from turnstile.operators import selections as SL
@@ -317,6 +319,24 @@ def sponsorship_value(spark: SparkSession, source_dir: str) -> DataFrame:
     return CP.sponsorship_value(raw.sponsorship, raw.activation_rates)
 
 
+def campaign_lift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each campaign added over the eligible fans it left out."""
+    c = clean_tables(spark, source_dir)
+    return OU.campaign_lift(c.campaigns, c.fans, c.sales_unimputed, c.campaign_responses)
+
+
+def second_game_offers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A second game to offer every non-member after the first visit, and who returned."""
+    c = clean_tables(spark, source_dir)
+    return OU.second_game_offers(c.fans, c.games, c.sales_unimputed, c.attendance)
+
+
+def partner_package_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Activation kinds that each sponsor's package lacks, with what they would bring."""
+    raw = R.read_raw(spark, source_dir, ["sponsorship", "activation_rates"])
+    return OU.partner_package_gaps(raw.sponsorship, raw.activation_rates)
+
+
 # ---- schedule, inventory and pricing ------------------------------------------------------------------------
 
 
@@ -354,6 +374,22 @@ def sequence_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     return IN.sequence_ids(clean_tables(spark, source_dir).sales_unimputed)
 
 
+def game_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected sell-through of every game 30, 14 and 7 days ahead; its errors are stored as ``game_demand_forecast_errors``."""
+    c = clean_tables(spark, source_dir)
+    forecast = publish(FC.game_demand_forecast(c.games, c.sales_unimputed), "game_demand_forecasts")
+    publish(FC.forecast_errors(forecast, c.games, c.sales_unimputed), "game_demand_forecast_errors")
+    return forecast.drop("usual_pct").select("game_id", "days_before", "sold_so_far", "forecast_pct", "needs_support")
+
+
+def no_show_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chance that a sale's tickets go unused, for second-half games; its quality is stored as ``no_show_risk_quality``."""
+    c = clean_tables(spark, source_dir)
+    scored = publish(FC.no_show_risk(c.fans, c.games, c.sales_unimputed, c.attendance), "no_show_risks")
+    publish(FC.risk_quality(scored), "no_show_risk_quality")
+    return scored.drop("no_show")
+
+
 # ---- checks -------------------------------------------------------------------------------------------------
 
 

@@ -7,7 +7,8 @@ SQL can state with an independent evaluation.
 from __future__ import annotations
 
 from turnstile.operators import (
-    analyses, campaigns, cleaning, datasets, feed_reports, findings, inventory, quality, segments, selections,
+    analyses, campaigns, cleaning, datasets, feed_reports, findings, history, inventory, outreach, quality, segments,
+    selections,
 )
 from turnstile.operators.reference_tables import CLEAN_TABLES_SQL
 
@@ -16,7 +17,8 @@ def reference_queries() -> dict[str, str]:
     out: dict[str, str] = {}
     plain = {**cleaning.REFERENCE_SQL, **analyses.REFERENCE_SQL, **campaigns.REFERENCE_SQL,
              **inventory.REFERENCE_SQL, **findings.REFERENCE_SQL, **feed_reports.REFERENCE_SQL,
-             **quality.REFERENCE_SQL, **datasets.REFERENCE_SQL, **selections.REFERENCE_SQL}
+             **quality.REFERENCE_SQL, **datasets.REFERENCE_SQL, **selections.REFERENCE_SQL, **history.REFERENCE_SQL,
+             **outreach.REFERENCE_SQL}
     for name, body in plain.items():
         out[name] = CLEAN_TABLES_SQL + body
     for name, body in findings.GAME_REFERENCE_SQL.items():
