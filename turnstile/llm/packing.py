@@ -28,7 +28,7 @@ from turnstile.llm.shared import frozen
 
 #: Distinct words whose ids a Python worker remembers.
 REMEMBERED = 1_000_000
-#: Signs that the tokenizer always parts from a word before them.
+#: Signs that the tokenizer parts from a word that ends in a letter or digit; it keeps runs of other signs together.
 SIGNS = ".,;:!?|%$&*#)\""
 #: Windows after which a plan repeats, at most.
 PERIOD = 64
@@ -77,7 +77,9 @@ def token_ids(texts: list[str | None], path: str, end_id: int) -> list[bytes]:
     split = [(text or "").replace("\n", " ").split(" ") for text in texts]
     parts = {}
     for word in {word for words in split for word in words if word not in known}:
-        stem = word.rstrip(SIGNS) if "<|" not in word else word
+        stem = word.rstrip(SIGNS)
+        if "<|" in word or stem and not stem.lower()[-1].isalnum():
+            stem = word
         parts[word] = stem.lower() if stem.isascii() and "<|" not in stem else stem, word[len(stem):]
     new = list({part for pair in parts.values() for part in pair if part not in known})
     known.update(encoded(new, path))
