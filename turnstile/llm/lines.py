@@ -15,11 +15,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
-from turnstile.llm.shared import ASCII_SPACE, frozen
+from turnstile.llm.shared import ASCII_SPACE, frozen, ids_repeat
 
 LATER, HEAD, TAIL = 1, 2, 3
 
@@ -54,7 +54,7 @@ def later_copies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch.assign(kind=kind)[kind > 0]
         key, first = keys[-1].copy(), firsts[-1]
     if key is not None:
-        yield pd.DataFrame({"key": [key.tobytes()], "doc_id": [first], "line": [-1], "kind": [TAIL]})
+        yield pd.DataFrame({"key": [key.tobytes()], "doc_id": [first], "line": [-1], "copy": [0], "kind": [TAIL]})
 
 
 @F.pandas_udf(BinaryType())
@@ -82,27 +82,32 @@ def kept_lines(texts: pd.Series, bitmaps: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=object)
 
 
-def repeated_line_bitmaps(docs: DataFrame, min_chars: int = 10) -> DataFrame:
-    """(doc_id, n_dropped, keep_bitmap) for every document that loses lines.
+def repeated_line_bitmaps(docs: DataFrame, min_chars: int = 10, copy: Column | None = None) -> DataFrame:
+    """(doc_id, copy, n_dropped, keep_bitmap) for every document that loses lines.
 
     Two lines are copies if they agree after stripping ASCII white space and lower-casing A-Z. Of a line with at
     least ``min_chars`` characters that occurs in several documents, all copies go except those in the smallest
-    doc_id. Repeats inside one document stay, as do short lines. Rows without a doc_id are not compared. If rows
-    repeat a doc_id they count as one document.
+    doc_id. Repeats inside one document stay, as do short lines. Rows without a doc_id are not compared. Rows that
+    share a doc_id count as one document, but each has a bitmap of its own, found by ``copy`` (see ``copy_of``).
     """
-    known = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
+    known = docs.where("doc_id IS NOT NULL").select("doc_id", (copy_of(docs) if copy is None else copy).alias("copy"), "text")
     order = ["key", "doc_id", "line"]
-    lines = known.select("doc_id", F.posexplode(line_keys(min_chars)("text")).alias("line", "key")).where("key IS NOT NULL")
+    lines = known.select("doc_id", "copy", F.posexplode(line_keys(min_chars)("text")).alias("line", "key")).where("key IS NOT NULL")
     marked = frozen(
-        lines.select(*order).repartitionByRange(*order).sortWithinPartitions(*order)
-        .mapInPandas(later_copies, "key binary, doc_id long, line int, kind int"))
+        lines.select(*order, "copy").repartitionByRange(*order).sortWithinPartitions(*order)
+        .mapInPandas(later_copies, "key binary, doc_id long, line int, copy long, kind int"))
     first = F.min("doc_id").over(Window.partitionBy("key"))
     heads = marked.where(F.col("kind") != LATER).withColumn("first", first).where((F.col("kind") == HEAD) & (F.col("doc_id") > F.col("first")))
-    dropped = (marked.where(F.col("kind") == LATER).select("doc_id", "line").union(heads.select("doc_id", "line"))
-               .groupBy("doc_id").agg(F.collect_set("line").alias("dropped")))
-    sizes = known.groupBy("doc_id").agg(F.max(line_count("text")).alias("n_lines"))
-    return dropped.join(sizes, "doc_id").select(
-        "doc_id", F.size("dropped").cast("long").alias("n_dropped"), bitmap("n_lines", "dropped").alias("keep_bitmap"))
+    dropped = (marked.where(F.col("kind") == LATER).select("doc_id", "copy", "line").union(heads.select("doc_id", "copy", "line"))
+               .groupBy("doc_id", "copy").agg(F.collect_set("line").alias("dropped")))
+    sizes = known.groupBy("doc_id", "copy").agg(F.max(line_count("text")).alias("n_lines"))
+    return dropped.join(sizes, ["doc_id", "copy"]).select(
+        "doc_id", "copy", F.size("dropped").cast("long").alias("n_dropped"), bitmap("n_lines", "dropped").alias("keep_bitmap"))
+
+
+def copy_of(docs: DataFrame) -> Column:
+    """What tells apart rows that share a doc_id: the hash of their text, or 0 throughout if all ids are unique."""
+    return F.xxhash64("text") if ids_repeat(docs) else F.lit(0).cast("long")
 
 
 def line_count(text: str):
@@ -114,11 +119,12 @@ def without_repeated_lines(docs: DataFrame, min_chars: int = 10, dropped_as: str
 
     ``dropped_as`` names a further column with the number of lines removed.
     """
-    maps = repeated_line_bitmaps(docs, min_chars).select(
-        F.col("doc_id").alias("__doc"), F.col("n_dropped").alias("__dropped"), F.col("keep_bitmap").alias("__keep"))
-    joined = docs.join(maps, docs.doc_id == maps["__doc"], "left")
+    copy = copy_of(docs)
+    maps = repeated_line_bitmaps(docs, min_chars, copy).select(
+        F.col("doc_id").alias("__doc"), F.col("copy").alias("__copy"), F.col("n_dropped").alias("__dropped"), F.col("keep_bitmap").alias("__keep"))
+    joined = docs.join(maps, (docs.doc_id == maps["__doc"]) & (copy == F.col("__copy")), "left")
     changed = kept_lines(F.when(F.col("__keep").isNotNull(), F.coalesce("text", F.lit(""))), "__keep")
     out = joined.withColumn("text", F.when(F.col("__keep").isNull(), F.col("text")).otherwise(changed))
     if dropped_as:
         out = out.withColumn(dropped_as, F.coalesce("__dropped", F.lit(0)).cast("long"))
-    return out.drop("__doc", "__dropped", "__keep")
+    return out.drop("__doc", "__copy", "__dropped", "__keep")

@@ -51,8 +51,13 @@ def scratch(spark: SparkSession) -> Iterator[str]:
     try:
         yield folder
     finally:
-        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        remove(spark, folder)
+
+
+def remove(spark: SparkSession, made: str) -> None:
+    """Delete a file or folder that the calling operation has written itself and no longer reads."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(made)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def stored(df: DataFrame, path: str) -> DataFrame:
@@ -87,6 +92,11 @@ def bounded_sample(docs: DataFrame, label: str, most: int) -> DataFrame:
     return hashed.join(F.broadcast(last), label).where(F.col("__hash") <= F.col("__last")).select("text", label).distinct()
 
 
+def ids_repeat(docs: DataFrame) -> bool:
+    """Whether several rows share a doc_id; only ids are read."""
+    return not docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").isEmpty()
+
+
 def whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
     """Regroup batches of rows sorted by ``keys`` so that no group of equal keys is cut between two of them."""
     held: list[pd.DataFrame] = []
