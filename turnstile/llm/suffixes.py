@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
-from turnstile.llm.shared import frozen, scratch, stored
+from turnstile.llm.shared import frozen, ids_repeat, remove, scratch, stored
 
 #: Length of anchors in bytes, a power of two.
 GRAM = 64
@@ -140,11 +140,13 @@ def runs(starts: pd.Series, stops: pd.Series) -> pd.Series:
 def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     """(doc_id, bounds): start and end of each maximal byte run covered by windows that start anywhere else as well."""
     known = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
+    spark = docs.sparkSession
     with scratch(docs.sparkSession) as folder:
         anchors = stored(known.mapInPandas(anchored(length), "doc_id long, anchor long, block long, first long, last long"), f"{folder}/anchors")
         # Most anchors are unique; only their hashes are counted, and only the blocks of the others are kept.
         shared = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
         held = stored(anchors.join(shared, "anchor"), f"{folder}/held")
+        remove(spark, f"{folder}/anchors")
         state = stored(held.groupBy("anchor", "block").agg(
             F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "first")).alias("one")), f"{folder}/state")
         kinds = state.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"))
@@ -152,9 +154,11 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
         open_ = (F.col("kinds") > 1) & (~done | (F.struct("doc_id", "first") == F.col("one")))
         marked = stored(held.join(state.join(kinds, "anchor"), ["anchor", "block"]).where(done | open_)
                         .select("doc_id", "first", "last", done.alias("done"), open_.alias("open")), f"{folder}/marked")
+        remove(spark, f"{folder}/held")
+        remove(spark, f"{folder}/state")
         asked = marked.where("open").groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
-        found = stored(known.join(asked, "doc_id").select("doc_id", "text", "spans.first", "spans.last")
-                       .mapInPandas(suffixes(length), "doc_id long, start long, lead long, rest long"), f"{folder}/found")
+        found = (known.join(asked, "doc_id").select("doc_id", "text", "spans.first", "spans.last")
+                 .mapInPandas(suffixes(length), "doc_id long, start long, lead long, rest long"))
         order = ["lead", "rest", "doc_id", "start"]
         marks = stored(found.select(*order).repartitionByRange(*order).sortWithinPartitions(*order)
                        .mapInPandas(sorted_ranges, "lead long, rest long, doc_id long, start long, twin boolean, edge boolean"), f"{folder}/marks")
@@ -186,7 +190,10 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
 
     A window is repeated if it starts anywhere else too, in the same document or another; what is judged is the
     input, so all copies go. Null and short texts lose nothing. Rows without a doc_id stay whole and are not compared.
+    Rows that share a doc_id are documents of their own.
     """
-    spans = repeated_spans(docs, length).withColumnRenamed("doc_id", "__doc")
-    joined = docs.select("doc_id", "text").join(spans, F.col("doc_id") == F.col("__doc"), "left")
+    row = F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")) if ids_repeat(docs) else F.col("doc_id").cast("long")
+    rows = docs.select("doc_id", row.alias("row"), "text")
+    spans = repeated_spans(rows.select(F.col("row").alias("doc_id"), "text"), length).withColumnRenamed("doc_id", "__row")
+    joined = rows.join(spans, F.col("row") == F.col("__row"), "left")
     return joined.select("doc_id", cut_out("text", "bounds").alias("r")).select("doc_id", "r.*")
