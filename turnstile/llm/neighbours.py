@@ -2,23 +2,26 @@
 
 Distinct vectors are dealt to shards of bounded size. Each shard builds a directed graph: a greedy search for every
 vector proposes neighbours, and pruning keeps an edge only if no kept neighbour is much nearer to its end, so that
-edges lead in diverse directions. Queries walk every shard's graph with a beam, and the best of all shards remain.
+edges lead in diverse directions. The graphs are stored; queries then walk one after the other with a beam, and the
+best of all shards remain.
 One more coordinate turns the largest inner product into the smallest distance.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from turnstile.llm.shared import frozen
+from turnstile.llm.shared import frozen, whole_groups
 
-#: Vectors of a shard, and queries that walk it in one task.
-SHARD, BLOCK = 2048, 32_768
+#: Vectors of a shard, and queries that walk the shards together.
+SHARD, BLOCK = 2048, 4096
+#: Parts into which the shards are dealt. Each part gives a query one list of results, however many shards it has.
+PARTS = 4
 #: Edges of a vector, beam of the searches, and how much nearer a kept neighbour must be to rule out another.
 DEGREE, BEAM, RELAXED = 28, 64, 1.2
 STEP, PASSES = 256, 2
@@ -105,28 +108,58 @@ def graph(points: np.ndarray) -> tuple[np.ndarray, int]:
     return edges, entry
 
 
+def linked(shard: pd.DataFrame) -> pd.DataFrame:
+    """A shard's vectors in order, with their edges and whether walks start there."""
+    vectors = np.stack(shard.vector).astype(float)
+    squares = (vectors ** 2).sum(axis=1)
+    edges, entry = graph(np.c_[vectors, np.sqrt(np.maximum(squares.max() - squares, 0))])
+    return shard.assign(place=np.arange(len(shard)), edges=list(edges), entry=np.arange(len(shard)) == entry)
+
+
+def shard_best(shard: pd.DataFrame, wanted: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``depth`` best nodes of a linked shard for each query, by exact inner products (-1 pads)."""
+    vectors, edges, entry = np.stack(shard.vector).astype(float), np.stack(shard.edges), int(np.argmax(shard.entry))
+    squares = (vectors ** 2).sum(axis=1)
+    points = np.c_[vectors, np.sqrt(np.maximum(squares.max() - squares, 0))]
+    nodes, best = np.full((len(wanted), depth), -1), np.full((len(wanted), depth), -np.inf)
+    for at in range(0, len(wanted), STEP):
+        own = wanted[at:at + STEP]
+        # any scale of a query has the same order of inner products; this one lies among the points
+        asked = np.c_[own * (np.sqrt(squares.max()) / np.linalg.norm(own, axis=1))[:, None], np.zeros(len(own))]
+        found, _ = walk(edges, entry, len(own), max(BEAM, 2 * depth), lambda rows, near, a=asked: distances(a[rows], points[near]))
+        scores = np.where(found >= 0, np.einsum("nd,nmd->nm", own, vectors[found]), -np.inf)
+        order = np.argsort(-scores, axis=1, kind="stable")[:, :depth]
+        best[at:at + STEP] = np.take_along_axis(scores, order, 1)
+        nodes[at:at + STEP] = np.where(best[at:at + STEP] > -np.inf, shard.node.to_numpy()[np.take_along_axis(found, order, 1)], -1)
+    return nodes, best
+
+
 def search(depth: int):
-    def run(key: tuple, shard: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        """The ``depth`` best vectors of a shard for each query, by exact inner products."""
-        if not len(shard) or not len(queries):
-            return pd.DataFrame({"key": [], "node": [], "score": []})
-        vectors, wanted = np.stack(shard.vector).astype(float), np.stack(queries.vector).astype(float)
-        squares = (vectors ** 2).sum(axis=1)
-        points = np.c_[vectors, np.sqrt(np.maximum(squares.max() - squares, 0))]
-        edges, entry = graph(points)
-        out = []
-        for at in range(0, len(wanted), STEP):
-            own = wanted[at:at + STEP]
-            # any scale of a query has the same order of inner products; this one lies among the points
-            scaled = own * (np.sqrt(squares.max()) / np.linalg.norm(own, axis=1))[:, None]
-            asked = np.c_[scaled, np.zeros(len(own))]
-            found, _ = walk(edges, entry, len(own), max(BEAM, 2 * depth), lambda rows, near, a=asked: distances(a[rows], points[near]))
-            scores = np.where(found >= 0, np.einsum("nd,nmd->nm", own, vectors[found]), -np.inf)
-            order = np.argsort(-scores, axis=1, kind="stable")[:, :depth]
-            rows, ranks = np.nonzero(np.take_along_axis(scores, order, 1) > -np.inf)
-            nodes = np.take_along_axis(found, order, 1)[rows, ranks]
-            out.append(pd.DataFrame({"key": queries.key.to_numpy()[at + rows], "node": shard.node.to_numpy()[nodes], "score": scores[rows, order[rows, ranks]]}))
-        return pd.concat(out)
+    """Queries of a block walk the shards of a part one after the other and keep their ``depth`` best of all."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        queries = nodes = best = place = None
+
+        def found() -> pd.DataFrame:
+            rows, ranks = np.nonzero(best > -np.inf)
+            return pd.DataFrame({"key": queries.node.to_numpy()[rows], "node": nodes[rows, ranks], "score": best[rows, ranks]})
+
+        for rows in whole_groups(batches, ["block", "part", "shard"]):
+            for (block, part, shard), own in rows.groupby(["block", "part", "shard"], sort=False):
+                if queries is not None and place != (block, part):
+                    yield found()
+                    queries = None
+                if shard < 0:
+                    place = block, part
+                    queries, wanted = own, np.stack(own.vector).astype(float)
+                    nodes, best = np.full((len(own), depth), -1), np.full((len(own), depth), -np.inf)
+                elif queries is not None:
+                    more_nodes, more = shard_best(own, wanted, depth)
+                    nodes, best = np.c_[nodes, more_nodes], np.c_[best, more]
+                    order = np.lexsort((nodes, -best), axis=1)[:, :depth]
+                    nodes, best = np.take_along_axis(nodes, order, 1), np.take_along_axis(best, order, 1)
+        if queries is not None:
+            yield found()
 
     return run
 
@@ -147,12 +180,17 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20) -> DataFrame:
     asked = rows.where(queries).groupBy("vector").agg(F.min("vec_id").alias("key"))
     shards = -(-members.count() // SHARD) or 1
     blocks = -(-asked.count() // BLOCK) or 1
-    left = members.select("node", "vector", F.pmod(F.xxhash64("node"), F.lit(shards)).alias("shard"),
-                          F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
-    right = asked.select("key", "vector", F.pmod(F.xxhash64("key"), F.lit(blocks)).cast("int").alias("block"),
-                         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard"))
-    found = (left.groupBy("shard", "block").cogroup(right.groupBy("shard", "block"))
-             .applyInPandas(search(k + 1), "key long, node long, score double"))
+    graphs = frozen(members.select("node", "vector", F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int").alias("shard")).groupBy("shard").applyInPandas(
+        linked, f"node long, vector {members.schema['vector'].dataType.simpleString()}, shard int, place int, edges array<int>, entry boolean"))
+    keys = ["block", "part", "shard"]
+    left = graphs.select(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), (F.col("shard") % PARTS).alias("part"),
+                         "shard", "place", "node", "vector", "edges", "entry")
+    # Queries come before the first shard of every part.
+    right = asked.select(F.pmod(F.xxhash64("key"), F.lit(blocks)).cast("int").alias("block"), F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"),
+                         F.lit(-1).alias("shard"), F.lit(0).alias("place"), F.col("key").alias("node"), "vector",
+                         F.lit(None).cast("array<int>").alias("edges"), F.lit(False).alias("entry"))
+    found = (left.union(right).repartition("block", "part").sortWithinPartitions(*keys, "place")
+             .mapInPandas(search(k + 1), "key long, node long, score double"))
     named = found.join(members.select("node", "members"), "node").select("key", "score", F.explode("members").alias("vec_id"))
     best = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("score"), "vec_id"))
     lists = named.withColumn("place", best).where(F.col("place") <= k + 1).groupBy("key").agg(
