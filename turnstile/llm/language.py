@@ -21,8 +21,8 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from turnstile.llm.shared import bounded_sample
 
 LETTERS = re.compile(r"[^\W\d_]+")
-#: Longest piece used, and longest run of letters scored as one word; longer runs are scored in several parts.
-PIECE, RUN = 10, 40
+#: Longest run of letters scored as one word; longer runs are scored in several parts.
+RUN = 40
 #: Factor for each letter that keeps the probabilities of long words within the range of doubles.
 LIFT = 24.0
 #: Probability of a single letter that no piece covers.
@@ -48,7 +48,7 @@ def vocabulary(path: str) -> list[str]:
 
     model = SentencePieceProcessor(model_file=path)
     pieces = {model.id_to_piece(i).lower() for i in range(model.get_piece_size())}
-    return sorted(p for p in pieces if p.removeprefix(MARK).isalpha() and len(p) <= PIECE)
+    return sorted(p for p in pieces if p.removeprefix(MARK).isalpha())
 
 
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -73,6 +73,7 @@ class Pieces:
         self.slots = np.full(1 << 22, len(pieces), np.int32)
         self.slots[hashes >> self.bits] = np.arange(len(pieces), dtype=np.int32)
         self.hashes = np.r_[hashes, np.uint64(0)]
+        self.longest = max(map(len, pieces), default=1)
         lost = np.flatnonzero(self.slots[hashes >> self.bits] != np.arange(len(pieces)))
         self.lost = {int(hashes[i]): int(i) for i in lost}
 
@@ -90,7 +91,7 @@ class Pieces:
         size, found = letters.shape[1], {}
         for start in range(size):
             state = np.zeros(len(words), np.uint64)
-            for end in range(start + 1, min(size, start + PIECE) + 1):
+            for end in range(start + 1, min(size, start + self.longest) + 1):
                 state = mixed(state, letters[:, end - 1])
                 if end > 1:  # the mark alone is no piece
                     found[start, end] = self.find(state)
@@ -125,7 +126,7 @@ def forward(model: Model, found: dict[tuple[int, int], np.ndarray], count: int,
     sums = [np.zeros((count, len(model.languages))) for _ in range(size + 1)]
     sums[0] += 1
     for end in range(2, size + 1):
-        for start in range(max(0, end - PIECE), end):
+        for start in range(max(0, end - model.index.longest), end):
             if start != 1 and (start, end) in found:
                 sums[end] += sums[start] * factors(model.chances, found[start, end], start, end)
     return sums
@@ -158,7 +159,7 @@ def refit(model: Model, words: list[str], counts: np.ndarray) -> Model:
         ahead = forward(model, found, len(own), size)
         behind = [np.zeros_like(ahead[0]) for _ in range(size)] + [counts[block] / ahead[size]]
         for start in range(size - 1, -1, -1):
-            for end in range(max(start + 1, 2), min(size, start + PIECE) + 1):
+            for end in range(max(start + 1, 2), min(size, start + model.index.longest) + 1):
                 if start != 1 and (start, end) in found:
                     factor = factors(model.chances, found[start, end], start, end)
                     behind[start] += factor * behind[end]
