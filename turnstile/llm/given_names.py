@@ -66,3 +66,10 @@ NOBODY = "All Team Everyone Everybody World There Sir Sirs Madam Customer Custom
 #: Chinese surnames, and the titles that follow a name.
 CHINESE_SURNAMES = "王李张刘陈杨赵黄周吴徐孙胡朱高林何郭马罗梁宋郑谢韩唐冯于董萧程曹袁邓许傅沈曾彭吕苏卢蒋蔡贾丁魏薛叶阎余潘杜戴夏钟汪田任姜范方石姚谭廖邹熊金陆郝孔白崔康毛邱秦江史顾侯邵孟龙万段雷钱汤尹黎易常武乔贺赖龚文"
 CHINESE_TITLES = ["先生", "女士", "小姐", "教授", "医生"]
+
+#: Words that make a place or an institution of the name before them.
+PLACES = frozenset("""
+Airport Arena Avenue Bay Beach Boulevard Bridge Castle Cathedral Centre Center Church City Close College County Court Drive Falls Garden
+Gardens Gate Harbor Harbour Hall Heights Hill Hills Hospital Hotel House Island Islands Lake Lane Library Market Museum Park Peak Place Plaza
+Point River Road School Square Stadium Station Street Terrace Theatre Theater Tower University Valley Village Way
+""".split())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,12 +50,9 @@ def quality(spark: SparkSession, source_dir: str) -> DataFrame:
     return fertility.judged(table(spark, source_dir, "documents"), vocabulary_file("piece_bpe_32k.model"))
 
 
-#: Key of the surrogates unless the session sets ``turnstile.surrogate.key``; set a secret one for data that leaves the house.
-SURROGATE_KEY = "turnstile"
-
-
 def surrogate_key(spark: SparkSession) -> str:
-    return spark.conf.get("turnstile.surrogate.key", SURROGATE_KEY)
+    """The session's ``turnstile.surrogate.key``, or a new random key that nobody can use to undo the surrogates."""
+    return spark.conf.get("turnstile.surrogate.key", None) or secrets.token_hex(32)
 
 
 def private_data(spark: SparkSession, source_dir: str) -> DataFrame:

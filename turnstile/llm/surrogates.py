@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from turnstile.llm.given_names import (CHINESE_SURNAMES, CHINESE_TITLES, GIVEN, INTRODUCTIONS, NOBODY, PARTICLES, SALUTATIONS, SIGNATURES,
+from turnstile.llm.given_names import (CHINESE_SURNAMES, CHINESE_TITLES, GIVEN, INTRODUCTIONS, NOBODY, PARTICLES, PLACES, SALUTATIONS, SIGNATURES,
                                        TITLES)
 
 #: Letters that may stand for each other.
@@ -216,6 +216,8 @@ def entities(text: str) -> Iterator[tuple[int, int, str]]:
                 words = [(first + w.start(), first + w.end(), w.group()) for w in WORDS.finditer(groups["person"])]
                 if kind == "greeted" and any(w in NOBODY for _, _, w in words):
                     continue
+                if kind == "name" and words[-1][2] in PLACES:
+                    continue
                 family = words[-1] if len(words) > 1 or kind == "titled" else None
                 spans = [(*w[:2], "given_name" if w[2] in KNOWN and w != family else "surname") for w in words]
             else:
