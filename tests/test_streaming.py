@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from turnstile import jobs
 from turnstile.operators.cleaning import dedupe_sales, is_invalid_quantity, normalise_sales_labels
 from turnstile.sources.readers import read_table
 from turnstile.streaming import feeds
@@ -52,7 +55,7 @@ def test_scans_wait_for_late_sales(spark, sf001, scratch_dir):
     # An empty landing file triggers a batch that re-checks the pending scans.
     scans.limit(0).write.parquet(os.path.join(scan_landing, "p2"))
     feeds.ingest_scans(spark, os.path.join(scan_landing, "*"), sales_table, scan_table, os.path.join(scratch_dir, "c2"))
-    got = {r["game_id"]: (r["scans"], r["tickets_scanned"]) for r in feeds.scans_by_game(spark, scan_table).collect()}
+    got = {r["game_id"]: (r["scans"], r["tickets_scanned"]) for r in feeds.scans_by_game(spark, scan_table, sales_table).collect()}
     known = feeds.clean_sales_table(spark, sales_table).select("transaction_id")
     want = {r["game_id"]: (r["n"], r["t"]) for r in scans.join(known, "transaction_id", "left_semi")
             .groupBy("game_id").agg(F.count(F.lit(1)).alias("n"), F.sum("tickets_scanned").alias("t")).collect()}
@@ -66,3 +69,27 @@ def test_daily_sales_count_the_first_arrival(spark, sf001, scratch_dir):
     later.union(sale).coalesce(1).write.parquet(source)
     feeds.ingest_sales(spark, source, table, os.path.join(scratch_dir, "resent_checkpoint"))
     assert [(r.transactions, r.tickets) for r in feeds.daily_sales(feeds.clean_sales_table(spark, table)).collect()] == [(1, 2)]
+
+
+def test_jobs_resume_in_their_output_folder(spark, sf001, scratch_dir):
+    source, output = os.path.join(scratch_dir, "feed"), os.path.join(scratch_dir, "resumed")
+    sales, scans = read_table(spark, sf001, "ticket_sales"), read_table(spark, sf001, "attendance")
+    half = F.crc32(F.col("transaction_id").cast("binary")) % 2
+    sales.where(half == 0).write.parquet(f"{source}/ticket_sales.parquet")
+    scans.write.parquet(f"{source}/attendance.parquet")
+    before = jobs.attendance_stream_ingest(spark, source, output).agg(F.sum("scans")).first()[0]
+    sales.where(half == 1).write.mode("append").parquet(f"{source}/ticket_sales.parquet")
+    # Only sales have landed since; the scans that waited for them count now.
+    after = jobs.attendance_stream_ingest(spark, source, output)
+    assert after.agg(F.sum("scans")).first()[0] > before
+    assert sorted(after.collect()) == sorted(jobs.attendance_stream_ingest(spark, source).collect())
+
+
+def test_lost_history_is_an_error(spark, sf001, scratch_dir):
+    sales = read_table(spark, sf001, "ticket_sales")
+    source, table, checkpoint = (os.path.join(scratch_dir, name) for name in ("landed", "first_place", "progress"))
+    sales.limit(50).write.parquet(f"{source}/one")
+    feeds.ingest_sales(spark, f"{source}/*", table, checkpoint)
+    sales.limit(60).write.parquet(f"{source}/two")
+    with pytest.raises(StreamingQueryException):
+        feeds.ingest_sales(spark, f"{source}/*", os.path.join(scratch_dir, "elsewhere"), checkpoint)

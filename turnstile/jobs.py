@@ -141,7 +141,13 @@ def game_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_fan_segments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _segments(clean_tables(spark, source_dir))
+    """Store the segment table as ``fan_segments``; raises unless it has exactly one row per clean fan."""
+    clean = clean_tables(spark, source_dir)
+    segments = _segments(clean).checkpoint(eager=True)
+    coverage = Q.check_segment_coverage(segments, clean.fans).first()
+    if coverage["result"] != "PASS":
+        raise PL.QualityCheckFailed(["check_segment_coverage"])
+    return publish(segments, "fan_segments")
 
 
 def segment_migration(spark: SparkSession, source_dir: str, days: int = 60) -> DataFrame:
@@ -538,27 +544,31 @@ def _feed(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}{{.parquet,}}"
 
 
-def sales_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    out = run_folder(spark, "sales_stream_ingest")
+def sales_stream_ingest(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
+    """Clean sales of the feed so far. With an ``output`` folder, a later run resumes there."""
+    out = output or run_folder(spark, "sales_stream_ingest")
     ST.ingest_sales(spark, _feed(source_dir, "ticket_sales"), f"{out}/sales", f"{out}/checkpoints/sales")
     return ST.clean_sales_table(spark, f"{out}/sales")
 
 
-def attendance_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    out = run_folder(spark, "attendance_stream_ingest")
+def attendance_stream_ingest(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
+    """Admitted scans per game of the feed so far. With an ``output`` folder, a later run resumes there."""
+    out = output or run_folder(spark, "attendance_stream_ingest")
     ST.ingest_sales(spark, _feed(source_dir, "ticket_sales"), f"{out}/sales", f"{out}/checkpoints/sales")
     ST.ingest_scans(spark, _feed(source_dir, "attendance"), f"{out}/sales", f"{out}/scans", f"{out}/checkpoints/scans")
-    return ST.scans_by_game(spark, f"{out}/scans")
+    return ST.scans_by_game(spark, f"{out}/scans", f"{out}/sales")
 
 
-def daily_sales_by_game(spark: SparkSession, source_dir: str) -> DataFrame:
-    out = run_folder(spark, "daily_sales_by_game")
+def daily_sales_by_game(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
+    """Sales per game and purchase day of the feed so far. With an ``output`` folder, a later run resumes there."""
+    out = output or run_folder(spark, "daily_sales_by_game")
     ST.ingest_sales(spark, _feed(source_dir, "ticket_sales"), f"{out}/sales", f"{out}/checkpoints/sales")
     return ST.daily_sales(ST.clean_sales_table(spark, f"{out}/sales"))
 
 
-def hourly_gate_scans(spark: SparkSession, source_dir: str) -> DataFrame:
-    out = run_folder(spark, "hourly_gate_scans")
+def hourly_gate_scans(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
+    """Scans per game and hour of the feed so far. With an ``output`` folder, a later run resumes there."""
+    out = output or run_folder(spark, "hourly_gate_scans")
     ST.hourly_scans(spark, _feed(source_dir, "attendance"), f"{out}/result", f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/result")
 

@@ -169,7 +169,15 @@ def key_numbers(results: dict[str, DataFrame], segments: DataFrame, campaigns: D
     lead = leaders.groupBy().pivot("role").agg(F.first(F.struct("name", "value")))
     weak = FD.weak_sponsors(results["sponsor_performance"], rules.weak_sponsor_count).agg(
         F.concat_ws(", ", F.collect_list("sponsor_name")).alias("weak_sponsors"))
-    frames = [kpi, ret, best, worst, days, soft, winback, upsell, member_share, roi, lead, weak]
+    ends = leaders.where(F.col("role").isin("best_campaign", "worst_campaign")).join(
+        results["campaign_performance"], F.col("name") == F.col("campaign_id")).agg(*[
+            F.max(F.when(F.col("role") == f"{end}_campaign", F.col(c))).alias(f"{end}_campaign_{c}")
+            for end in ("best", "worst") for c in ("conversion_rate_pct", "cost_per_conversion")])
+    low = FD.low_usage_members(segments).agg(
+        F.count("*").alias("low_usage_members"), F.sum(F.col("total_spend").cast("decimal(20,2)")).cast("double").alias("low_usage_revenue"))
+    few = FD.weak_sponsors(results["sponsor_performance"], rules.weak_sponsor_count).agg(
+        F.count("*").alias("weak_sponsor_count"), F.sum("engagements").cast("double").alias("weak_sponsor_engagements"))
+    frames = [kpi, ret, best, worst, days, soft, winback, upsell, member_share, roi, lead, weak, ends, low, few]
     row = reduce(lambda a, b: a.crossJoin(b), frames)
     flat = []
     for c in row.columns:
@@ -206,24 +214,24 @@ def recommendations(numbers: DataFrame) -> DataFrame:
          F.format_string("Plan offers to %d frequent buyers", n("plan_candidates")), n("plan_gain")),
         ("action", "Shift budget to owned channels", F.lit(None).cast("long"),
          F.format_string("Owned %.1fx vs paid %.1fx return", n("owned_roi"), n("paid_roi")), n("owned_roi")),
-        ("action", "Strengthen weak sponsor activations", F.lit(None).cast("long"),
-         F.format_string("Lowest engagement: %s", n("weak_sponsors")), F.lit(None).cast("double")),
-        ("action", "Reduce no-shows", F.lit(None).cast("long"),
-         F.format_string("Weekday no-shows %.1f%% vs weekend %.1f%%", n("weekday_no_show_pct"),
-                         n("weekend_no_show_pct")), F.lit(None).cast("double")),
+        ("action", "Strengthen weak sponsor activations", n("weak_sponsor_count"),
+         F.format_string("Lowest engagement: %s", n("weak_sponsors")), n("weak_sponsor_engagements")),
+        ("action", "Reduce no-shows", n("low_usage_members"),
+         F.format_string("Weekday no-shows %.1f%% vs weekend %.1f%%; %d members use few of their tickets", n("weekday_no_show_pct"),
+                         n("weekend_no_show_pct"), n("low_usage_members")), n("low_usage_revenue")),
     ]
-    parts = [numbers.select(F.lit(k).alias("kind"), F.lit(t).alias("topic"), a.cast("long").alias("audience"),
-                            e.alias("evidence"), v.cast("double").alias("value")) for k, t, a, e, v in rows]
-    return reduce(DataFrame.unionByName, parts)
+    structs = [F.struct(F.lit(k).alias("kind"), F.lit(t).alias("topic"), a.cast("long").alias("audience"),
+                        e.alias("evidence"), v.cast("double").alias("value")) for k, t, a, e, v in rows]
+    return numbers.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
 
 
 def run_analyses(spark: SparkSession, clean: CleanTables, segments: DataFrame, out_dir: str) -> DataFrame:
-    """Write each analysis as an ordered CSV folder with a header and the findings as JSON; (analysis, rows)."""
+    """Write each analysis as one ordered CSV file with a header and the findings as JSON; (analysis, rows)."""
     results = season_analyses(clean, segments)
     counts = []
     for name in ANALYSES:
         path = os.path.join(out_dir, "analyses", name)
-        results[name].write.mode("overwrite").option("header", True).csv(path)
+        results[name].coalesce(1).write.mode("overwrite").option("header", True).csv(path)
         counts.append(spark.read.option("header", True).csv(path).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("analysis"), F.col("rows").cast("long")))
     numbers = key_numbers(results, segments, clean.campaigns)

@@ -7,7 +7,7 @@ overwrite, so a batch replayed after a failure replaces its own output instead o
 * :func:`ingest_sales` keeps the first received row per transaction: rows already stored (clean or quarantined) are
   dropped, zero or negative quantities go to quarantine, labels are normalised.
 * :func:`ingest_scans` admits a scan once its sale is in the clean sales table; scans whose sale is unknown wait in
-  a pending set that is re-checked on every batch, so a late sale re-admits them.
+  a pending set that is re-checked on every batch and every reading of the totals, so a late sale re-admits them.
 * :func:`daily_sales` sums the ingested sales; :func:`hourly_scans` is a stateful streaming aggregation.
 """
 
@@ -29,11 +29,17 @@ SALES_OUTPUT = ("transaction_id", "fan_id", "game_id", "ticket_type", "seat_sect
 
 
 def _stored(spark: SparkSession, path: str, schema: StructType, exclude_batch: int | None = None) -> DataFrame:
-    """Rows of a batch-partitioned table, without the given batch (so a replayed batch ignores its own output)."""
+    """Rows of a batch-partitioned table, without the given batch (so a replayed batch ignores its own output).
+
+    Only before the first batch may the table be missing. History that is gone or can't be read later on is an error:
+    taken as empty, it would let earlier rows count again.
+    """
     read_schema = StructType(list(schema.fields) + [StructField("batch_id", LongType(), True)])
     try:
         df = spark.read.schema(read_schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if exclude_batch or error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
     if exclude_batch is not None:
         df = df.where(F.col("batch_id") != exclude_batch)
@@ -108,21 +114,29 @@ def ingest_scans(spark: SparkSession, source: str, sales_table: str, table: str,
     _run(reader.parquet(source), checkpoint, process)
 
 
-def _latest_pending(spark: SparkSession, root: str, before: int) -> DataFrame:
-    """The pending scans as left by the last batch before ``before``."""
+def _latest_pending(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
+    """The pending scans as left by the last batch (before batch ``before``)."""
     read_schema = StructType(list(ATTENDANCE.fields) + [StructField("batch_id", LongType(), True)])
     try:
         df = spark.read.schema(read_schema).parquet(root)
-    except AnalysisException:
+    except AnalysisException as error:
+        if before or error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], ATTENDANCE)
-    df = df.where(F.col("batch_id") < before)
+    if before is not None:
+        df = df.where(F.col("batch_id") < before)
     last = df.agg(F.max("batch_id").alias("__b"))
     return df.join(last, F.col("batch_id") == F.col("__b")).select(*ATTENDANCE.fieldNames())
 
 
-def scans_by_game(spark: SparkSession, table: str) -> DataFrame:
-    """Scans, scanned tickets and scanned transactions per game over the admitted scans."""
-    accepted = _stored(spark, os.path.join(table, "accepted"), StructType(ATTENDANCE.fields))
+def scans_by_game(spark: SparkSession, table: str, sales_table: str) -> DataFrame:
+    """Scans, scanned tickets and scanned transactions per game over the admitted scans.
+
+    Scans that wait for their sale count as soon as it has arrived, whether new scans have landed since or not.
+    """
+    waiting = _latest_pending(spark, os.path.join(table, "pending"))
+    accepted = _stored(spark, os.path.join(table, "accepted"), StructType(ATTENDANCE.fields)).unionByName(
+        waiting.join(clean_sales_table(spark, sales_table).select("transaction_id"), "transaction_id", "left_semi"))
     return accepted.groupBy("game_id").agg(
         F.count(F.lit(1)).cast("long").alias("scans"),
         F.sum("tickets_scanned").cast("long").alias("tickets_scanned"),
