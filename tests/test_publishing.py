@@ -44,7 +44,9 @@ def test_analyses_and_findings(spark, sf001, scratch_dir):
     sized = {r["topic"]: r["audience"] for r in advice.where("kind = 'action'").collect()}
     assert len(sized) == 6 and sized["Reduce no-shows"] > 0 and sized["Strengthen weak sponsor activations"] == 2
     numbers = spark.read.json(os.path.join(scratch_dir, "findings", "key_numbers")).first()
-    assert numbers["best_campaign_cost_per_conversion"] < numbers["worst_campaign_cost_per_conversion"]
+    best = jobs.campaign_performance(spark, sf001).first()
+    assert numbers["best_campaign"] == best["campaign_id"]
+    assert numbers["best_campaign_cost_per_conversion"] == best["cost_per_conversion"]
 
 
 def test_load_stops_when_a_check_fails(spark, sf001, scratch_dir):
