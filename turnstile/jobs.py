@@ -32,8 +32,18 @@ from turnstile.streaming import feeds as ST
 from turnstile.operators import feed_reports as FE
 
 
-def clean_tables(spark: SparkSession, source_dir: str) -> CL.CleanTables:
-    return CL.CleanTables(R.read_raw(spark, source_dir))
+def clean_tables(spark: SparkSession, source_dir: str, **options) -> CL.CleanTables:
+    return CL.CleanTables(R.read_raw(spark, source_dir), **options)
+
+
+def _summed(spark: SparkSession, source_dir: str) -> CL.CleanTables:
+    """Clean tables for sums over sales: only the columns that those read are stored."""
+    return clean_tables(spark, source_dir, sales_columns=CL.SUMMED_COLUMNS)
+
+
+def _streamed(spark: SparkSession, source_dir: str) -> CL.CleanTables:
+    """Clean tables for a job that reads each only once or twice: nothing is stored."""
+    return clean_tables(spark, source_dir, materialise=False)
 
 
 def _segments(clean: CL.CleanTables) -> DataFrame:
@@ -81,17 +91,17 @@ def impute_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def drop_orphan_attendance(spark: SparkSession, source_dir: str) -> DataFrame:
-    clean = clean_tables(spark, source_dir)
+    clean = _streamed(spark, source_dir)
     return CL.orphan_attendance(clean.raw.attendance, clean.sales_unimputed)
 
 
 def cleaning_log(spark: SparkSession, source_dir: str) -> DataFrame:
-    clean = clean_tables(spark, source_dir)
+    clean = _streamed(spark, source_dir)
     return CL.cleaning_log(clean.raw, clean)
 
 
 def row_count_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    clean = clean_tables(spark, source_dir)
+    clean = _streamed(spark, source_dir)
     return CL.row_count_audit(clean.raw, clean)
 
 
@@ -99,40 +109,40 @@ def row_count_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def game_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _game_summary(clean_tables(spark, source_dir))
+    return _game_summary(_summed(spark, source_dir))
 
 
 def fan_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    c = clean_tables(spark, source_dir)
+    c = _summed(spark, source_dir)
     return SU.fan_summary(c.fans, c.games, c.ticket_sales, c.attendance, c.campaign_responses)
 
 
 def fan_recency(spark: SparkSession, source_dir: str) -> DataFrame:
-    c = clean_tables(spark, source_dir)
+    c = _streamed(spark, source_dir)
     summary = SU.fan_summary(c.fans, c.games, c.sales_unimputed, c.attendance, c.campaign_responses)
     return SU.add_recency(summary, c.games).select("fan_id", "recency_days")
 
 
 def engagement_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    c = clean_tables(spark, source_dir)
+    c = _streamed(spark, source_dir)
     summary = SU.fan_summary(c.fans, c.games, c.sales_unimputed, c.attendance, c.campaign_responses)
     return SU.add_engagement(summary).select("fan_id", "attendance_rate", "open_rate", "engagement_score")
 
 
 def rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    c = clean_tables(spark, source_dir)
+    c = _summed(spark, source_dir)
     summary = SU.fan_summary(c.fans, c.games, c.ticket_sales, c.attendance, c.campaign_responses)
     return SG.rfm_scores(SU.add_recency(summary, c.games))
 
 
 def high_value_threshold(spark: SparkSession, source_dir: str) -> DataFrame:
-    c = clean_tables(spark, source_dir)
+    c = _summed(spark, source_dir)
     summary = SU.fan_summary(c.fans, c.games, c.ticket_sales, c.attendance, c.campaign_responses)
     return SG.high_value_threshold(summary)
 
 
 def season_half_flags(spark: SparkSession, source_dir: str) -> DataFrame:
-    c = clean_tables(spark, source_dir)
+    c = _streamed(spark, source_dir)
     return SU.season_half_flags(c.sales_unimputed, c.games)
 
 
@@ -142,7 +152,7 @@ def game_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_fan_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the segment table as ``fan_segments``; raises unless it has exactly one row per clean fan."""
-    clean = clean_tables(spark, source_dir)
+    clean = _summed(spark, source_dir)
     segments = _segments(clean).checkpoint(eager=True)
     coverage = Q.check_segment_coverage(segments, clean.fans).first()
     if coverage["result"] != "PASS":
@@ -161,24 +171,24 @@ def segment_migration(spark: SparkSession, source_dir: str, days: int = 60) -> D
 
 
 def season_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    c = clean_tables(spark, source_dir)
+    c = _summed(spark, source_dir)
     return A.season_kpis(c.games, c.ticket_sales, c.attendance, c.campaigns, c.sponsorship)
 
 
 def game_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.game_performance(_game_summary(clean_tables(spark, source_dir)))
+    return A.game_performance(_game_summary(_summed(spark, source_dir)))
 
 
 def opponent_and_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.opponent_and_weekday(_game_summary(clean_tables(spark, source_dir)))
+    return A.opponent_and_weekday(_game_summary(_summed(spark, source_dir)))
 
 
 def segment_value(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.segment_value(_segments(clean_tables(spark, source_dir)))
+    return A.segment_value(_segments(_summed(spark, source_dir)))
 
 
 def repeat_and_retention(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.repeat_and_retention(_segments(clean_tables(spark, source_dir)))
+    return A.repeat_and_retention(_segments(_summed(spark, source_dir)))
 
 
 def campaign_performance(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -190,7 +200,7 @@ def campaign_type_performance(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def conversion_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
-    c = clean_tables(spark, source_dir)
+    c = _summed(spark, source_dir)
     return A.conversion_by_segment(c.campaign_responses, _segments(c))
 
 
@@ -203,12 +213,12 @@ def activation_performance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def at_risk_fans(spark: SparkSession, source_dir: str) -> DataFrame:
-    c = clean_tables(spark, source_dir)
+    c = _summed(spark, source_dir)
     return A.at_risk_fans(_segments(c), c.fans)
 
 
 def plan_upsell_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
-    c = clean_tables(spark, source_dir)
+    c = _summed(spark, source_dir)
     return A.plan_upsell_candidates(_segments(c), c.fans)
 
 
@@ -220,35 +230,35 @@ def _performance(clean: CL.CleanTables) -> DataFrame:
 
 
 def soft_games(spark: SparkSession, source_dir: str) -> DataFrame:
-    return FD.soft_games(_performance(clean_tables(spark, source_dir)))
+    return FD.soft_games(_performance(_summed(spark, source_dir)))
 
 
 def soft_game_opportunity(spark: SparkSession, source_dir: str) -> DataFrame:
-    return FD.soft_game_opportunity(_performance(clean_tables(spark, source_dir)))
+    return FD.soft_game_opportunity(_performance(_summed(spark, source_dir)))
 
 
 def demand_extremes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return FD.demand_extremes(A.opponent_and_weekday(_game_summary(clean_tables(spark, source_dir))))
+    return FD.demand_extremes(A.opponent_and_weekday(_game_summary(_summed(spark, source_dir))))
 
 
 def no_show_by_day_type(spark: SparkSession, source_dir: str) -> DataFrame:
-    return FD.no_show_by_day_type(_performance(clean_tables(spark, source_dir)))
+    return FD.no_show_by_day_type(_performance(_summed(spark, source_dir)))
 
 
 def winback_opportunity(spark: SparkSession, source_dir: str) -> DataFrame:
-    return FD.winback_opportunity(_segments(clean_tables(spark, source_dir)))
+    return FD.winback_opportunity(_segments(_summed(spark, source_dir)))
 
 
 def upsell_opportunity(spark: SparkSession, source_dir: str) -> DataFrame:
-    return FD.upsell_opportunity(_segments(clean_tables(spark, source_dir)))
+    return FD.upsell_opportunity(_segments(_summed(spark, source_dir)))
 
 
 def low_usage_members(spark: SparkSession, source_dir: str) -> DataFrame:
-    return FD.low_usage_members(_segments(clean_tables(spark, source_dir)))
+    return FD.low_usage_members(_segments(_summed(spark, source_dir)))
 
 
 def tier_day_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
-    return FD.tier_day_matrix(_performance(clean_tables(spark, source_dir)))
+    return FD.tier_day_matrix(_performance(_summed(spark, source_dir)))
 
 
 def owned_vs_paid_roi(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -256,7 +266,7 @@ def owned_vs_paid_roi(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def leaders(spark: SparkSession, source_dir: str) -> DataFrame:
-    c = clean_tables(spark, source_dir)
+    c = _summed(spark, source_dir)
     return FD.leaders(
         A.campaign_performance(c.campaigns), A.campaign_type_performance(c.campaigns),
         A.conversion_by_segment(c.campaign_responses, _segments(c)), A.sponsor_performance(c.sponsorship),
@@ -273,11 +283,11 @@ def sponsor_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def lowest_games(spark: SparkSession, source_dir: str) -> DataFrame:
-    return FD.lowest_games(_performance(clean_tables(spark, source_dir)))
+    return FD.lowest_games(_performance(_summed(spark, source_dir)))
 
 
 def active_segments(spark: SparkSession, source_dir: str) -> DataFrame:
-    c = clean_tables(spark, source_dir)
+    c = _summed(spark, source_dir)
     seg = _segments(c)
     return FD.active_segments(A.segment_totals(seg), A.conversion_by_segment(c.campaign_responses, seg))
 
@@ -296,7 +306,7 @@ def attribute_first_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def attribute_last_touch(spark: SparkSession, source_dir: str) -> DataFrame:
-    c = clean_tables(spark, source_dir)
+    c = _streamed(spark, source_dir)
     return CP.attribute_last_touch(c.sales_unimputed, c.campaign_responses, c.campaigns)
 
 
@@ -347,12 +357,12 @@ def partner_package_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def first_seen(spark: SparkSession, source_dir: str) -> DataFrame:
-    c = clean_tables(spark, source_dir)
+    c = _streamed(spark, source_dir)
     return IN.first_seen(c.fans, c.sales_unimputed)
 
 
 def open_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
-    c = clean_tables(spark, source_dir)
+    c = _streamed(spark, source_dir)
     return IN.open_inventory(c.games, c.sales_unimputed)
 
 
@@ -372,7 +382,7 @@ def enrich_schedule(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def scan_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    c = clean_tables(spark, source_dir)
+    c = _streamed(spark, source_dir)
     return IN.scan_totals(c.games, c.attendance)
 
 
@@ -404,32 +414,32 @@ def check_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_sale_references(spark: SparkSession, source_dir: str) -> DataFrame:
-    c = clean_tables(spark, source_dir)
+    c = _streamed(spark, source_dir)
     return Q.check_sale_references(c.sales_unimputed, c.fans, c.games)
 
 
 def check_attendance_has_sale(spark: SparkSession, source_dir: str) -> DataFrame:
-    c = clean_tables(spark, source_dir)
+    c = _streamed(spark, source_dir)
     return Q.check_attendance_has_sale(c.attendance, c.sales_unimputed)
 
 
 def check_row_parity(spark: SparkSession, source_dir: str) -> DataFrame:
-    c = clean_tables(spark, source_dir)
+    c = _streamed(spark, source_dir)
     return Q.check_row_parity(c.attendance, c.sales_unimputed)
 
 
 def check_capacity(spark: SparkSession, source_dir: str) -> DataFrame:
-    c = clean_tables(spark, source_dir)
+    c = _streamed(spark, source_dir)
     return Q.check_capacity(c.sales_unimputed, c.games)
 
 
 def check_scans(spark: SparkSession, source_dir: str) -> DataFrame:
-    c = clean_tables(spark, source_dir)
+    c = _streamed(spark, source_dir)
     return Q.check_scans(c.attendance, c.sales_unimputed)
 
 
 def check_positive_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Q.check_positive_revenue(clean_tables(spark, source_dir).ticket_sales)
+    return Q.check_positive_revenue(_summed(spark, source_dir).ticket_sales)
 
 
 def check_campaign_totals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -438,7 +448,7 @@ def check_campaign_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_segment_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
-    c = clean_tables(spark, source_dir)
+    c = _summed(spark, source_dir)
     return Q.check_segment_coverage(_segments(c), c.fans)
 
 
@@ -455,9 +465,9 @@ def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def season_model(spark: SparkSession, source_dir: str) -> M.SeasonModel:
-    """The dashboard model over clean tables and segments materialised once (every visual reads them often)."""
-    clean, segments = _loaded(spark, source_dir)
-    return M.SeasonModel(clean, segments)
+    """The dashboard model; each of its tables is built when a visual first needs it."""
+    columns = (*CL.SUMMED_COLUMNS, "purchase_channel", "campaign_id")
+    return M.SeasonModel(clean_tables(spark, source_dir, sales_columns=columns))
 
 
 def measure_table(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -492,7 +502,7 @@ def no_show_by_tier(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def revenue_by_ticket_type(spark: SparkSession, source_dir: str) -> DataFrame:
-    return D.revenue_by_ticket_type(clean_tables(spark, source_dir).ticket_sales)
+    return D.revenue_by_ticket_type(_summed(spark, source_dir).ticket_sales)
 
 
 def games_needing_support(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -504,11 +514,11 @@ def fan_cards(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def segment_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    return D.segment_profile(_segments(clean_tables(spark, source_dir)))
+    return D.segment_profile(_segments(_summed(spark, source_dir)))
 
 
 def rfm_grid(spark: SparkSession, source_dir: str) -> DataFrame:
-    return D.rfm_grid(_segments(clean_tables(spark, source_dir)))
+    return D.rfm_grid(_segments(_summed(spark, source_dir)))
 
 
 def marketing_cards(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -532,7 +542,7 @@ def engagement_vs_attendance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def slicer_values(spark: SparkSession, source_dir: str) -> DataFrame:
-    c = clean_tables(spark, source_dir)
+    c = _streamed(spark, source_dir)
     return D.slicer_values(c.games, c.fans, c.campaigns, c.sponsorship)
 
 
@@ -617,18 +627,18 @@ def fan_profile_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_unique_buyers_by_game(spark: SparkSession, source_dir: str) -> DataFrame:
-    return AP.approx_unique_buyers(clean_tables(spark, source_dir).sales_unimputed)
+    return AP.approx_unique_buyers(_streamed(spark, source_dir).sales_unimputed)
 
 
 def approx_high_value_threshold(spark: SparkSession, source_dir: str) -> DataFrame:
-    c = clean_tables(spark, source_dir)
+    c = _summed(spark, source_dir)
     summary = SU.fan_summary(c.fans, c.games, c.ticket_sales, c.attendance, c.campaign_responses)
     return AP.approx_high_value_threshold(summary)
 
 
 def conversion_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
     c = clean_tables(spark, source_dir)
-    return PR.conversion_propensity(SG.fan_profile(c), c.campaign_responses)
+    return PR.conversion_propensity(c.fans, c.games, c.ticket_sales, c.attendance, c.campaigns, c.campaign_responses)
 
 
 # ---- further dashboard visuals ------------------------------------------------------------------------------
@@ -655,8 +665,8 @@ def spend_vs_engagement(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def retention_targets(spark: SparkSession, source_dir: str) -> DataFrame:
-    clean, segments = _loaded(spark, source_dir)
-    return D.retention_targets(segments, clean.fans)
+    clean = _summed(spark, source_dir)
+    return D.retention_targets(_segments(clean), clean.fans)
 
 
 def conversion_by_campaign(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -17,11 +17,14 @@ from turnstile.functions.numeric import MONEY, round_ratio, scaled_units
 from turnstile.functions.ranking import exact_quantile
 from turnstile.functions.text import blank_to_null, canonical_channel, standardize_city
 from turnstile.config import WEEKEND_DAYS
-from turnstile.session import checkpoint_dir
+from turnstile.session import stored
 from turnstile.sources.readers import Tables
 
 INVALID_QUANTITY_REASON = "Zero or negative quantity"
 
+# What sums by game, fan, section and ticket type read of a sale, with the columns that imputing its revenue needs.
+SUMMED_COLUMNS = ("transaction_id", "fan_id", "game_id", "ticket_type", "seat_section", "quantity", "ticket_revenue")
+
 
 def keep_first(df: DataFrame, key: str | Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """One row per key: the first in ``order``. Spark plans the ``row_number() = 1`` filter as a group limit, so
@@ -129,9 +132,9 @@ def imputed_revenue(sales: DataFrame) -> DataFrame:
     return filled.select("transaction_id", round_ratio(revenue, F.lit(10**7), 2).alias("ticket_revenue"))
 
 
-def impute_revenue(sales: DataFrame) -> DataFrame:
-    """Sales with missing revenue filled from median unit prices; other rows untouched."""
-    fills = imputed_revenue(sales)
+def impute_revenue(sales: DataFrame, fills: DataFrame | None = None) -> DataFrame:
+    """Sales with missing revenue filled from ``fills`` (by default median unit prices); other rows untouched."""
+    fills = imputed_revenue(sales) if fills is None else fills
     present = sales.where(F.col("ticket_revenue").isNotNull())
     missing = sales.where(F.col("ticket_revenue").isNull()).drop("ticket_revenue")
     filled = missing.join(fills.select("transaction_id", F.col("ticket_revenue").cast(MONEY)), "transaction_id", "left")
@@ -153,23 +156,18 @@ class CleanTables:
     """The clean season tables, derived lazily from the raw ones.
 
     Each table is built on first use, so a job that never needs imputed revenue never computes medians. Fans and
-    sales feed many branches of one query, each pruned to different columns (so Spark cannot share their shuffles);
-    with ``materialise`` they are computed once and frozen with a reliable checkpoint in the shared checkpoint folder.
+    sales feed many branches of most queries, so they are computed once and stored; of sales, only ``sales_columns``
+    (by default all). Of imputed revenue, only the filled rows are stored. Jobs that read clean sales once or twice
+    pass ``materialise=False``: their few columns go straight from the scan to the sum.
     """
 
-    def __init__(self, raw: Tables, materialise: bool | None = None):
+    def __init__(self, raw: Tables, materialise: bool = True, sales_columns: Sequence[str] | None = None):
         self.raw = raw
         self.materialise = materialise
+        self.sales_columns = sales_columns
 
     def _freeze(self, df: DataFrame) -> DataFrame:
-        materialise = self.materialise
-        if materialise is None:
-            setting = df.sparkSession.conf.get("turnstile.materialise.clean", "true")
-            materialise = setting.lower() == "true"
-        if not materialise:
-            return df
-        checkpoint_dir(df.sparkSession)
-        return df.checkpoint(eager=True)
+        return stored(df) if self.materialise else df
 
     @cached_property
     def fans(self) -> DataFrame:
@@ -187,11 +185,12 @@ class CleanTables:
     @cached_property
     def sales_unimputed(self) -> DataFrame:
         """Deduplicated, valid-quantity sales with standard labels; revenue as given (nulls kept)."""
-        return self._freeze(normalise_sales_labels(drop_invalid_quantity(self.sales_deduped)))
+        sales = normalise_sales_labels(drop_invalid_quantity(self.sales_deduped))
+        return self._freeze(sales.select(*self.sales_columns) if self.sales_columns else sales)
 
     @cached_property
     def ticket_sales(self) -> DataFrame:
-        return self._freeze(impute_revenue(self.sales_unimputed))
+        return impute_revenue(self.sales_unimputed, self._freeze(imputed_revenue(self.sales_unimputed)))
 
     @cached_property
     def attendance(self) -> DataFrame:

@@ -1,11 +1,12 @@
 """The data behind each dashboard visual, evaluated with :func:`turnstile.operators.measures.measure_table`.
 
-Selections are optional sets of values; an absent set selects everything. Results are unrounded fractions.
+Selections are optional sets of values; an absent set selects everything. Results are unrounded fractions. The few
+datasets that take rows instead of a model get theirs from ``model.selected``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,14 +16,18 @@ from turnstile.operators.measures import SeasonModel, measure_table
 from turnstile.operators.summaries import game_calendar
 
 
+# What a viewer has selected: column -> chosen values. A column that doesn't reach a figure leaves it as it is.
+Selections = Mapping[str, Sequence] | None
+
+
 def _where(**sets: Sequence | None) -> dict:
     return {k: list(v) for k, v in sets.items() if v is not None}
 
 
-def executive_cards(model: SeasonModel) -> DataFrame:
+def executive_cards(model: SeasonModel, where: Selections = None) -> DataFrame:
     out = measure_table(model, ["ticket_revenue", "attendance_rate", "avg_ticket_price", "sell_through",
                                 "repeat_purchase_rate", "fan_retention_rate", "conversion_rate",
-                                "sponsor_engagements"])
+                                "sponsor_engagements"], where=where)
     return out.select("ticket_revenue", "attendance_rate", "avg_ticket_price", "sell_through",
                       "repeat_purchase_rate", F.col("fan_retention_rate").alias("retention_rate"),
                       "conversion_rate", "sponsor_engagements")
@@ -36,9 +41,9 @@ def ticketing_cards(model: SeasonModel, tiers: Sequence[str] | None = None, day_
     return out.select("tickets_sold", "revenue_per_game", "sell_through", "no_show_rate", "unsold_seats")
 
 
-def sell_through_matrix(model: SeasonModel) -> DataFrame:
+def sell_through_matrix(model: SeasonModel, where: Selections = None) -> DataFrame:
     """Sell-through (ratio of sums) per tier, weekdays as columns, Monday first; null without a game."""
-    cells = measure_table(model, ["tickets_sold", "capacity"], by=["opponent_tier", "weekday"])
+    cells = measure_table(model, ["tickets_sold", "capacity"], by=["opponent_tier", "weekday"], where=where)
     cells = cells.where(F.col("capacity").isNotNull()).withColumn(
         "st", F.try_divide(F.coalesce(F.col("tickets_sold"), F.lit(0)).cast("double"), F.col("capacity").cast("double"))
     )
@@ -46,9 +51,9 @@ def sell_through_matrix(model: SeasonModel) -> DataFrame:
     return pivoted.select("opponent_tier", *[F.col(d).alias(d.lower()) for d in WEEKDAYS]).orderBy("opponent_tier")
 
 
-def no_show_by_tier(model: SeasonModel) -> DataFrame:
+def no_show_by_tier(model: SeasonModel, where: Selections = None) -> DataFrame:
     out = measure_table(model, ["games_played", "tickets_sold", "tickets_scanned", "no_show_rate"],
-                        by=["opponent_tier", "day_type"])
+                        by=["opponent_tier", "day_type"], where=where)
     return out.where(F.col("games_played") > 0).select(
         "opponent_tier", "day_type", "tickets_sold", "tickets_scanned", "no_show_rate"
     ).orderBy("opponent_tier", "day_type")
@@ -63,9 +68,9 @@ def revenue_by_ticket_type(sales: DataFrame) -> DataFrame:
     ).orderBy(F.col("revenue").desc_nulls_last(), "ticket_type")
 
 
-def games_needing_support(model: SeasonModel) -> DataFrame:
+def games_needing_support(model: SeasonModel, where: Selections = None) -> DataFrame:
     out = measure_table(model, ["tickets_sold", "unsold_seats", "sell_through", "no_show_rate", "avg_ticket_price",
-                                "capacity"], by=["game_id", "game_label", "opponent_tier", "weekday"])
+                                "capacity"], by=["game_id", "game_label", "opponent_tier", "weekday"], where=where)
     return out.where(F.col("capacity").isNotNull()).select(
         "game_id", "game_label", "opponent_tier", "weekday", "tickets_sold", "unsold_seats", "sell_through",
         F.when(F.col("tickets_sold") > 0, F.col("no_show_rate")).alias("no_show_rate"), "avg_ticket_price",
@@ -114,10 +119,10 @@ def marketing_cards(model: SeasonModel, campaign_types: Sequence[str] | None = N
                       "campaign_revenue", F.col("campaign_roi").alias("roi"))
 
 
-def campaign_detail(model: SeasonModel) -> DataFrame:
+def campaign_detail(model: SeasonModel, where: Selections = None) -> DataFrame:
     keys = ["campaign_name", "campaign_type", "channel", "target_segment"]
     out = measure_table(model, ["campaign_cost", "messages_sent", "response_rate", "conversion_rate",
-                                "campaign_revenue", "cost_per_conversion", "campaign_roi"], by=keys)
+                                "campaign_revenue", "cost_per_conversion", "campaign_roi"], by=keys, where=where)
     return out.where(F.col("campaign_cost").isNotNull()).select(
         *keys, F.col("campaign_cost").alias("cost"), F.col("messages_sent").alias("messages"), "response_rate",
         "conversion_rate", F.col("campaign_revenue").alias("revenue"), "cost_per_conversion",
@@ -135,18 +140,18 @@ def sponsor_cards(model: SeasonModel, sponsors: Sequence[str] | None = None,
                       F.col("estimated_partner_value").alias("estimated_value"))
 
 
-def partner_activation_matrix(model: SeasonModel) -> DataFrame:
+def partner_activation_matrix(model: SeasonModel, where: Selections = None) -> DataFrame:
     out = measure_table(model, ["sponsor_impressions", "sponsor_engagements", "engagement_rate",
-                                "estimated_partner_value"], by=["sponsor_name", "activation_name"])
+                                "estimated_partner_value"], by=["sponsor_name", "activation_name"], where=where)
     return out.select("sponsor_name", "activation_name", F.col("sponsor_impressions").alias("impressions"),
                       F.col("sponsor_engagements").alias("engagements"), "engagement_rate",
                       F.col("estimated_partner_value").alias("estimated_value")).orderBy(
         F.col("engagements").desc(), "sponsor_name", "activation_name")
 
 
-def engagement_vs_attendance(model: SeasonModel) -> DataFrame:
+def engagement_vs_attendance(model: SeasonModel, where: Selections = None) -> DataFrame:
     out = measure_table(model, ["games_played", "tickets_scanned", "sponsor_engagements"],
-                        by=["game_id", "game_label", "opponent_tier"])
+                        by=["game_id", "game_label", "opponent_tier"], where=where)
     return out.where(F.col("games_played") > 0).select(
         "game_id", "game_label", "opponent_tier", "tickets_scanned",
         F.col("sponsor_engagements").alias("engagements"),
@@ -317,37 +322,37 @@ SEGMENT_REFERENCE_SQL = {
 }
 
 
-def _by(model: SeasonModel, measures: list[str], by: list[str], order, keep=None) -> DataFrame:
-    out = measure_table(model, measures, by=by)
+def _by(model: SeasonModel, where: Selections, measures: list[str], by: list[str], order, keep=None) -> DataFrame:
+    out = measure_table(model, measures, by=by, where=where)
     if keep is not None:
         out = out.where(keep)
     return out.orderBy(*order)
 
 
-def revenue_by_game(model: SeasonModel) -> DataFrame:
+def revenue_by_game(model: SeasonModel, where: Selections = None) -> DataFrame:
     """Ticket revenue per game label, in date order."""
-    return _by(model, ["ticket_revenue"], ["game_date", "game_id", "game_label"], ["game_date", "game_id"])
+    return _by(model, where, ["ticket_revenue"], ["game_date", "game_id", "game_label"], ["game_date", "game_id"])
 
 
-def revenue_by_segment(model: SeasonModel) -> DataFrame:
+def revenue_by_segment(model: SeasonModel, where: Selections = None) -> DataFrame:
     """Segment revenue (blank unless above zero), highest first."""
-    return _by(model, ["segment_revenue"], ["segment"], [F.col("segment_revenue").desc_nulls_last(), "segment"])
+    return _by(model, where, ["segment_revenue"], ["segment"], [F.col("segment_revenue").desc_nulls_last(), "segment"])
 
 
-def sold_vs_scanned(model: SeasonModel) -> DataFrame:
+def sold_vs_scanned(model: SeasonModel, where: Selections = None) -> DataFrame:
     """Tickets scanned, no-show tickets and capacity per game label, in date order."""
-    return _by(model, ["tickets_scanned", "no_show_tickets", "capacity"], ["game_date", "game_id", "game_label"],
+    return _by(model, where, ["tickets_scanned", "no_show_tickets", "capacity"], ["game_date", "game_id", "game_label"],
                ["game_date", "game_id"])
 
 
-def segment_size(model: SeasonModel) -> DataFrame:
+def segment_size(model: SeasonModel, where: Selections = None) -> DataFrame:
     """Buyers per segment, largest first."""
-    return _by(model, ["buyers_in_segment"], ["segment"], [F.col("buyers_in_segment").desc(), "segment"])
+    return _by(model, where, ["buyers_in_segment"], ["segment"], [F.col("buyers_in_segment").desc(), "segment"])
 
 
-def spend_vs_engagement(model: SeasonModel) -> DataFrame:
+def spend_vs_engagement(model: SeasonModel, where: Selections = None) -> DataFrame:
     """Average engagement, spend per buyer and buyers per segment."""
-    return _by(model, ["avg_engagement_score", "avg_spend_per_fan", "buyers_in_segment"], ["segment"], ["segment"])
+    return _by(model, where, ["avg_engagement_score", "avg_spend_per_fan", "buyers_in_segment"], ["segment"], ["segment"])
 
 
 def retention_targets(segments: DataFrame, fans: DataFrame) -> DataFrame:
@@ -357,43 +362,43 @@ def retention_targets(segments: DataFrame, fans: DataFrame) -> DataFrame:
         F.col("total_spend").desc(), "fan_id")
 
 
-def conversion_by_campaign(model: SeasonModel) -> DataFrame:
+def conversion_by_campaign(model: SeasonModel, where: Selections = None) -> DataFrame:
     """Message conversion rate per campaign name, highest first."""
-    return _by(model, ["conversion_rate"], ["campaign_name"], [F.col("conversion_rate").desc_nulls_last(),
+    return _by(model, where, ["conversion_rate"], ["campaign_name"], [F.col("conversion_rate").desc_nulls_last(),
                                                                 "campaign_name"])
 
 
-def segment_conversion(model: SeasonModel) -> DataFrame:
+def segment_conversion(model: SeasonModel, where: Selections = None) -> DataFrame:
     """Message conversion rate per fan segment, highest first."""
-    return _by(model, ["conversion_rate", "messages_sent"], ["segment"],
+    return _by(model, where, ["conversion_rate", "messages_sent"], ["segment"],
                [F.col("conversion_rate").desc_nulls_last(), "segment"], F.col("messages_sent") > 0)
 
 
-def roi_by_campaign_type(model: SeasonModel) -> DataFrame:
+def roi_by_campaign_type(model: SeasonModel, where: Selections = None) -> DataFrame:
     """Campaign ROI of the pooled stored totals per type, highest first."""
-    return _by(model, ["campaign_roi"], ["campaign_type"], [F.col("campaign_roi").desc_nulls_last(), "campaign_type"])
+    return _by(model, where, ["campaign_roi"], ["campaign_type"], [F.col("campaign_roi").desc_nulls_last(), "campaign_type"])
 
 
-def revenue_by_campaign(model: SeasonModel) -> DataFrame:
+def revenue_by_campaign(model: SeasonModel, where: Selections = None) -> DataFrame:
     """Stored campaign revenue per campaign name, highest first."""
-    return _by(model, ["campaign_revenue"], ["campaign_name"], [F.col("campaign_revenue").desc_nulls_last(),
+    return _by(model, where, ["campaign_revenue"], ["campaign_name"], [F.col("campaign_revenue").desc_nulls_last(),
                                                                  "campaign_name"])
 
 
-def engagements_by_partner(model: SeasonModel) -> DataFrame:
+def engagements_by_partner(model: SeasonModel, where: Selections = None) -> DataFrame:
     """Sponsor engagements per sponsor name, highest first."""
-    return _by(model, ["sponsor_engagements"], ["sponsor_name"], [F.col("sponsor_engagements").desc(),
+    return _by(model, where, ["sponsor_engagements"], ["sponsor_name"], [F.col("sponsor_engagements").desc(),
                                                                   "sponsor_name"])
 
 
-def rate_by_activation(model: SeasonModel) -> DataFrame:
+def rate_by_activation(model: SeasonModel, where: Selections = None) -> DataFrame:
     """Engagement rate per activation kind, highest first."""
-    return _by(model, ["engagement_rate"], ["activation_name"], [F.col("engagement_rate").desc_nulls_last(),
+    return _by(model, where, ["engagement_rate"], ["activation_name"], [F.col("engagement_rate").desc_nulls_last(),
                                                                  "activation_name"])
 
 
-def activation_detail(model: SeasonModel) -> DataFrame:
+def activation_detail(model: SeasonModel, where: Selections = None) -> DataFrame:
     """Impressions, engagements, rate and value per sponsor name and activation, most engagements first."""
-    return _by(model, ["sponsor_impressions", "sponsor_engagements", "engagement_rate", "estimated_partner_value"],
+    return _by(model, where, ["sponsor_impressions", "sponsor_engagements", "engagement_rate", "estimated_partner_value"],
                ["sponsor_name", "activation_name"],
                [F.col("sponsor_engagements").desc(), "sponsor_name", "activation_name"])

@@ -16,14 +16,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnstile import config as C
 from turnstile.functions.numeric import div
+from turnstile.operators.segments import fan_segments
 from turnstile.operators.summaries import game_calendar
+from turnstile.session import stored
 
 # Columns each dimension offers for grouping and slicing.
 FAN_COLUMNS = ("fan_id", "city", "age_group", "acquisition_channel", "membership_status")
@@ -31,6 +33,7 @@ SEGMENT_COLUMNS = ("segment", "r_score", "f_score", "m_score", "plan_candidate")
 GAME_COLUMNS = ("game_id", "opponent", "opponent_tier", "weekday", "day_type", "game_type", "game_label",
                 "month_label", "month_sort", "weekday_sort", "game_date")
 CAMPAIGN_COLUMNS = ("campaign_id", "campaign_name", "campaign_type", "channel", "target_segment")
+DIMENSION_KEYS = {"fan": "fan_id", "game": "game_id", "campaign": "campaign_id"}
 FACT_COLUMNS = {
     "sales": ("ticket_type", "seat_section", "purchase_channel"),
     "attendance": (),
@@ -206,39 +209,58 @@ def measure_expr(name: str) -> Column:
 
 
 class SeasonModel:
-    """The dashboard model: clean tables, the segment table and calendar columns on games."""
-
-    def __init__(self, clean, segments: DataFrame):
-        games = clean.games.join(game_calendar(clean.games), "game_id")
-        fan_dim = clean.fans.select(*FAN_COLUMNS).join(segments.select("fan_id", *SEGMENT_COLUMNS), "fan_id", "left")
-        self.dims = {
-            "fan": fan_dim,
-            "game": games.select(*GAME_COLUMNS, "capacity"),
-            "campaign": clean.campaigns.select(*CAMPAIGN_COLUMNS),
-        }
-        self.sources = {
-            "sales": clean.ticket_sales,
-            "attendance": clean.attendance,
-            "responses": clean.campaign_responses,
-            "sponsorship": clean.sponsorship,
-            "games": self.dims["game"],
-            "campaigns": clean.campaigns,
-            "segments": segments.join(clean.fans.select(*FAN_COLUMNS), "fan_id", "left"),
-        }
+    """The dashboard model over clean tables; every table is built on first use.
+
+    A visual of sponsors or campaigns therefore reads no sales, and only visuals with segment figures or slicers
+    build the segment table. Give ``segments`` where it is stored already.
+    """
+
+    def __init__(self, clean, segments: DataFrame | None = None):
+        self.clean = clean
+        if segments is not None:
+            self.segments = segments
+
+    @cached_property
+    def segments(self) -> DataFrame:
+        return stored(fan_segments(self.clean))
+
+    @cached_property
+    def games(self) -> DataFrame:
+        return self.clean.games.join(game_calendar(self.clean.games), "game_id").select(*GAME_COLUMNS, "capacity")
+
+    def dimension(self, name: str, columns: Sequence[str]) -> DataFrame:
+        """The members of a dimension: its key and ``columns``."""
+        if name == "fan":
+            members = self.clean.fans.select(*FAN_COLUMNS)
+            if set(columns) & set(SEGMENT_COLUMNS):
+                members = members.join(self.segments.select("fan_id", *SEGMENT_COLUMNS), "fan_id", "left")
+        else:
+            members = self.games if name == "game" else self.clean.campaigns
+        key = DIMENSION_KEYS[name]
+        return members.select(key, *[c for c in dict.fromkeys(columns) if c != key])
+
+    def source(self, table: str) -> DataFrame:
+        """The rows that measures of ``table`` aggregate."""
+        if table in ("segments", "games"):
+            return getattr(self, table)
+        return getattr(self.clean, {"sales": "ticket_sales", "responses": "campaign_responses"}.get(table, table))
 
     def rows(self, table: str, columns: Sequence[str]) -> DataFrame:
         """The table's rows with the dimension columns it needs, joined along its links only."""
-        df = self.sources[table]
+        df = self.source(table)
         have = set(df.columns)
-        keys = {"fan": "fan_id", "game": "game_id", "campaign": "campaign_id"}
         for dim in REACH[table]:
             need = [c for c in columns if _dimension_of(c) == dim and c not in have]
             if need:
-                key = keys[dim]
-                df = df.join(self.dims[dim].select(key, *[c for c in need if c != key]), key, "left")
+                df = df.join(self.dimension(dim, need), DIMENSION_KEYS[dim], "left")
                 have |= set(need)
         return df
 
+    def selected(self, table: str, where: Mapping[str, Sequence | None]) -> DataFrame:
+        """The table's own columns of the rows that the selections ``where`` leave, as far as they reach it."""
+        reaching = {c: values for c, values in where.items() if _reaches(table, c)}
+        return _filtered(self.rows(table, list(reaching)), reaching).select(*self.source(table).columns)
+
 
 def _filtered(rows: DataFrame, filters: Mapping[str, Sequence | None]) -> DataFrame:
     for c, values in filters.items():
@@ -279,7 +301,7 @@ def _fan_sliced(model: SeasonModel, table: str, parts: Sequence[str], group: Seq
     partials = [spec[p][0].alias(f"__p_{p}") for p in parts if spec[p][0] is not None]
     per_fan = rows.groupBy("fan_id", *other_group).agg(*partials) if partials else \
         rows.select("fan_id", *other_group).distinct()
-    fans = model.dims["fan"].select("fan_id", *[c for c in fan_cols if c != "fan_id"])
+    fans = model.dimension("fan", fan_cols)
     joined = _filtered(per_fan.join(fans, "fan_id", "left"), {c: filters[c] for c in fan_cols if c in filters})
     merges = [spec[p][1](F.col(f"__p_{p}")).alias(p) for p in parts]
     return joined.groupBy(*group).agg(*merges)
@@ -304,7 +326,7 @@ def measure_table(model: SeasonModel, measures: Sequence[str], by: Sequence[str]
         group = [c for c in by if _reaches(table, c)]
         filters = {c: v for c, v in where.items() if _reaches(table, c)}
         fan_cols = [c for c in list(group) + list(filters)
-                    if _dimension_of(c) == "fan" and c not in model.sources[table].columns]
+                    if _dimension_of(c) == "fan" and c not in model.source(table).columns]
         if fan_cols and table in _FAN_LINKED:
             agg = _fan_sliced(model, table, parts, group, filters, fan_cols)
         else:
@@ -316,10 +338,8 @@ def measure_table(model: SeasonModel, measures: Sequence[str], by: Sequence[str]
     for dim in ("game", "fan", "campaign"):
         cols = [c for c in by if _dimension_of(c) == dim]
         if cols:
-            members = model.dims[dim]
-            for c, values in where.items():
-                if _dimension_of(c) == dim:
-                    members = members.where(F.col(c).isNotNull() if values is None else F.col(c).isin(values))
+            chosen = {c: values for c, values in where.items() if _dimension_of(c) == dim}
+            members = _filtered(model.dimension(dim, [*cols, *chosen]), chosen)
             frames.insert(0, (cols, members.select(*cols).distinct()))
 
     def combine(acc: tuple[list[str], DataFrame], nxt: tuple[list[str], DataFrame]) -> tuple[list[str], DataFrame]:

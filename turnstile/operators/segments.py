@@ -14,7 +14,7 @@ from turnstile.config import DEFAULT_RULES, Rules
 from turnstile.functions.numeric import round_half_up
 from turnstile.functions.numeric import sql_round
 from turnstile.functions.ranking import band_score, global_rank, ranked_quantile
-from turnstile.session import checkpoint_dir
+from turnstile.session import stored
 from turnstile.operators.summaries import add_engagement, add_recency, fan_summary
 
 
@@ -124,11 +124,10 @@ def fan_profile(clean) -> DataFrame:
 def fan_segments(clean, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The twenty-column segment table, one row per clean fan.
 
-    The per-fan profile feeds the rankings, the threshold and the final projection, so it is materialised once
-    with a reliable checkpoint instead of being recomputed from the facts several times.
+    The per-fan profile feeds the rankings, the threshold and the final projection, so it is stored once
+    instead of being recomputed from the facts several times.
     """
-    checkpoint_dir(clean.fans.sparkSession)
-    return segments_from_profile(fan_profile(clean).checkpoint(eager=True), rules)
+    return segments_from_profile(stored(fan_profile(clean)), rules)
 
 
 def segments_from_profile(profile: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

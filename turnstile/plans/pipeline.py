@@ -1,7 +1,7 @@
 """End-to-end jobs: load and publish clean tables, run the season analyses, refresh the dashboard model.
 
 Each job reads its inputs from paths it is given and writes under an output folder it is given. The load job
-validates before it publishes: the cleaned tables are materialised once with a checkpoint, the sixteen checks run
+validates before it publishes: the cleaned tables are stored once, the sixteen checks run
 against them, the reports are written, and only then are the clean tables and the segment table published. A failed
 check raises with the name of every failed check after the reports are written.
 """
@@ -23,7 +23,7 @@ from turnstile.operators.cleaning import CleanTables, cleaning_log
 from turnstile.operators.measures import MEASURES, SeasonModel, measure_table
 from turnstile.operators.segments import fan_segments
 from turnstile.operators.summaries import game_summary
-from turnstile.session import checkpoint_dir
+from turnstile.session import stored
 from turnstile.sources.readers import Tables, read_raw
 from turnstile.sources.schemas import CORE_TABLES
 
@@ -68,20 +68,19 @@ def clean_and_load(spark: SparkSession, raw_dir: str, out_dir: str, fmt: str = "
 
 
 def materialised_clean(spark: SparkSession, raw: Tables) -> tuple[CleanTables, DataFrame]:
-    """Clean tables with fans, sales and attendance checkpointed, and the checkpointed segment table."""
-    checkpoint_dir(spark)
-    clean = CleanTables(raw, materialise=True)
+    """Clean tables with fans, sales and attendance stored, and the stored segment table."""
+    clean = CleanTables(raw)
     frozen = {
         "fans": clean.fans,
         "games": clean.games,
         "ticket_sales": clean.ticket_sales,
-        "attendance": clean.attendance.checkpoint(eager=True),
+        "attendance": stored(clean.attendance),
         "campaigns": clean.campaigns,
         "campaign_responses": clean.campaign_responses,
         "sponsorship": clean.sponsorship,
     }
     published = _Frozen(raw, frozen)
-    return published, fan_segments(published).checkpoint(eager=True)
+    return published, stored(fan_segments(published))
 
 
 class _Frozen(CleanTables):

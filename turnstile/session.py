@@ -1,10 +1,11 @@
-"""Session helpers: the shared checkpoint folder and a session factory for command-line runs."""
+"""Session helpers: the shared checkpoint folder, tables stored in it and a session factory for command-line runs."""
 
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -29,6 +30,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Write rows that a job reads several times to the shared checkpoint folder, and go on from there.
+
+    The rows are kept as Parquet, so every later read loads only its own columns and skips row groups by its filters,
+    and a lost executor costs no recomputation.
+    """
+    spark = df.sparkSession
+    folder = f"{checkpoint_dir(spark)}/stored-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
 def build_session(app_name: str = "turnstile", master: str | None = None, **conf: str) -> SparkSession:
     """Create or reuse a session with the settings the jobs are written for (AQE on, UTC, no UI)."""
     builder = SparkSession.builder.appName(app_name)
