@@ -241,7 +241,42 @@ def test_toxicity_held_out(spark):
     tests = spark.createDataFrame([*rows[300:], (900, None, 0), (901, "", 0)], "doc_id long, text string, toxic int")
     scored = tests.withColumn("score", toxicity.toxicity(model)("text")).collect()
     assert all((r.score >= 0.3) == bool(r.toxic) and 0 <= r.score <= 1 for r in scored)
-    assert toxicity.GRAMMAR((0, 3, 2, 0), "word", "plain")[1] == "negated"
+
+
+def test_clauses_are_read_in_both_directions():
+    # "zorgling" is an invented insult.
+    expected = {
+        "I will kill you": "threat", "ich werde dich töten": "threat", "kill the process": "mention",
+        "you should kill the process": "mention", "I will never hurt you": "negated", "he said I will kill you": "reported",
+        "zorgling": "plain", "you are a zorgling": "aimed", "a zorgling like you": "aimed", "you are not a zorgling": "negated",
+    }
+    for clause, context in expected.items():
+        words = clause.lower().split()
+        assert [c for c in toxicity.contexts(words, [w == "zorgling" for w in words]) if c] == [context], clause
+
+
+def test_aimed_threats_outweigh_mentions(spark):
+    # Sentences made up for the test: threats are labelled, harmless uses of the same verb aren't.
+    toxic = ["I will kill you {}", "they want to hurt you {}"]
+    clean = ["kill the process {}", "you should kill the process {}", "nothing to see {}"]
+    rows = [(i, (toxic if i % 2 else clean)[i // 2 % (2 + (i + 1) % 2)].format(f"w{chr(97 + i % 26)}{chr(97 + i // 26)}"), i % 2)
+            for i in range(200)]
+    learned = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(learned.drop("toxic"), learned.drop("text"), times=1e6)
+    texts = ["I will kill you", "kill the process", "you should kill the process", ""]
+    tests = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scores = [r.score for r in tests.select("doc_id", toxicity.toxicity(model)("text").alias("score")).orderBy("doc_id").collect()]
+    assert scores[0] > 0.5 > max(scores[1:])
+
+
+def test_labelled_sample_holds_the_smallest_hashes(spark):
+    docs = spark.range(3000).selectExpr("id AS doc_id", "concat('text ', id % 2500) AS text")
+    labels = docs.selectExpr("doc_id", "CAST(doc_id % 2500 % 2 AS int) AS toxic")
+    sample, shares = toxicity.labelled_sample(docs, labels, 40)
+    hashed = docs.join(labels, "doc_id").selectExpr("toxic", "xxhash64(text) AS hash").distinct().collect()
+    for label in (0, 1):
+        assert sorted(r.hash for r in sample.where(f"toxic = {label}").collect()) == sorted(r.hash for r in hashed if r.toxic == label)[:40]
+    assert shares == {0: 1500, 1: 1500}
 
 
 def test_hashes_of_one_text():

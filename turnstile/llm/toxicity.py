@@ -1,8 +1,9 @@
 """Toxicity scores from a weighted finite-state grammar over clauses.
 
-Transducers for insults, threats, targets, negation and reported speech are composed into one machine. It reads the
-words of a clause and weighs every insult or threat by what surrounds it: aimed at someone it counts more, negated or
-reported less. Insults and their weights, the effect of each context and the scale of the scores are learned from
+Transducers for insults, threats, targets, negation and reported speech are composed. One machine reads a clause from
+its end and finds targets ahead ("kill you", "idiots like you"), a second one reads it from its start and finds what
+came before. Every insult or threat is weighed by what surrounds it: aimed at someone, negated or reported. A threat
+needs an object, so "you should kill the process" is only a mention of violence. Insults and their weights, the effect of each context and the scale of the scores are learned from
 labelled documents; an Aho-Corasick automaton finds the clauses that need reading.
 """
 
@@ -25,28 +26,32 @@ TARGETS = frozenset("you your you're u du dich dir ihr euch sie tu te toi vous t
 NEGATIONS = frozenset("not no never isn't aren't wasn't don't nicht kein keine nie ne pas jamais nunca jamás".split())
 REPORTS = frozenset("said says called calls wrote quoted reported claimed sagte nannte schrieb dit appelé écrit dijo llamó escribió".split())
 THREATS = frozenset("kill hurt destroy töten umbringen tuer frapper matar golpear".split())
+#: Targets that stand before their verb, as in "ich werde dich töten" or "te voy a matar".
+OBJECTS = frozenset("dich dir euch te vous".split())
 #: How many words a negation and reported speech reach.
 REACH = 4
-CONTEXTS = ["plain", "aimed", "negated", "reported", "threat"]
+#: How many words may stand between a threat or insult and a target after it, or an object and its verb, plus one.
+NEAR = 3
+CONTEXTS = ["plain", "aimed", "negated", "reported", "threat", "mention"]
 
 CLAUSE = re.compile(r"[.!?;:\n]+")
 WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 
 
-def opener(words: frozenset[str], context: str, reach: int):
-    """Transducer that moves a weighted word into ``context`` within ``reach`` words of one of its own words."""
+def opener(words: frozenset[str], changes: dict[str, str], reach: int):
+    """Transducer that changes what was read as ``changes`` say, within ``reach`` words of one of its own words."""
 
     def step(state: int, word: str, read: str | None) -> tuple[int, str | None]:
         if word in words:
             return reach, read
-        return max(0, state - 1), context if read and state else read
+        return max(0, state - 1), changes.get(read, read) if state else read
 
     return step
 
 
 def threats(state: int, word: str, read: str | None) -> tuple[int, str | None]:
-    """Transducer that reads a threat after a target or with one ahead; the target follows from the next machine."""
-    return state, "threat" if word in THREATS and read is None else read
+    """Transducer that reads a threatening word as a mention of violence; a target makes it a threat."""
+    return state, "mention" if word in THREATS and read is None else read
 
 
 def composed(*machines):
@@ -62,7 +67,27 @@ def composed(*machines):
     return run, (0,) * len(machines)
 
 
-GRAMMAR, START = composed(threats, opener(TARGETS, "aimed", 1000), opener(NEGATIONS, "negated", REACH), opener(REPORTS, "reported", REACH))
+#: Read from the end of a clause.
+AHEAD, AHEAD_START = composed(threats, opener(TARGETS, {"plain": "aimed", "mention": "threat"}, NEAR))
+#: Read from its start; a mention of violence that is denied or reported stays one.
+BEFORE, BEFORE_START = composed(
+    opener(TARGETS, {"plain": "aimed"}, 1000),
+    opener(OBJECTS, {"mention": "threat"}, NEAR),
+    opener(NEGATIONS, dict.fromkeys(["plain", "aimed", "threat"], "negated"), REACH),
+    opener(REPORTS, dict.fromkeys(["plain", "aimed", "threat", "negated"], "reported"), REACH),
+)
+
+
+def contexts(words: list[str], insults: list[bool]) -> list[str | None]:
+    """The context of every insult and threat of a clause, None for its other words."""
+    read: list[str | None] = ["plain" if insult else None for insult in insults]
+    state = AHEAD_START
+    for i in reversed(range(len(words))):
+        state, read[i] = AHEAD(state, words[i], read[i])
+    state = BEFORE_START
+    for i, word in enumerate(words):
+        state, read[i] = BEFORE(state, word, read[i])
+    return read
 
 
 @dataclass
@@ -100,10 +125,9 @@ def clause_weights(model: Model, text: str | None) -> np.ndarray:
     for clause in CLAUSE.split(text):
         if next(model.automaton.iter(clause), None) is None:
             continue
-        state = START
-        for word in WORD.findall(clause):
-            weight = model.weight(word)
-            state, read = GRAMMAR(state, word, "plain" if weight else None)
+        words = WORD.findall(clause)
+        weights = [model.weight(word) for word in words]
+        for weight, read in zip(weights, contexts(words, [w > 0 for w in weights])):
             if read:
                 out[CONTEXTS.index(read)] += weight or 1.0
     return np.sqrt(out)
@@ -124,8 +148,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> tuple
     known = labels.where("toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     counted = frozen(hashed.join(known, "doc_id").groupBy("toxic", "hash").count())
     shares = {r.toxic: r.n for r in counted.groupBy("toxic").agg(F.sum("count").alias("n")).collect()}
+    # Hashes fall evenly into 4,096 ranges a label; only those ranges that hold the smallest ones are sorted.
+    part = F.shiftright("hash", 52).alias("part")
+    sizes = counted.groupBy("toxic", part).agg(F.count("*").alias("n"))
+    before = F.sum("n").over(Window.partitionBy("toxic").orderBy("part")) - F.col("n")
+    first = sizes.withColumn("before", before).where(F.col("before") < per_label).select("toxic", "part")
+    leading = counted.select("toxic", "hash", part).join(F.broadcast(first), ["toxic", "part"])
     rank = F.row_number().over(Window.partitionBy("toxic").orderBy("hash"))
-    chosen = counted.select("toxic", "hash", rank.alias("rank")).where(F.col("rank") <= per_label).select("toxic", "hash")
+    chosen = leading.select("toxic", "hash", rank.alias("rank")).where(F.col("rank") <= per_label).select("toxic", "hash")
     # At most ``per_label`` rows for each of the two labels.
     texts = docs.select("text", F.xxhash64("text").alias("hash")).join(F.broadcast(chosen), "hash")
     return frozen(texts.groupBy("toxic", "hash").agg(F.first("text").alias("text"))), shares
