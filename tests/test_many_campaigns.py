@@ -57,3 +57,11 @@ def test_first_purchases(season):
     rows, moved = most_rows_moved(CP.attribute_first_purchase(*frames))
     assert {r["transaction_id"]: (r["campaign_id"], r["fan_id"], r["purchase_date"]) for r in rows} == claimed
     assert len(rows) == len(claimed) and moved < FEW
+
+
+def test_non_converters(season):
+    campaigns, frames, bought, audience, _ = season
+    rows, moved = most_rows_moved(CP.non_converters(*frames))
+    assert {tuple(r) for r in rows} == {
+        (c[0], len(audience[c[0]]), len(audience[c[0]] - _buyers(c, audience[c[0]], bought))) for c in campaigns}
+    assert moved < FEW
