@@ -9,6 +9,7 @@ import pytest
 from moved import most_rows_moved
 
 from turnstile.operators import campaigns as CP
+from turnstile.operators.outreach import campaign_lift
 
 START = dt.date(2031, 9, 1)
 TARGETS = ("Prospects", "Past Buyers", "Lapsed Buyers", "Frequent Buyers")
@@ -65,3 +66,15 @@ def test_non_converters(season):
     assert {tuple(r) for r in rows} == {
         (c[0], len(audience[c[0]]), len(audience[c[0]] - _buyers(c, audience[c[0]], bought))) for c in campaigns}
     assert moved < FEW
+
+
+def test_lift(spark, season):
+    campaigns, frames, bought, audience, messages = season
+    rows, moved = most_rows_moved(campaign_lift(*frames, spark.createDataFrame(messages, "campaign_id string, fan_id string")))
+    expected = set()
+    for c in campaigns:
+        messaged = {f for i, f in messages if i == c[0]} & audience[c[0]]
+        left_out = audience[c[0]] - messaged
+        expected.add((c[0], len(messaged), len(_buyers(c, messaged, bought)), len(left_out), len(_buyers(c, left_out, bought))))
+    assert {tuple(r)[:5] for r in rows} == expected
+    assert moved < FEW

@@ -9,26 +9,26 @@ from turnstile import config as C
 from turnstile.config import DEFAULT_RULES, Rules
 from turnstile.functions.numeric import div
 from turnstile.operators.campaigns import (
-    AUDIENCE_CTES, among_audience, campaign_audience, campaign_days, single_game_sales, sponsorship_value,
+    AUDIENCE_CTES, audience_buyers, eligible_in_spell, purchase_spells, sponsorship_value,
 )
 
 
 def campaign_lift(campaigns: DataFrame, fans: DataFrame, sales: DataFrame, responses: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Buyers among a campaign's messaged fans against those among the eligible fans it left out.
 
-    Only fans with a message or a purchase in the window are looked at one by one; the size of the whole audience comes
-    from counts per day. ``z_score`` is that of the difference between two shares.
+    Only fans with a message are looked at one by one; the whole audience and its buyers come from counts per day.
+    ``z_score`` is that of the difference between two shares.
     """
-    messaged = responses.select("campaign_id", "fan_id").distinct().withColumn("messaged", F.lit(1))
-    bought = single_game_sales(sales).select("fan_id", F.col("purchase_date").alias("day")).distinct().join(
-        campaign_days(campaigns), "day").select("campaign_id", "fan_id").distinct().withColumn("bought", F.lit(1))
-    touched = among_audience(messaged.join(bought, ["campaign_id", "fan_id"], "full_outer"), campaigns, fans, sales, rules)
-    counted = touched.groupBy("campaign_id").agg(
-        F.count("messaged").alias("messaged_fans"), F.count_if(F.expr("messaged = 1 AND bought = 1")).alias("messaged_buyers"),
-        F.count_if(F.expr("messaged IS NULL AND bought = 1")).alias("holdout_buyers"))
-    groups = campaign_audience(campaigns, fans, sales, rules).join(campaigns.select("campaign_id", "cost"), "campaign_id").join(
-        counted, "campaign_id", "left").fillna(0, ["messaged_fans", "messaged_buyers", "holdout_buyers"])
-    groups = groups.withColumn("holdout_fans", F.col("eligible_fans") - F.col("messaged_fans"))
+    spells = purchase_spells(fans, sales)
+    sent = responses.select("campaign_id", "fan_id").distinct().join(
+        campaigns.select("campaign_id", "target_segment", "send_date", "end_date"), "campaign_id")
+    messaged = sent.join(spells.withColumnRenamed("fan_id", "__fan"), (F.col("fan_id") == F.col("__fan")) & eligible_in_spell(rules))
+    counted = messaged.groupBy("campaign_id").agg(
+        F.count("*").alias("messaged_fans"), F.count_if(F.col("until") <= F.col("end_date")).alias("messaged_buyers"))
+    groups = audience_buyers(campaigns, spells, rules).join(campaigns.select("campaign_id", "cost"), "campaign_id").join(
+        counted, "campaign_id", "left").fillna(0, ["messaged_fans", "messaged_buyers"])
+    groups = groups.withColumns({"holdout_fans": F.col("eligible_fans") - F.col("messaged_fans"),
+                                 "holdout_buyers": F.col("buyers") - F.col("messaged_buyers")})
     gain = div("messaged_buyers", "messaged_fans") - div("holdout_buyers", "holdout_fans")
     share = div(F.col("messaged_buyers") + F.col("holdout_buyers"), F.col("eligible_fans"))
     error = F.sqrt(share * (1 - share) * (div(F.lit(1), "messaged_fans") + div(F.lit(1), "holdout_fans")))
