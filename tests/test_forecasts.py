@@ -58,3 +58,16 @@ def test_scans_of_the_same_or_a_later_date_never_change_a_chance(spark, sf001):
         return {r["transaction_id"]: round(r["no_show_chance"], 9) for r in held.collect()}
 
     assert chances(clean.attendance) == chances(emptied)
+
+
+def test_scans_are_read_once_for_all_steps(spark, sf001):
+    clean = CleanTables(read_raw(spark, sf001))
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(tickets):
+        read.add(1)
+        return tickets
+
+    scans = clean.attendance.withColumn("tickets_scanned", F.udf(counted, "long")("tickets_scanned"))
+    forecasts.no_show_risk(clean.fans, clean.games, clean.sales_unimputed, scans).collect()
+    assert read.value == clean.attendance.count()

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from turnstile.functions.numeric import div
 from turnstile.operators.summaries import numbered_games
+from turnstile.session import stored
 
 #: Played games by which the typical late sales of a tier or day type are drawn towards those of all games.
 DRAWN = 2
@@ -75,8 +76,9 @@ def no_show_risk(fans: DataFrame, games: DataFrame, sales: DataFrame, attendance
     """
     scans = attendance.groupBy("transaction_id").agg(F.sum("tickets_scanned").alias("scanned"))
     halves = numbered_games(games).select("game_id", "half").join(games.select("game_id", "game_date", "opponent_tier", "weekday"), "game_id")
-    rows = (sales.select("transaction_id", "fan_id", "game_id", "ticket_type", "seat_section", "quantity").join(halves, "game_id")
-            .join(scans, "transaction_id", "left").withColumn("no_show", (F.col("scanned") == 0).cast("int")))
+    # Habits, learning and scoring all start from these rows.
+    rows = stored(sales.select("transaction_id", "fan_id", "game_id", "ticket_type", "seat_section", "quantity").join(halves, "game_id")
+                  .join(scans, "transaction_id", "left").withColumn("no_show", (F.col("scanned") == 0).cast("int")).drop("scanned"))
     start = halves.where("half = 2").agg(F.min("game_date").alias("day")).first()["day"]
     early = F.col("game_date") < F.lit(start)
     usual = rows.where(early).groupBy("ticket_type").agg(F.avg("no_show").alias("usual"))
@@ -91,7 +93,8 @@ def no_show_risk(fans: DataFrame, games: DataFrame, sales: DataFrame, attendance
                 .withColumn("habit", F.round(F.log(share / (1 - share)), 1)).withColumn("seats", F.least(F.coalesce("quantity", F.lit(1)), F.lit(6)).cast("string")))
 
     kinds = ["ticket_type", "seat_section", "opponent_tier", "weekday", "age_group", "seats"]
-    cells = features.where(early & F.col("no_show").isNotNull()).groupBy(*kinds, "habit", "no_show").agg(F.count("*").cast("double").alias("weight"))
+    cells = stored(features.where(early & F.col("no_show").isNotNull()).groupBy(*kinds, "habit", "no_show").agg(
+        F.count("*").cast("double").alias("weight")))
     judged = {r["no_show"] for r in cells.select("no_show").distinct().collect()}
     if len(judged) < 2:
         chance = F.lit(float(judged.pop()) if judged else 0.5)
