@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import random
 
 import pytest
@@ -78,3 +79,18 @@ def test_lift(spark, season):
         expected.add((c[0], len(messaged), len(_buyers(c, messaged, bought)), len(left_out), len(_buyers(c, left_out, bought))))
     assert {tuple(r)[:5] for r in rows} == expected
     assert moved < FEW
+
+
+@pytest.mark.parametrize("margin", [8, -2])
+def test_sample(spark, season, monkeypatch, margin):
+    """With a negative margin most campaigns find too few fans at first and must go through their whole audience."""
+    campaigns, frames, _, audience, _ = season
+    monkeypatch.setattr(CP, "SAMPLE_MARGIN", margin)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows, moved = most_rows_moved(CP.sample_audience(*frames, seed="s", cap=12))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    order = {c: sorted(fans, key=lambda f: (hashlib.md5(f"s:{c}:{f}".encode()).hexdigest(), f))[:12] for c, fans in audience.items()}
+    assert {tuple(r) for r in rows} == {(c, f, i) for c, fans in order.items() for i, f in enumerate(fans, 1)}
+    assert margin < 0 or moved < FEW
