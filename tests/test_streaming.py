@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from turnstile import jobs
-from turnstile.operators.cleaning import dedupe_sales, is_invalid_quantity, normalise_sales_labels
+from turnstile.operators.cleaning import dedupe_sales, is_invalid_quantity, keep_first, normalise_sales_labels
 from turnstile.sources.readers import read_table
 from turnstile.streaming import feeds
 
@@ -93,3 +93,19 @@ def test_lost_history_is_an_error(spark, sf001, scratch_dir):
     sales.limit(60).write.parquet(f"{source}/two")
     with pytest.raises(StreamingQueryException):
         feeds.ingest_sales(spark, f"{source}/*", os.path.join(scratch_dir, "elsewhere"), checkpoint)
+
+
+def test_a_batch_is_worked_out_once(spark, sf001, scratch_dir, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(game):
+        seen.add(1)
+        return game
+
+    def first(*args):
+        return keep_first(*args).withColumn("game_id", F.udf(counted, "string")("game_id"))
+
+    monkeypatch.setattr(feeds, "keep_first", first)
+    jobs.attendance_stream_ingest(spark, sf001, scratch_dir)
+    sales, scans = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("ticket_sales", "attendance"))
+    assert seen.value == sales.select("transaction_id").distinct().count() + scans.select("attendance_id").distinct().count()

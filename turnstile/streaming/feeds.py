@@ -14,6 +14,8 @@ overwrite, so a batch replayed after a failure replaces its own output instead o
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +52,16 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
 
 
+@contextmanager
+def _kept(df: DataFrame) -> Iterator[DataFrame]:
+    """Rows of a batch that go to two tables, worked out once and kept until both are written."""
+    df = df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
 def _run(query_builder, checkpoint: str, foreach=None, output_mode: str = "append"):
     writer = query_builder.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
     if foreach is not None:
@@ -77,10 +89,10 @@ def ingest_sales(spark: SparkSession, source: str, table: str, checkpoint: str,
         seen = _stored(spark, clean_path, StructType(stored_schema.fields), batch_id).select("transaction_id").unionByName(
             _stored(spark, quarantine_path, StructType(stored_schema.fields), batch_id).select("transaction_id")
         )
-        fresh = first.join(seen, "transaction_id", "left_anti")
         bad = is_invalid_quantity(F.col("quantity"))
-        _write_batch(normalise_sales_labels(fresh.where(~bad)), clean_path, batch_id)
-        _write_batch(fresh.where(bad), quarantine_path, batch_id)
+        with _kept(first.join(seen, "transaction_id", "left_anti")) as fresh:
+            _write_batch(normalise_sales_labels(fresh.where(~bad)), clean_path, batch_id)
+            _write_batch(fresh.where(bad), quarantine_path, batch_id)
 
     _run(sales_stream(spark, source, max_files_per_trigger), checkpoint, process)
 
@@ -101,15 +113,14 @@ def ingest_scans(spark: SparkSession, source: str, sales_table: str, table: str,
     def process(batch: DataFrame, batch_id: int) -> None:
         accepted = _stored(spark, accepted_path, StructType(ATTENDANCE.fields), batch_id)
         previous = _latest_pending(spark, pending_root, batch_id)
-        arrivals = keep_first(batch, "attendance_id", [F.col("ingested_at").asc_nulls_last()])
-        candidates = keep_first(arrivals.unionByName(previous), "attendance_id",
-                                [F.col("ingested_at").asc_nulls_last()])
+        candidates = keep_first(batch.unionByName(previous), "attendance_id", [F.col("ingested_at").asc_nulls_last()])
         candidates = candidates.join(accepted.select("attendance_id"), "attendance_id", "left_anti")
         known = _stored(spark, os.path.join(sales_table, "clean"), StructType(TICKET_SALES.fields)).select(
-            "transaction_id"
+            "transaction_id", F.lit(True).alias("__known")
         )
-        _write_batch(candidates.join(known, "transaction_id", "left_semi"), accepted_path, batch_id)
-        _write_batch(candidates.join(known, "transaction_id", "left_anti"), pending_root, batch_id)
+        with _kept(candidates.join(known, "transaction_id", "left")) as scans:
+            _write_batch(scans.where("__known").drop("__known"), accepted_path, batch_id)
+            _write_batch(scans.where("__known IS NULL").drop("__known"), pending_root, batch_id)
 
     _run(reader.parquet(source), checkpoint, process)
 
