@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from turnstile.operators.cleaning import revenue_medians
+from turnstile.operators.cleaning import CleanTables, revenue_medians
+from turnstile.operators.segments import fan_segments
 from turnstile.plans.incremental import refresh_segments
+from turnstile.plans.pipeline import season_analyses
 from turnstile.sources.readers import Tables, read_raw
 from turnstile.sources.schemas import FANS, GAMES, TICKET_SALES
 
@@ -37,3 +39,10 @@ def test_sales_are_not_moved_to_find_comparable_prices(spark, sf001):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_game_analyses_start_from_one_stored_summary(spark, sf001):
+    clean = CleanTables(read_raw(spark, sf001))
+    results = season_analyses(clean, fan_segments(clean))
+    for name in ("game_performance", "opponent_and_weekday"):
+        assert not [f for f in results[name].inputFiles() if "stored-" not in f]
