@@ -6,6 +6,8 @@ import datetime as dt
 from decimal import Decimal
 
 from turnstile.operators.cleaning import CleanTables, imputed_revenue, revenue_medians
+from turnstile.operators.datasets import campaign_detail, games_needing_support, no_show_by_tier
+from turnstile.operators.measures import SeasonModel
 from turnstile.operators.segments import fan_profile, fan_segments, rfm_scores, segments_from_profile
 from turnstile.plans.incremental import refresh_segments
 from turnstile.plans.pipeline import season_analyses
@@ -92,3 +94,14 @@ def test_findings_read_headline_figures_that_are_stored(spark, sf001):
     clean = CleanTables(read_raw(spark, sf001))
     kpis = season_analyses(clean, fan_segments(clean))["season_kpis"]
     assert kpis.inputFiles() and not set(kpis.inputFiles()) & set(clean.ticket_sales.inputFiles())
+
+
+def test_visuals_of_games_and_campaigns_read_stored_totals(spark, sf001):
+    clean = CleanTables(read_raw(spark, sf001))
+    plain, totalled = SeasonModel(clean), SeasonModel(clean)
+    totalled.store_totals()
+    for visual in (games_needing_support, no_show_by_tier, campaign_detail):
+        out = visual(totalled)
+        assert not set(out.inputFiles()) & {f for t in ("ticket_sales", "attendance", "campaign_responses")
+                                            for f in clean[t].inputFiles()}
+        assert out.collect() == visual(plain).collect()
