@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from turnstile.jobs import measure_table
 from turnstile.operators.cleaning import CleanTables, imputed_revenue, revenue_medians
 from turnstile.operators.datasets import campaign_detail, games_needing_support, no_show_by_tier
 from turnstile.operators.measures import SeasonModel
@@ -105,3 +106,8 @@ def test_visuals_of_games_and_campaigns_read_stored_totals(spark, sf001):
         assert not set(out.inputFiles()) & {f for t in ("ticket_sales", "attendance", "campaign_responses")
                                             for f in clean[t].inputFiles()}
         assert out.collect() == visual(plain).collect()
+
+
+def test_measures_read_scans_that_were_matched_once(spark, sf001):
+    out = measure_table(spark, sf001)
+    assert not [f for f in out.inputFiles() if f.endswith("/attendance.parquet")]
